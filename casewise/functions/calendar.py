@@ -73,12 +73,33 @@ def as_timestamp(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def _day_start(day) -> str:
+    text = str(day)
+    return f"{text} 00:00:00" if len(text) == 10 else text
+
+
 def on_or_after_day(ts, day) -> Column:
-    """``ts`` falls on ``day`` or later (calendar-day cut-off)."""
-    return _col(ts) >= as_timestamp(f"{day} 00:00:00" if len(str(day)) == 10 else day)
+    """``ts`` falls on ``day`` or later (a plain timestamp bound, so it reaches the Parquet scan)."""
+    return _col(ts) >= as_timestamp(_day_start(day))
 
 
 def day_in_period(ts, first_day, last_day) -> Column:
-    """``ts`` falls on a calendar day from ``first_day`` to ``last_day``, inclusive."""
-    d = F.to_date(_col(ts))
-    return (d >= F.lit(str(first_day)).cast("date")) & (d <= F.lit(str(last_day)).cast("date"))
+    """``ts`` falls on a calendar day from ``first_day`` to ``last_day``, inclusive.
+
+    Written as a half-open timestamp range [first_day, last_day + 1 day) so the
+    bounds are pushed into the Parquet scan.
+    """
+    import datetime as _dt
+
+    end = _dt.date.fromisoformat(str(last_day)[:10]) + _dt.timedelta(days=1)
+    c = _col(ts)
+    return (c >= as_timestamp(_day_start(first_day))) & (c < as_timestamp(f"{end.isoformat()} 00:00:00"))
+
+
+def previous_day_bounds(as_of) -> tuple[str, str]:
+    """Start of the calendar day before ``as_of``'s day and start of ``as_of``'s day."""
+    import datetime as _dt
+
+    day = _dt.date.fromisoformat(str(as_of)[:10])
+    prev = day - _dt.timedelta(days=1)
+    return f"{prev.isoformat()} 00:00:00", f"{day.isoformat()} 00:00:00"
