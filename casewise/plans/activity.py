@@ -137,3 +137,30 @@ SELECT CAST(load_dt AS DATE) AS arrival_day, count(*) AS late_rows,
 FROM case_audit WHERE epoch_us(load_dt) - epoch_us(crt_dt) > 24 * 3600000000
 GROUP BY 1
 """
+
+
+def onbed_action_latest(spark: SparkSession, source, since: str = "2022-04-01",
+                        actions=tuple(R.ONBED_ACTIONS)) -> DataFrame:
+    """For cases registered since a date: the latest occurrence of each listed
+    action (ties kept), per procedure line, with the hospital's bed strength."""
+    t = warehouse(spark, source)
+    cases = t.cases.filter(on_or_after_day("case_regn_date", since)).select("case_id", "case_hosp_code")
+    acts = (t.case_audit.filter(F.col("act_id").isin(list(actions))).select("case_id", "act_id", "act_by", "crt_dt")
+            .join(cases.select("case_id"), "case_id", "left_semi"))
+    latest = latest_per_key(acts, ["case_id", "act_id"], [F.col("crt_dt").desc()], keep_ties=True).distinct()
+    hosp = t.hospitals.select(F.col("hosp_id").alias("case_hosp_code"), "bed_strength")
+    rows = (latest.join(cases, "case_id").join(t.case_lines.select("case_id", "surgery_code"), "case_id", "left")
+            .join(hosp, "case_hosp_code", "left"))
+    return rows.select("case_id", "act_id", "act_by", "crt_dt", "surgery_code", "bed_strength")
+
+
+ONBED_ACTION_LATEST_SQL = f"""
+WITH a AS (SELECT DISTINCT case_id, act_id, act_by, crt_dt FROM (
+             SELECT a.*, rank() OVER (PARTITION BY a.case_id, a.act_id ORDER BY a.crt_dt DESC) AS r
+             FROM case_audit a JOIN cases c ON c.case_id = a.case_id
+             WHERE c.case_regn_date >= TIMESTAMP '2022-04-01' AND a.act_id IN ({sql_list(R.ONBED_ACTIONS)}))
+           WHERE r = 1)
+SELECT a.case_id, a.act_id, a.act_by, a.crt_dt, l.surgery_code, h.bed_strength
+FROM a JOIN cases c ON c.case_id = a.case_id LEFT JOIN case_lines l ON l.case_id = a.case_id
+LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code
+"""
