@@ -9,13 +9,14 @@ aggregation, so the busy account never concentrates in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.functions import fiscal_year, full_name, numeric_suffix, on_or_after_day
 from casewise.functions.calendar import as_timestamp, previous_day_bounds
 from casewise.operators.activity import milestones
 from casewise.operators.latest import latest_per_key
+from casewise.operators.locations import district_and_state
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy, sql_list
 from casewise.sources import warehouse
@@ -164,3 +165,86 @@ SELECT a.case_id, a.act_id, a.act_by, a.crt_dt, l.surgery_code, h.bed_strength
 FROM a JOIN cases c ON c.case_id = a.case_id LEFT JOIN case_lines l ON l.case_id = a.case_id
 LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code
 """
+
+
+# Review actions of panel doctors (PD) and trust doctors (TD): the codes of
+# their claim and preauth queues.
+CLAIM_REVIEW_CODES = R.CLAIM_OWNERS["CPD"] + R.CLAIM_OWNERS["CTD"]
+PREAUTH_REVIEW_CODES = R.PREAUTH_OWNERS["ppd"] + R.PREAUTH_OWNERS["ptd"]
+REVIEWER_ACTION_ROLES = ["PPD", "PTD", "CPD", "CTD", "GPD"]
+
+
+def reviewer_mappings(case_audit: DataFrame, cases: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Per reviewer, the sorted comma lists of hospitals and specialities of
+    the cases the reviewer has acted on (whole log). Distinct pairs are formed
+    first (partial aggregation), so a reviewer's list is bounded by the number
+    of hospitals and specialities, whatever the reviewer's volume."""
+    acted = (case_audit.select(F.col("act_by").alias("user_id"), "case_id")
+             .join(reviewers.select("user_id"), "user_id", "left_semi")
+             .join(cases.select("case_id", "case_hosp_code", "cs_dis_main_code"), "case_id"))
+    hosp = (acted.select("user_id", "case_hosp_code").distinct().groupBy("user_id")
+            .agg(F.array_join(F.array_sort(F.collect_list("case_hosp_code")), ",").alias("mapped_hospitals")))
+    spec = (acted.filter(F.col("cs_dis_main_code").isNotNull()).select("user_id", "cs_dis_main_code").distinct()
+            .groupBy("user_id")
+            .agg(F.array_join(F.array_sort(F.collect_list("cs_dis_main_code")), ",").alias("mapped_specialities")))
+    return hosp.join(spec, "user_id", "full")
+
+
+def reviewer_action_log(spark: SparkSession, source, since: str = "2024-03-01") -> DataFrame:
+    """Claim and preauth review actions of panel and trust doctors since a
+    date, with the case's hospital and speciality, the reviewer's mapped
+    hospitals and specialities, and a copy number for repeated actions."""
+    t = warehouse(spark, source)
+    reviewers = t.staff_users.filter(F.col("user_role").isin(REVIEWER_ACTION_ROLES)).select(
+        "user_id", full_name("first_name", "last_name").alias("reviewer_name"), "user_role")
+    codes = CLAIM_REVIEW_CODES + PREAUTH_REVIEW_CODES
+    acts = (t.case_audit.filter(on_or_after_day("crt_dt", since) & F.col("act_id").isin(codes))
+            .select(F.col("act_by").alias("user_id"), "case_id", "act_id", "crt_dt", "act_order", "load_dt")
+            .join(reviewers, "user_id"))
+    cases = t.cases.select("case_id", "case_hosp_code", "cs_dis_main_code")
+    hospitals = t.hospitals.select(
+        F.col("hosp_id").alias("case_hosp_code"), "hosp_name", F.col("dist_id").alias("hosp_district_id"),
+        F.when(F.col("hosp_type") == "C", "Corporate").when(F.col("hosp_type") == "G", "Government")
+        .alias("hospital_type"), "govt_hosp_type")
+    geo = district_and_state(t.locations, "hosp_district_id", "hospital_district", "hospital_state")
+    copy_no = F.row_number().over(Window.partitionBy("user_id", "case_id", "act_id", "crt_dt")
+                                  .orderBy("act_order", "load_dt"))
+    rows = (acts.join(cases, "case_id", "left").join(hospitals, "case_hosp_code", "left")
+            .join(geo, "hosp_district_id", "left")
+            .join(reviewer_mappings(t.case_audit, t.cases, reviewers), "user_id", "left"))
+    return rows.select(
+        F.col("user_id").alias("reviewer_id"), "reviewer_name", "user_role", "case_id", "act_id",
+        F.when(F.col("act_id").isin(CLAIM_REVIEW_CODES), "Claim").otherwise("Preauth").alias("action_type"),
+        F.col("crt_dt").alias("action_taken_date"), fiscal_year("crt_dt").alias("action_fy"),
+        F.col("cs_dis_main_code").alias("case_speciality_code"), "case_hosp_code", "hosp_name",
+        "hospital_district", "hospital_state", "hospital_type", "govt_hosp_type", "mapped_hospitals",
+        "mapped_specialities", copy_no.alias("copy_no"))
+
+
+REVIEWER_ACTION_LOG_SQL = f"""
+WITH r AS (SELECT user_id, coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS reviewer_name, user_role
+           FROM staff_users WHERE user_role IN ({sql_list(REVIEWER_ACTION_ROLES)})),
+acted AS (SELECT a.act_by AS user_id, c.case_hosp_code, c.cs_dis_main_code
+          FROM case_audit a JOIN cases c ON c.case_id = a.case_id WHERE a.act_by IN (SELECT user_id FROM r)),
+m AS (SELECT coalesce(h.user_id, s.user_id) AS user_id, h.mapped_hospitals, s.mapped_specialities
+      FROM (SELECT user_id, string_agg(DISTINCT case_hosp_code, ',' ORDER BY case_hosp_code) AS mapped_hospitals
+            FROM acted GROUP BY user_id) h
+      FULL JOIN (SELECT user_id, string_agg(DISTINCT cs_dis_main_code, ',' ORDER BY cs_dis_main_code)
+                          AS mapped_specialities
+                 FROM acted WHERE cs_dis_main_code IS NOT NULL GROUP BY user_id) s ON s.user_id = h.user_id)
+SELECT a.act_by AS reviewer_id, r.reviewer_name, r.user_role, a.case_id, a.act_id,
+       CASE WHEN a.act_id IN ({sql_list(CLAIM_REVIEW_CODES)}) THEN 'Claim' ELSE 'Preauth' END AS action_type,
+       a.crt_dt AS action_taken_date, {sql_fy('a.crt_dt')} AS action_fy,
+       c.cs_dis_main_code AS case_speciality_code, c.case_hosp_code, h.hosp_name, d.loc_name AS hospital_district,
+       s.loc_name AS hospital_state,
+       CASE h.hosp_type WHEN 'C' THEN 'Corporate' WHEN 'G' THEN 'Government' END AS hospital_type, h.govt_hosp_type,
+       m.mapped_hospitals, m.mapped_specialities,
+       CAST(row_number() OVER (PARTITION BY a.act_by, a.case_id, a.act_id, a.crt_dt ORDER BY a.act_order, a.load_dt)
+            AS INTEGER) AS copy_no
+FROM case_audit a JOIN r ON r.user_id = a.act_by
+LEFT JOIN cases c ON c.case_id = a.case_id LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code
+LEFT JOIN locations d ON d.loc_id = h.dist_id LEFT JOIN locations s ON s.loc_id = d.loc_parnt_id
+LEFT JOIN m ON m.user_id = a.act_by
+WHERE a.crt_dt >= TIMESTAMP '2024-03-01 00:00:00'
+  AND a.act_id IN ({sql_list(CLAIM_REVIEW_CODES + PREAUTH_REVIEW_CODES)})
+"""
