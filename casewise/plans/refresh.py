@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.calendar import as_timestamp
-from casewise.plans import activity, allowance, backlog, cohorts, directory, flows, followups, lifecycle, registry, screening, turnaround
+from casewise.plans import activity, allowance, backlog, cohorts, directory, flows, followups, lifecycle, registry, rosters, screening, turnaround
 from casewise.session import path_join, scratch_path
 
 STAMP = "last_refreshed_dt"
@@ -98,6 +98,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "followup_case_claim_stages": followups.followup_case_claim_stages,
     "followup_tracking_wide": followups.followup_tracking_wide,
     "case_lifecycle_wide": lifecycle.case_lifecycle_wide,
+    "reviewer_action_log": activity.reviewer_action_log,
+    "hospital_staff_rosters": rosters.hospital_staff_rosters,
 }
 
 

@@ -169,3 +169,19 @@ def test_quantiles_and_heavy_hitters(spark):
     total = len(users)
     want = sorted((u, users.count(u)) for u in set(users) if u is not None and users.count(u) >= 0.02 * total)
     assert got == want
+
+
+def test_conform_union_stacks_unlike_rosters(spark):
+    from pyspark.sql import types as T
+
+    from casewise.operators.rosters import conform_union
+
+    schema = T.StructType([T.StructField("hosp_id", T.StringType()), T.StructField("roster", T.StringType()),
+                           T.StructField("person_name", T.StringType()), T.StructField("beds", T.IntegerType())])
+    # Made-up doctor and speciality rows.
+    doctors = spark.createDataFrame([("H1", "Dr A", "x"), ("H2", None, "y")], "hosp_id string, person_name string, other string")
+    specs = spark.createDataFrame([("H1", 5)], "hosp_id string, beds bigint")
+    out = conform_union({"doctors": doctors, "specialities": specs}, schema)
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schema]
+    assert sorted(out.collect(), key=str) == sorted([("H1", "doctors", "Dr A", None), ("H2", "doctors", None, None),
+                                                     ("H1", "specialities", None, 5)], key=str)
