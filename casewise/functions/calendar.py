@@ -13,25 +13,45 @@ from casewise.functions.text import col as _col
 
 
 
+def _name(c) -> str | None:
+    """The quoted SQL name of a column given by name, else None."""
+    return "`" + c.replace("`", "``") + "`" if isinstance(c, str) else None
+
+
 def _two_digits(n: Column) -> Column:
     return F.lpad((n % 100).cast("string"), 2, "0")
 
 
+# The calendar helpers below are written once as SQL text when they get a
+# column name: one expression object instead of a chain of calls, which keeps
+# plan building cheap for wide reports with many period columns.
+
 def fiscal_year(ts, start_month: int = 4) -> Column:
     """'FY23-24' for 2023-04-01 .. 2024-03-31; NULL for a NULL date."""
     shift = start_month - 1
+    name = _name(ts)
+    if name:
+        y = f"year(add_months(to_date({name}), {-shift}))"
+        return F.expr(f"concat('FY', lpad(cast({y} % 100 as string), 2, '0'), '-', "
+                      f"lpad(cast(({y} + 1) % 100 as string), 2, '0'))")
     start = F.year(F.add_months(F.to_date(_col(ts)), -shift))
     return F.concat(F.lit("FY"), _two_digits(start), F.lit("-"), _two_digits(start + 1))
 
 
 def fiscal_quarter(ts, start_month: int = 4) -> Column:
     """'Q1' for the first three months of the fiscal year (April-June) .. 'Q4'."""
+    name = _name(ts)
+    if name:
+        return F.expr(f"concat('Q', cast(quarter(add_months(to_date({name}), {-(start_month - 1)})) as string))")
     shifted = F.add_months(F.to_date(_col(ts)), -(start_month - 1))
     return F.concat(F.lit("Q"), F.quarter(shifted).cast("string"))
 
 
 def month_label(ts) -> Column:
     """Two-digit month and its English name, e.g. '04 ( April )'."""
+    name = _name(ts)
+    if name:
+        return F.expr(f"concat(lpad(cast(month({name}) as string), 2, '0'), ' ( ', date_format({name}, 'MMMM'), ' )')")
     c = _col(ts)
     return F.concat(F.lpad(F.month(c).cast("string"), 2, "0"), F.lit(" ( "), F.date_format(c, "MMMM"), F.lit(" )"))
 

@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 from casewise.functions.text import col
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def code_owner(code, owners: Mapping[str, Iterable[str]], extra: Sequence[tuple[Column, str]] = ()) -> Column:
     """Map a status code to the queue that owns it.
 
     ``owners`` maps an owner label to its codes, tried in order (the first
     match wins); ``extra`` adds (condition, label) rules tried after them.
     Codes are compared as exact text. Returns NULL when nothing matches.
+    A column given by name with no extra rules becomes one SQL CASE
+    expression (cheap to build however long the code lists are).
     """
+    if isinstance(code, str) and not extra and owners:
+        name = "`" + code.replace("`", "``") + "`"
+        whens = " ".join(f"WHEN {name} IN ({', '.join(_sql_text(c) for c in codes)}) THEN {_sql_text(label)}"
+                         for label, codes in owners.items())
+        return F.expr(f"CASE {whens} END")
     c = col(code)
     expr = None
     for label, codes in owners.items():

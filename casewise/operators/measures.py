@@ -36,10 +36,9 @@ def count_once(df: DataFrame, key: Sequence[str], order: Sequence[Column], measu
     expanded rows stay right."""
     w = Window.partitionBy(*key).orderBy(*order)
     out = df.withColumn("_n", F.row_number().over(w))
-    for m in measures:
-        dtype = out.schema[m].dataType
-        out = out.withColumn(m, F.when(F.col("_n") == 1, F.col(m)).otherwise(F.lit(fill).cast(dtype)))
-    return out.drop("_n")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return out.withColumns({m: F.when(F.col("_n") == 1, F.col(m)).otherwise(F.lit(fill).cast(types[m]))
+                            for m in measures}).drop("_n")
 
 
 def allocate_evenly(parents: DataFrame, lines: DataFrame, key: str, amount: str, out: str,

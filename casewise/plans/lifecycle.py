@@ -194,8 +194,7 @@ def case_lifecycle_wide(spark: SparkSession, source, top_up_code: str = TOP_UP_C
         F.col("cs_cl_amount").alias("claim_paid_amount"),
         claim_amount_band(F.col("cs_cl_amount")).alias("claim_amount_band"),
         "case_patient_no", "case_hosp_code"))
-    for m in CASE_AMOUNTS:
-        core = core.withColumn(f"case_{m}", F.col(m))
+    core = core.withColumns({f"case_{m}": F.col(m) for m in CASE_AMOUNTS})
     line_order = [F.col(c).asc_nulls_last() for c in
                   ("procedure_code", "therapy_raised_date", "speciality_code", "procedure_defined_amount")]
     core = count_once(core, ["case_id"], line_order, [f"case_{m}" for m in CASE_AMOUNTS], fill=0)
