@@ -26,6 +26,16 @@ def cases_reaching(case_audit: DataFrame, status_groups: DataFrame, group_id: st
     return case_audit.select("case_id", "act_id").join(codes, "act_id", "left_semi").select("case_id").distinct()
 
 
+def reached_group(t, group_id: str) -> DataFrame:
+    """Distinct case ids that reached ``group_id``, from warehouse ``t``.
+
+    Many reports need the same set (e.g. approved cases). A refresh computes
+    it once, stores it and passes it in as the derived table
+    ``reached_<group_id>``; otherwise it is computed from the log here.
+    """
+    return t.derived(f"reached_{group_id}", lambda: cases_reaching(t.case_audit, t.status_groups, group_id))
+
+
 def cases_with_actions(case_audit: DataFrame, act_ids: Iterable[str]) -> DataFrame:
     """Distinct ``case_id`` of cases with a logged action among ``act_ids``."""
     return case_audit.filter(F.col("act_id").isin(list(act_ids))).select("case_id").distinct()

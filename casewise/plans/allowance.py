@@ -10,7 +10,7 @@ from casewise.functions import fiscal_year, on_or_after_day
 from casewise.operators.latest import current_version
 from casewise.operators.measures import approved_amount, count_once
 from casewise.operators.screening import neighbour_in_sequence
-from casewise.operators.status import cases_reaching, cases_with_actions, flag_cases, keep_cases
+from casewise.operators.status import cases_with_actions, flag_cases, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy
 from casewise.sources import warehouse
@@ -37,7 +37,7 @@ def rest_days(amount):
 
 def _approved_since(t, date_col: str, since: str, cols) -> DataFrame:
     cases = t.cases.filter(on_or_after_day(date_col, since)).select(*cols)
-    return keep_cases(cases, cases_reaching(t.case_audit, t.status_groups, R.APPROVED_GROUP))
+    return keep_cases(cases, reached_group(t, R.APPROVED_GROUP))
 
 
 def _versions(t) -> DataFrame:

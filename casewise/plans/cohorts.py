@@ -14,14 +14,14 @@ from casewise.functions import (age_band, amount_band, amount_band_table, fiscal
 from casewise.functions.calendar import as_timestamp
 from casewise.operators.measures import approved_amount, turnaround
 from casewise.operators.activity import milestones
-from casewise.operators.status import cases_reaching, cases_with_actions, flag_cases, keep_cases
+from casewise.operators.status import cases_with_actions, flag_cases, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy, sql_list
 from casewise.sources import warehouse
 
 
 def _approved(t) -> DataFrame:
-    return cases_reaching(t.case_audit, t.status_groups, R.APPROVED_GROUP)
+    return reached_group(t, R.APPROVED_GROUP)
 
 
 _APPROVED_SQL = ("SELECT DISTINCT a.case_id FROM case_audit a JOIN status_groups g "

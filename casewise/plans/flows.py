@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions import fiscal_year
 from casewise.operators.measures import approved_amount, period_flows, rank_within
-from casewise.operators.status import cases_reaching, keep_cases
+from casewise.operators.status import keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy
 from casewise.sources import warehouse
@@ -80,7 +80,7 @@ def _district_procedure_groups(t) -> DataFrame:
     approved-case counts and the utilised amount summed once per case."""
     cases = t.cases.filter(F.col("cs_apprv_rej_dt").isNotNull()).select(
         "case_id", "case_patient_no", "cs_apprv_rej_dt", "tot_pckg_amt", "case_ceo_aprv_amt", "case_trust_aprv_amt")
-    cases = keep_cases(cases, cases_reaching(t.case_audit, t.status_groups, R.APPROVED_GROUP))
+    cases = keep_cases(cases, reached_group(t, R.APPROVED_GROUP))
     pat = t.patients.select(F.col("patient_id").alias("case_patient_no"), "district_code")
     districts = t.locations.select(F.col("loc_id").alias("district_code"), F.col("loc_parnt_id").alias("_state_id"))
     states = t.locations.select(F.col("loc_id").alias("_state_id"), F.col("loc_name").alias("state_name"))

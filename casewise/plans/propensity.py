@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.calendar import as_timestamp
-from casewise.operators.status import cases_reaching
+from casewise.operators.status import reached_group
 from casewise.sources import warehouse
 
 CATEGORICAL = ["speciality", "scheme", "hosp_type", "hosp_status", "gender", "district"]
@@ -39,7 +39,7 @@ MAX_AGE = 120
 def propensity_features(spark: SparkSession, source) -> DataFrame:
     """One row per case with a raised preauth: features, label and raise time."""
     t = warehouse(spark, source)
-    approved = cases_reaching(t.case_audit, t.status_groups, "CD17").withColumn("label", F.lit(1.0))
+    approved = reached_group(t, "CD17").withColumn("label", F.lit(1.0))
     cases = t.cases.filter(F.col("cs_preauth_dt").isNotNull()).select(
         "case_id", "case_patient_no", "case_hosp_code", "cs_preauth_dt",
         F.coalesce("cs_dis_main_code", F.lit("none")).alias("speciality"),

@@ -4,7 +4,9 @@
 tables and stores it under ``<target>/<report>``, stamped with the run time
 in ``last_refreshed_dt``. Storing overwrites the previous version of that
 report (Spark's overwrite of the report's folder), so a rebuild is the drop
-and re-create of each report. Reports are independent Spark jobs; a few run
+and re-create of each report. Work many reports share (the set of cases that
+reached approval, a pass over the whole action log) is computed once per
+rebuild, stored under ``<target>/_shared`` and handed to every report. Reports are independent Spark jobs; a few run
 at once from driver threads so small reports do not leave the cluster idle.
 
 ``report_freshness`` reads the stored reports back and gives, per report,
@@ -25,8 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.calendar import as_timestamp
-from casewise.plans import activity, allowance, backlog, cohorts, directory, flows, followups, lifecycle, registry, rosters, screening, turnaround
+from casewise.operators.status import reached_group
+from casewise.plans import (activity, allowance, backlog, cohorts, directory, flows, followups, lifecycle, registry,
+                            rosters, screening, turnaround)
+from casewise.plans import rules as R
 from casewise.session import path_join, scratch_path
+from casewise.sources import Warehouse, warehouse
 
 STAMP = "last_refreshed_dt"
 
@@ -119,6 +125,16 @@ def store_report(df: DataFrame, target: str, name: str, stamp: str) -> None:
     df.withColumn(STAMP, as_timestamp(stamp)).write.mode("overwrite").parquet(path_join(target, name))
 
 
+def shared_tables(spark: SparkSession, source, folder: str) -> Warehouse:
+    """The warehouse with the derived tables many reports share computed
+    once and stored under ``folder``: the cases that reached approval (one
+    pass over the log instead of one per report)."""
+    t = warehouse(spark, source)
+    path = path_join(folder, f"reached_{R.APPROVED_GROUP}")
+    reached_group(t, R.APPROVED_GROUP).write.mode("overwrite").parquet(path)
+    return t.with_tables(**{f"reached_{R.APPROVED_GROUP}": spark.read.parquet(path)})
+
+
 def rebuild_reports(spark: SparkSession, source, target: str | None = None, as_of: str | None = None,
                     reports: Sequence[str] | None = None, parallel: int = 4) -> DataFrame:
     """Recompute and store every report; returns :func:`report_freshness` of the run.
@@ -130,9 +146,10 @@ def rebuild_reports(spark: SparkSession, source, target: str | None = None, as_o
     target = target or scratch_path(spark, "reports")
     stamp = as_of or dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
     names = list(reports or REPORTS)
+    tables = shared_tables(spark, source, path_join(target, "_shared"))
 
     def run(name: str) -> None:
-        store_report(build_report(spark, name, source, stamp), target, name, stamp)
+        store_report(build_report(spark, name, tables, stamp), target, name, stamp)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for done in pool.map(run, names):

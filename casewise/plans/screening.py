@@ -15,7 +15,7 @@ from casewise.functions import fiscal_year, key_parent, on_or_after_day
 from casewise.operators.measures import turnaround
 from casewise.operators.screening import (first_per_entity, multi_distinct_usage, neighbour_in_sequence,
                                           repeat_usage)
-from casewise.operators.status import cases_reaching, cases_with_actions, keep_cases
+from casewise.operators.status import cases_with_actions, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy, sql_list
 from casewise.sources import warehouse
@@ -27,7 +27,7 @@ _FAMILY_SQL = "CASE WHEN strpos({c}, '/') > 0 THEN split_part({c}, '/', 1) ELSE
 
 def _approved_cases_since(t, since: str, cols) -> DataFrame:
     cases = t.cases.filter(on_or_after_day("cs_apprv_rej_dt", since)).select(*cols)
-    return keep_cases(cases, cases_reaching(t.case_audit, t.status_groups, R.APPROVED_GROUP))
+    return keep_cases(cases, reached_group(t, R.APPROVED_GROUP))
 
 
 def _cards(t) -> DataFrame:

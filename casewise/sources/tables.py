@@ -35,6 +35,11 @@ class Warehouse:
             raise AttributeError(name)
         return self.table(name)
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from the others: the stored copy when one was
+        handed in under ``name`` (see :meth:`with_tables`), else ``build()``."""
+        return self._frames[name] if name in self._frames else build()
+
     def with_tables(self, **frames: DataFrame) -> "Warehouse":
         """A copy where some tables are replaced by the given DataFrames."""
         merged = dict(self._frames)
