@@ -6,14 +6,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.functions import (age_band, amount_band, amount_band_table, fiscal_quarter, fiscal_year, month_label,
-                                month_start, on_or_after_day, short_month_label)
+from casewise.functions import (age_band, amount_band, amount_band_table, band_by_upper, day_in_period,
+                                fiscal_quarter, fiscal_year, month_label, month_start, on_or_after_day,
+                                short_month_label)
 from casewise.functions.calendar import as_timestamp
 from casewise.operators.measures import approved_amount, turnaround
 from casewise.operators.activity import milestones
+from casewise.operators.latest import current_version
 from casewise.operators.status import cases_with_actions, flag_cases, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy, sql_list
@@ -361,3 +363,68 @@ SELECT c.case_id, p.age, p.gender, p.district_code, c.case_hosp_code, h.hosp_typ
 FROM cases c LEFT JOIN patients p ON p.patient_id = c.case_patient_no
 LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code LEFT JOIN pl ON pl.case_id = c.case_id
 """
+
+
+# Image-guided radiotherapy procedure codes of the radiation oncology
+# speciality (S13), for narrowing the radiotherapy register.
+IGRT_PROCEDURES = ["MR008A", "MR008B", "MR008C", "MR009A", "MR009B", "MR009C", "MR011A", "S13.6.1"]
+RADIOTHERAPY_SPECIALITY = "S13"
+
+
+def padded_age_band(age) -> Column:
+    """'0-5', '06-10', '11-15', ... '91-95', then '>95'; a NULL age stays NULL."""
+    bands: list[tuple[float | None, str]] = [(5, "0-5")]
+    bands += [(lo + 4, f"{lo:02d}-{lo + 4}") for lo in range(6, 95, 5)]
+    bands.append((None, ">95"))
+    return band_by_upper(age, bands)
+
+
+def radiotherapy_cases(spark: SparkSession, source, first_day: str = "2019-06-01", last_day: str = "2024-03-15",
+                       speciality: str = RADIOTHERAPY_SPECIALITY,
+                       procedures: Sequence[str] | None = None) -> DataFrame:
+    """Radiation oncology cases decided in a period, per procedure line, with
+    the patient's card, health id, age band and gender, the hospital and the
+    current catalogue name of the procedure. ``procedures`` narrows the lines
+    to a code list (e.g. ``IGRT_PROCEDURES``); by default every procedure of
+    the speciality is kept."""
+    t = warehouse(spark, source)
+    cases = t.cases.filter((F.col("cs_dis_main_code") == speciality)
+                           & day_in_period("cs_apprv_rej_dt", first_day, last_day)).select(
+        "case_id", "case_hosp_code", "case_patient_no", "case_status", "cs_preauth_dt", "cs_apprv_rej_dt",
+        "cs_surg_dt", "cs_dis_dt", "cs_cl_amount")
+    lines = t.case_lines.select("case_id", "surgery_code", "dis_main_code")
+    if procedures is not None:
+        lines = lines.filter(F.col("surgery_code").isin(list(procedures)))
+    catalogue = current_version(t.procedures, tiebreak="surgery_sk").select(
+        F.col("surgery_id").alias("surgery_code"), "surgery_desc")
+    patients = t.patients.select(F.col("patient_id").alias("case_patient_no"), "ration_card_no", "uhidvalue", "age",
+                                 F.when(F.col("gender") == "F", "Female").when(F.col("gender") == "M", "Male")
+                                 .alias("gender"))
+    hospitals = t.hospitals.select(F.col("hosp_id").alias("case_hosp_code"), "hosp_name")
+    rows = (cases.join(lines, "case_id").join(patients, "case_patient_no").join(hospitals, "case_hosp_code")
+            .join(catalogue, "surgery_code"))
+    return rows.select("case_id", "ration_card_no", "uhidvalue", "age", padded_age_band("age").alias("age_band"),
+                       "gender", "surgery_code", "surgery_desc", "dis_main_code", "case_hosp_code", "hosp_name",
+                       "case_patient_no", "case_status", "cs_preauth_dt", "cs_apprv_rej_dt", "cs_surg_dt",
+                       "cs_dis_dt", "cs_cl_amount")
+
+
+def _sql_padded_age_band(col: str) -> str:
+    parts = [f"WHEN {col} <= 5 THEN '0-5'"]
+    parts += [f"WHEN {col} <= {lo + 4} THEN '{lo:02d}-{lo + 4}'" for lo in range(6, 95, 5)]
+    parts.append(f"WHEN {col} IS NOT NULL THEN '>95'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+RADIOTHERAPY_CASES_SQL = f"""
+SELECT c.case_id, p.ration_card_no, p.uhidvalue, p.age, {_sql_padded_age_band('p.age')} AS age_band,
+       CASE p.gender WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' END AS gender,
+       l.surgery_code, v.surgery_desc, l.dis_main_code, c.case_hosp_code, h.hosp_name, c.case_patient_no,
+       c.case_status, c.cs_preauth_dt, c.cs_apprv_rej_dt, c.cs_surg_dt, c.cs_dis_dt, c.cs_cl_amount
+FROM cases c JOIN case_lines l ON l.case_id = c.case_id
+JOIN patients p ON p.patient_id = c.case_patient_no JOIN hospitals h ON h.hosp_id = c.case_hosp_code
+JOIN (SELECT surgery_id, surgery_desc FROM (
+        SELECT *, row_number() OVER (PARTITION BY surgery_id ORDER BY cr_dt DESC, surgery_sk DESC) AS r
+        FROM procedures) WHERE r = 1) v ON v.surgery_id = l.surgery_code
+WHERE c.cs_dis_main_code = 'S13' AND CAST(c.cs_apprv_rej_dt AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2024-03-15'
+"""

@@ -106,6 +106,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "case_lifecycle_wide": lifecycle.case_lifecycle_wide,
     "reviewer_action_log": activity.reviewer_action_log,
     "hospital_staff_rosters": rosters.hospital_staff_rosters,
+    "radiotherapy_cases": cohorts.radiotherapy_cases,
 }
 
 
