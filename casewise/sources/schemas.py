@@ -59,6 +59,13 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("claim_amount", AMT), ("clm_sub_dt", TS), ("consultation_amt", AMT), ("lst_upd_dt", TS)),
     "chronic_patients": _schema(("chronic_id", S), ("card_no", S), ("employee_no", S), ("name", S), ("card_type", S),
                                 ("age", INT), ("gender", S), ("district_code", S), ("post_dist", S), ("relation", S)),
+    "grievances": _schema(("gr_seq_id", S), ("case_id", S), ("hosp_id", S), ("gr_source", S), ("type_of_gr", S),
+                          ("gr_nature", S), ("gr_status", S), ("call_type", S), ("gr_on_role", S), ("gr_on_usr", S),
+                          ("crt_usr", S), ("lst_upd_usr", S), ("crt_dt", TS), ("amount_of_moneycollected", AMT)),
+    "grievance_master": _schema(("gr_seq_id", S), ("gr_desc", S)),
+    "case_flags": _schema(("flg_id", S), ("case_id", S), ("case_status", S), ("flg_type", S), ("flg_status", S),
+                          ("crt_usr", S), ("lst_upd_usr", S), ("active_yn", S), ("crt_dt", TS), ("lst_upd_dt", TS)),
+    "case_flag_audit": _schema(("case_id", S), ("amount", AMT), ("crt_dt", TS)),
 }
 
 # Columns each table promises to fill, and the column that identifies a row.
