@@ -68,6 +68,35 @@ SCHEMAS: dict[str, T.StructType] = {
     "case_flag_audit": _schema(("case_id", S), ("amount", AMT), ("crt_dt", TS)),
 }
 
+# Questions of the hospital daily feedback form, each answered with a value id.
+FEEDBACK_QUESTIONS = [
+    "out_pat_cons_cashless_mode", "out_pat_invest_cashless_mode", "cash_less_trmt_for_benf", "ward_clean_freq",
+    "seperate_toilet_male_female", "toilet_clean_freq", "bed_linen_change_freq", "biomed_waste_mgmnt",
+    "clean_drinking_water_available", "breakfast_time", "lunch_time", "dinner_time", "breakfast_quantity_quality",
+    "lunch_quantity_quality", "dinner_quantity_quality", "helpdesk_avialability", "computer_facility",
+    "telephone_facility", "daily_visit_splst_dctrs", "duty_dctrs_wrkng_day", "timely_surg_without_delay",
+    "disch_couns_foll_up_adv_by_doc", "no_of_nursing_working_on_day", "nurse_time_med_disp_pat",
+    "nurse_time_disch_pat", "quality_of_med_disp_pat", "disch_med_disp_at_10_days", "transport_allow_paid_pat",
+    "asara_letter_ack_given_pat",
+]
+
+SCHEMAS.update({
+    "hospital_feedback_forms": _schema(("hosp_feedback_id", S), ("hosp_id", S), ("crt_usr", S), ("crt_dt", TS),
+                                       *[(q, S) for q in FEEDBACK_QUESTIONS]),
+    "feedback_values": _schema(("range_id", S), ("range_value", S)),
+    "bedside_visits": _schema(("case_id", S), ("case_status", S), ("patient_name", S), ("capture_date", TS),
+                              ("treatment_provided", S), ("food_provided", S), ("facilities", S),
+                              ("money_before_adm", S), ("money_at_adm", S), ("money_after_adm", S), ("crt_dt", TS),
+                              ("crt_usr", S)),
+    "discharge_feedback": _schema(("case_id", S), ("free_services", S), ("hospital_service_satisfaction", S),
+                                  ("mithra_service_satisfaction", S), ("total_amt_coll", AMT), ("doctor_services", S),
+                                  ("nurse_services", S), ("crt_usr", S), ("crt_dt", TS)),
+    "discharges": _schema(("case_id", S), ("patient_id", S), ("patient_name", S), ("hosp_id", S), ("hosp_name", S),
+                          ("patient_district", S), ("sachivalayam_code", S), ("sachivalayam_name", S),
+                          ("cs_dis_dt", TS), ("anm_push_date", TS)),
+    "patient_transfers": _schema(("case_id", S), ("district_id", S), ("mandal_id", S), ("sachivalayam_id", S)),
+})
+
 # Columns each table promises to fill, and the column that identifies a row.
 REQUIRED: dict[str, list[str]] = {
     "locations": ["loc_id", "loc_name", "loc_hdr_id"],
