@@ -95,6 +95,18 @@ SCHEMAS.update({
                           ("patient_district", S), ("sachivalayam_code", S), ("sachivalayam_name", S),
                           ("cs_dis_dt", TS), ("anm_push_date", TS)),
     "patient_transfers": _schema(("case_id", S), ("district_id", S), ("mandal_id", S), ("sachivalayam_id", S)),
+    "enrolments": _schema(("emp_code", S), ("enroll_prnt_id", S), ("emp_type", S), ("prt_dept", S),
+                          ("dept_designation", S), ("dept_hod", S), ("post_dist", S), ("emp_hdist", S),
+                          ("emp_odist", S), ("crt_dt", TS)),
+    "enrolment_family": _schema(("enroll_id", S), ("enroll_prnt_id", S), ("aadhar_id", S), ("ehf_card_no", S),
+                                ("enroll_name", S), ("enroll_gender", S), ("enroll_status", S), ("enroll_sno", INT),
+                                ("enroll_relation", S), ("crt_dt", TS), ("lst_upd_dt", TS)),
+    "journalist_enrolments": _schema(("journal_code", S), ("journal_enroll_prnt_id", S), ("designation", S),
+                                     ("home_district", S), ("ofc_district", S), ("enrolled_date", TS)),
+    "journalist_family": _schema(("journal_enroll_id", S), ("journal_enroll_prnt_id", S), ("aadhar_id", S),
+                                 ("journal_card_no", S), ("name", S), ("gender", S), ("enroll_status", S),
+                                 ("journal_enroll_sno", INT), ("relation", S), ("crt_dt", TS), ("lst_upd_dt", TS)),
+    "identity_registry": _schema(("aadhar_no", S), ("uhid", S), ("list_name", S)),
 })
 
 # Columns each table promises to fill, and the column that identifies a row.
