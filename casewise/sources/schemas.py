@@ -107,6 +107,23 @@ SCHEMAS.update({
                                  ("journal_card_no", S), ("name", S), ("gender", S), ("enroll_status", S),
                                  ("journal_enroll_sno", INT), ("relation", S), ("crt_dt", TS), ("lst_upd_dt", TS)),
     "identity_registry": _schema(("aadhar_no", S), ("uhid", S), ("list_name", S)),
+    "online_reimbursements": _schema(("patient_seq", S), ("claim_seq", S), ("user_type", S), ("patient_name", S),
+                                     ("emp_designation", S), ("patient_gender", S), ("dept_name", S),
+                                     ("patient_type", S), ("hospital_other_name", S), ("other_hosp_name", S),
+                                     ("hosp_type", S), ("procedure_name", S), ("treatment_type", S),
+                                     ("admitted_dt", TS), ("discharge_date", TS), ("total_claimed_amount", AMT),
+                                     ("claim_status", S), ("total_netadm_amnt", AMT), ("lst_upd_dt", TS)),
+    "offline_reimbursements": _schema(("patient_seq", S), ("claim_seq", S), ("patient_type", S),
+                                      ("other_hosp_name", S), ("hosp_name", S), ("hosp_type", S),
+                                      ("procedure_name", S), ("treatment_type", S), ("admitted_dt", TS),
+                                      ("discharge_date", TS), ("total_claimed_amount", AMT),
+                                      ("ctd_net_admissble_amount", AMT), ("lst_upd_dt", TS)),
+    "workflow_details": _schema(("sno", S), ("transaction_id", S), ("case_speciality", S), ("submitted_dt", TS)),
+    "reimbursement_audit": _schema(("claim_seq", S), ("current_group_id", S), ("next_group_id", S),
+                                   ("case_status", S), ("crt_usr", S), ("crt_dt", TS), ("rec_status", S)),
+    "inward_register": _schema(("inward_id", S), ("crt_usr", S), ("crt_dt", TS), ("claim_status", S)),
+    "scheme_users": _schema(("user_id", S), ("first_name", S), ("middle_name", S), ("last_name", S), ("dsgn_id", S)),
+    "specialities": _schema(("dis_main_id", S), ("dis_main_name", S)),
 })
 
 # Columns each table promises to fill, and the column that identifies a row.
