@@ -16,6 +16,7 @@ from casewise.functions.calendar import as_timestamp
 from casewise.operators.measures import approved_amount, turnaround
 from casewise.operators.activity import milestones
 from casewise.operators.latest import current_version
+from casewise.operators.locations import district_and_state
 from casewise.operators.status import cases_with_actions, flag_cases, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy, sql_list
@@ -428,3 +429,71 @@ JOIN (SELECT surgery_id, surgery_desc FROM (
         FROM procedures) WHERE r = 1) v ON v.surgery_id = l.surgery_code
 WHERE c.cs_dis_main_code = 'S13' AND CAST(c.cs_apprv_rej_dt AS DATE) BETWEEN DATE '2019-06-01' AND DATE '2024-03-15'
 """
+
+
+# Statuses of rejected cases: rejected after field feedback (whose patient
+# district may come from the discharge follow-up), rejected on scrutiny, and
+# rejected claim.
+REJECTION_STATUSES = ["CDFD354", "CDSC354", "CD0489"]
+FEEDBACK_REJECTION = "CDFD354"
+
+
+def rejected_case_districts(spark: SparkSession, source, discharges: DataFrame | None = None,
+                            transfers: DataFrame | None = None) -> DataFrame:
+    """Rejected cases with hospital district and state beside the patient's.
+
+    For rejections after field feedback the patient district is the one the
+    discharge follow-up ended in (the transfer's district when the patient
+    was transferred, else the discharge record's), with its state found by
+    name among district-level locations; without those records, and for the
+    other statuses, it is the registered district of the patient."""
+    t = warehouse(spark, source)
+    cases = t.cases.filter(F.col("case_status").isin(REJECTION_STATUSES)).select(
+        "case_id", "case_hosp_code", "case_patient_no", "case_status", F.col("lst_upd_dt").alias("status_date"),
+        F.col("clm_sub_dt").alias("claim_submitted_date"), F.col("cs_surg_dt").alias("surgery_date"),
+        F.col("cs_dis_dt").alias("discharge_date"))
+    hosp = t.hospitals.select(F.col("hosp_id").alias("case_hosp_code"), "hosp_name", F.col("dist_id").alias("_hd"))
+    hosp_geo = district_and_state(t.locations, "_hd", "hosp_district", "hosp_state")
+    patients = t.patients.select(F.col("patient_id").alias("case_patient_no"), "ration_card_no", "uhidvalue",
+                                 F.col("district_code").alias("_pd"))
+    pat_geo = district_and_state(t.locations, "_pd", "registered_district", "registered_state")
+    rows = (cases.join(hosp, "case_hosp_code").join(hosp_geo, "_hd", "left")
+            .join(patients, "case_patient_no", "left").join(pat_geo, "_pd", "left"))
+    district, state = F.col("registered_district"), F.col("registered_state")
+    if discharges is not None:
+        followed = discharges.select("case_id", F.col("patient_district").alias("_dis_district"))
+        if transfers is not None:
+            names = t.locations.select(F.col("loc_id").alias("district_id"), F.col("loc_name").alias("_tr_district"))
+            moved = transfers.select("case_id", "district_id").join(names, "district_id", "left").select(
+                "case_id", F.lit(True).alias("_moved"), "_tr_district")
+            followed = followed.join(moved, "case_id", "left")
+        else:
+            followed = followed.withColumn("_moved", F.lit(None).cast("boolean")).withColumn(
+                "_tr_district", F.lit(None).cast("string"))
+        final = F.when(F.col("_moved").isNotNull(), F.col("_tr_district")).otherwise(F.col("_dis_district"))
+        followed = followed.select("case_id", final.alias("_final_district"))
+        level = t.locations.filter(F.col("loc_hdr_id") == "LH6").groupBy(F.col("loc_name").alias("_final_district")) \
+            .agg(F.min("loc_parnt_id").alias("_fs"))
+        states = t.locations.select(F.col("loc_id").alias("_fs"), F.col("loc_name").alias("_final_state"))
+        followed = followed.join(level, "_final_district", "left").join(states, "_fs", "left")
+        rows = rows.join(followed, "case_id", "left")
+        use = (F.col("case_status") == FEEDBACK_REJECTION) & F.col("_final_district").isNotNull()
+        district = F.when(use, F.col("_final_district")).otherwise(district)
+        state = F.when(use, F.col("_final_state")).otherwise(state)
+    return rows.select("case_id", F.col("case_hosp_code").alias("hosp_id"), "hosp_name", "hosp_district",
+                       "hosp_state", "case_status", "status_date", "claim_submitted_date", "surgery_date",
+                       "discharge_date", F.col("case_patient_no").alias("patient_id"), "ration_card_no", "uhidvalue",
+                       district.alias("patient_district"), state.alias("patient_state"))
+
+
+REJECTED_CASE_DISTRICTS_SQL = """
+SELECT c.case_id, c.case_hosp_code AS hosp_id, h.hosp_name, hd.loc_name AS hosp_district, hs.loc_name AS hosp_state,
+       c.case_status, c.lst_upd_dt AS status_date, c.clm_sub_dt AS claim_submitted_date, c.cs_surg_dt AS surgery_date,
+       c.cs_dis_dt AS discharge_date, c.case_patient_no AS patient_id, p.ration_card_no, p.uhidvalue,
+       pd.loc_name AS patient_district, ps.loc_name AS patient_state
+FROM cases c JOIN hospitals h ON h.hosp_id = c.case_hosp_code
+LEFT JOIN locations hd ON hd.loc_id = h.dist_id LEFT JOIN locations hs ON hs.loc_id = hd.loc_parnt_id
+LEFT JOIN patients p ON p.patient_id = c.case_patient_no
+LEFT JOIN locations pd ON pd.loc_id = p.district_code LEFT JOIN locations ps ON ps.loc_id = pd.loc_parnt_id
+WHERE c.case_status IN ('CDFD354', 'CDSC354', 'CD0489')
+"""

@@ -107,6 +107,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "reviewer_action_log": activity.reviewer_action_log,
     "hospital_staff_rosters": rosters.hospital_staff_rosters,
     "radiotherapy_cases": cohorts.radiotherapy_cases,
+    "rejected_case_districts": cohorts.rejected_case_districts,
 }
 
 
