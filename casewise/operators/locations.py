@@ -41,3 +41,35 @@ def district_and_state(locations: DataFrame, district_col: str, district_name: s
                          F.col("loc_parnt_id").alias("_state_id"))
     s = locations.select(F.col("loc_id").alias("_state_id"), F.col("loc_name").alias(state_name))
     return d.join(s, "_state_id", "left").drop("_state_id")
+
+
+def resolve_codes(df: DataFrame, locations: DataFrame, village: str, mandal: str, district: str,
+                  prefix: str = "") -> DataFrame:
+    """Add ``<prefix>mandal``, ``<prefix>district`` and ``<prefix>state`` names
+    for rows carrying village, mandal and district ids, each level falling
+    back one hop: a mandal id that does not resolve takes the village's
+    parent, a district id that does not resolve takes the mandal's parent,
+    and the state is the parent of the district id."""
+    loc = locations.select("loc_id", "loc_name", "loc_parnt_id")
+
+    def lookup(key: str, name: str, parent: str | None) -> DataFrame:
+        cols = [F.col("loc_id").alias(key), F.col("loc_name").alias(name)]
+        if parent:
+            cols.append(F.col("loc_parnt_id").alias(parent))
+        return loc.select(*cols)
+
+    parent_name = loc.select(F.col("loc_id").alias("_pid"), F.col("loc_name").alias("_pname"))
+    out = (df.join(lookup(village, "_v_name", "_v_parent"), village, "left")
+           .join(lookup(mandal, "_m_name", "_m_parent"), mandal, "left")
+           .join(lookup(district, "_d_name", "_d_parent"), district, "left"))
+    for src, dst in (("_v_parent", "_v_parent_name"), ("_m_parent", "_m_parent_name"),
+                     ("_d_parent", "_d_parent_name")):
+        out = out.join(parent_name.withColumnRenamed("_pid", src).withColumnRenamed("_pname", dst), src, "left")
+    return (out.withColumns({
+        f"{prefix}mandal": F.when(F.col("_m_name").isNotNull(), F.col("_m_name"))
+        .when(F.col("_v_name").isNotNull(), F.col("_v_parent_name")),
+        f"{prefix}district": F.when(F.col("_d_name").isNotNull(), F.col("_d_name"))
+        .when(F.col("_m_name").isNotNull(), F.col("_m_parent_name")),
+        f"{prefix}state": F.col("_d_parent_name")})
+        .drop("_v_name", "_v_parent", "_m_name", "_m_parent", "_d_name", "_d_parent", "_v_parent_name",
+              "_m_parent_name", "_d_parent_name"))

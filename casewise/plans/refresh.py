@@ -108,6 +108,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "hospital_staff_rosters": rosters.hospital_staff_rosters,
     "radiotherapy_cases": cohorts.radiotherapy_cases,
     "rejected_case_districts": cohorts.rejected_case_districts,
+    "followup_case_register": followups.followup_case_register,
 }
 
 

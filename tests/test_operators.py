@@ -185,3 +185,19 @@ def test_conform_union_stacks_unlike_rosters(spark):
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schema]
     assert sorted(out.collect(), key=str) == sorted([("H1", "doctors", "Dr A", None), ("H2", "doctors", None, None),
                                                      ("H1", "specialities", None, 5)], key=str)
+
+
+def test_resolve_codes_falls_back_one_level(spark):
+    from casewise.operators.locations import resolve_codes
+    from casewise.sources.schemas import SCHEMAS
+
+    # Made-up location tree: state S, district D, mandal M, village V.
+    locs = spark.createDataFrame([("S", "State", None, None, "LH1", None), ("D", "Dist", "S", None, "LH6", None),
+                                  ("M", "Mandal", "D", None, "LH7", None), ("V", "Village", "M", None, "LH8", None)],
+                                 SCHEMAS["locations"])
+    rows = spark.createDataFrame([(1, "V", "M", "D"), (2, "V", "X", "D"), (3, "V", "M", "X"), (4, "X", "X", "X"),
+                                  (5, None, None, None)], "id int, v string, m string, d string")
+    out = {r.id: (r.p_mandal, r.p_district, r.p_state)
+           for r in resolve_codes(rows, locs, "v", "m", "d", "p_").collect()}
+    assert out == {1: ("Mandal", "Dist", "State"), 2: ("Mandal", "Dist", "State"), 3: ("Mandal", "Dist", None),
+                   4: (None, None, None), 5: (None, None, None)}
