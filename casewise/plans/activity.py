@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.functions import fiscal_year, full_name, numeric_suffix, on_or_after_day
+from casewise.functions import fiscal_quarter, fiscal_year, full_name, numeric_suffix, on_or_after_day
 from casewise.functions.calendar import as_timestamp, previous_day_bounds
 from casewise.operators.activity import milestones
 from casewise.operators.latest import latest_per_key
@@ -248,3 +248,77 @@ LEFT JOIN m ON m.user_id = a.act_by
 WHERE a.crt_dt >= TIMESTAMP '2024-03-01 00:00:00'
   AND a.act_id IN ({sql_list(CLAIM_REVIEW_CODES + PREAUTH_REVIEW_CODES)})
 """
+
+
+# Executive actions: preauth executive (PEX) and claim executive (CEX) codes
+# of the case log, and the follow-up executive (FEX) code of the follow-up log.
+PEX_ACTIONS = ["CD204", "CD2041"]
+CEX_ACTIONS = ["CD420", "CD360", "CD1326", "CD41"]
+FEX_ACTION = "CD64"
+# Follow-up trust doctor actions of the follow-up log.
+FOLLOWUP_TRUST_DOCTOR_ACTIONS = ["CD65", "CD66", "CD67"]
+
+
+def _scheme_label(c: str = "patient_scheme"):
+    return F.when(F.col(c) == "CD501", "EHS").otherwise("WJHS")
+
+
+def executive_action_indicators(spark: SparkSession, source, followup_audit: DataFrame | None = None) -> DataFrame:
+    """Distinct executive actions on cases with 0/1 indicators of preauth,
+    claim and follow-up executive work, the scheme and the fiscal period.
+    Follow-up executive actions come from ``followup_audit`` when given (the
+    case is the part of the follow-up id before '/')."""
+    t = warehouse(spark, source)
+    cases = t.cases.select("case_id", "patient_scheme")
+    users = t.staff_users.select(F.col("user_id").alias("act_by"), full_name("first_name", "last_name")
+                                 .alias("executive_name"))
+    acts = (t.case_audit.filter(F.col("act_id").isin(PEX_ACTIONS + CEX_ACTIONS))
+            .select("case_id", "act_id", "act_by", "crt_dt").distinct()
+            .withColumns({"is_pex_action": F.col("act_id").isin(PEX_ACTIONS).cast("int"),
+                          "is_cex_action": F.col("act_id").isin(CEX_ACTIONS).cast("int"),
+                          "is_fex_action": F.lit(0)}))
+    if followup_audit is not None:
+        fex = (followup_audit.filter(F.col("act_id") == FEX_ACTION)
+               .select(F.substring_index("case_followup_id", "/", 1).alias("case_id"), "case_followup_id",
+                       "act_order", "act_id", "act_by", "crt_dt").distinct()
+               .select("case_id", "act_id", "act_by", "crt_dt")
+               .withColumns({"is_pex_action": F.lit(0), "is_cex_action": F.lit(0), "is_fex_action": F.lit(1)}))
+        acts = acts.unionByName(fex)
+    rows = acts.join(cases, "case_id").join(users, "act_by", "left")
+    return rows.select(F.col("act_by").alias("executive_id"), "executive_name", "act_id",
+                       F.col("crt_dt").alias("action_taken_date"), "case_id",
+                       _scheme_label().alias("patient_scheme"), "is_pex_action", "is_cex_action", "is_fex_action",
+                       fiscal_year("crt_dt").alias("action_fy"), fiscal_quarter("crt_dt").alias("action_quarter"))
+
+
+EXECUTIVE_ACTION_INDICATORS_SQL = f"""
+SELECT a.act_by AS executive_id,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.first_name, '') || ' ' || coalesce(u.last_name, '') END
+         AS executive_name,
+       a.act_id, a.crt_dt AS action_taken_date, a.case_id,
+       CASE WHEN c.patient_scheme = 'CD501' THEN 'EHS' ELSE 'WJHS' END AS patient_scheme,
+       CAST(a.act_id IN ({sql_list(PEX_ACTIONS)}) AS INTEGER) AS is_pex_action,
+       CAST(a.act_id IN ({sql_list(CEX_ACTIONS)}) AS INTEGER) AS is_cex_action, 0 AS is_fex_action,
+       {sql_fy('a.crt_dt')} AS action_fy,
+       CASE WHEN a.crt_dt IS NOT NULL THEN 'Q' || CAST(((month(a.crt_dt) + 8) % 12) // 3 + 1 AS VARCHAR) END
+         AS action_quarter
+FROM (SELECT DISTINCT case_id, act_id, act_by, crt_dt FROM case_audit
+      WHERE act_id IN ({sql_list(PEX_ACTIONS + CEX_ACTIONS)})) a
+JOIN cases c ON c.case_id = a.case_id LEFT JOIN staff_users u ON u.user_id = a.act_by
+"""
+
+
+def followup_trust_doctor_actions(spark: SparkSession, source) -> DataFrame:
+    """Latest action of each follow-up trust-doctor code per follow-up (ties
+    kept, repeats folded), with the doctor, scheme and fiscal period."""
+    t = warehouse(spark, source)
+    log = (t.followup_audit.filter(F.col("act_id").isin(FOLLOWUP_TRUST_DOCTOR_ACTIONS))
+           .select("case_followup_id", F.substring_index("case_followup_id", "/", 1).alias("case_id"), "act_id",
+                   "act_by", "crt_dt"))
+    latest = latest_per_key(log, ["case_followup_id", "act_id"], [F.col("crt_dt").desc()], keep_ties=True).distinct()
+    users = t.staff_users.select(F.col("user_id").alias("act_by"), full_name("first_name", "last_name")
+                                 .alias("doctor_name"))
+    rows = latest.join(t.cases.select("case_id", "patient_scheme"), "case_id").join(users, "act_by", "left")
+    return rows.select("case_followup_id", F.col("act_by").alias("doctor_id"), "doctor_name", "act_id",
+                       F.col("crt_dt").alias("action_taken_date"), _scheme_label().alias("patient_scheme"),
+                       fiscal_year("crt_dt").alias("action_fy"), fiscal_quarter("crt_dt").alias("action_quarter"))

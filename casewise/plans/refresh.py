@@ -109,6 +109,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "radiotherapy_cases": cohorts.radiotherapy_cases,
     "rejected_case_districts": cohorts.rejected_case_districts,
     "followup_case_register": followups.followup_case_register,
+    "executive_action_indicators": activity.executive_action_indicators,
 }
 
 

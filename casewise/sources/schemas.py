@@ -124,6 +124,8 @@ SCHEMAS.update({
     "inward_register": _schema(("inward_id", S), ("crt_usr", S), ("crt_dt", TS), ("claim_status", S)),
     "scheme_users": _schema(("user_id", S), ("first_name", S), ("middle_name", S), ("last_name", S), ("dsgn_id", S)),
     "specialities": _schema(("dis_main_id", S), ("dis_main_name", S)),
+    "followup_audit": _schema(("case_followup_id", S), ("act_id", S), ("act_by", S), ("act_order", INT),
+                              ("crt_dt", TS)),
 })
 
 # Columns each table promises to fill, and the column that identifies a row.
