@@ -124,6 +124,19 @@ SCHEMAS.update({
     "inward_register": _schema(("inward_id", S), ("crt_usr", S), ("crt_dt", TS), ("claim_status", S)),
     "scheme_users": _schema(("user_id", S), ("first_name", S), ("middle_name", S), ("last_name", S), ("dsgn_id", S)),
     "specialities": _schema(("dis_main_id", S), ("dis_main_name", S)),
+    "hospital_specialities": _schema(("hosp_id", S), ("speciality_id", S), ("renewal", INT), ("is_active_flg", S),
+                                     ("crt_dt", TS)),
+    "accreditations": _schema(("hosp_id", S), ("nabh_no", S), ("request_number", S), ("valid_from", TS),
+                              ("valid_to", TS), ("active_yn", S)),
+    "duty_doctors": _schema(("hosp_id", S), ("req_no", S), ("dctr_name", S), ("reg_num", S), ("university", S),
+                            ("experience", S), ("contactno", S), ("is_activeyn", S), ("apprv_status", S),
+                            ("crt_dt", TS), ("lst_upd_dt", TS)),
+    "paramedics": _schema(("hosp_id", S), ("req_no", S), ("prmdc_id", S), ("prmdc_name", S), ("reg_num", S),
+                          ("university", S), ("experience", S), ("contactno", S), ("is_activeyn", S),
+                          ("apprv_status", S), ("crt_dt", TS), ("lst_upd_dt", TS)),
+    "specialists": _schema(("hosp_id", S), ("req_no", S), ("splst_name", S), ("reg_num", S), ("is_consultant", S),
+                           ("is_activeyn", S), ("apprv_status", S), ("crt_dt", TS), ("lst_upd_dt", TS)),
+    "doctor_specialities": _schema(("reg_num", S), ("spclty_code", S), ("hosp_id", S), ("is_activeyn", S)),
     "followup_audit": _schema(("case_followup_id", S), ("act_id", S), ("act_by", S), ("act_order", INT),
                               ("crt_dt", TS)),
 })
