@@ -322,3 +322,57 @@ def followup_trust_doctor_actions(spark: SparkSession, source) -> DataFrame:
     return rows.select("case_followup_id", F.col("act_by").alias("doctor_id"), "doctor_name", "act_id",
                        F.col("crt_dt").alias("action_taken_date"), _scheme_label().alias("patient_scheme"),
                        fiscal_year("crt_dt").alias("action_fy"), fiscal_quarter("crt_dt").alias("action_quarter"))
+
+
+def discharge_facilitation(spark: SparkSession, source, checklist: DataFrame | None = None) -> DataFrame:
+    """Discharged cases with the user(s) of the latest discharge action (ties
+    kept), the hospital, the fiscal period of discharge and, when a claim
+    checklist (case_id, pat_dis_ltr_yn, dis_photo_avail_yn) is given, 0/1
+    flags for an uploaded discharge letter and an executive-verified photo."""
+    t = warehouse(spark, source)
+    cases = t.cases.filter(F.col("cs_dis_dt").isNotNull()).select("case_id", "case_hosp_code", "cs_dis_dt")
+    acts = t.case_audit.filter(F.col("act_id") == R.ACT_DISCHARGED).select("case_id", "act_by", "crt_dt")
+    latest = latest_per_key(acts, ["case_id"], [F.col("crt_dt").desc()], keep_ties=True).select(
+        "case_id", "act_by").distinct()
+    users = t.staff_users.select(F.col("user_id").alias("act_by"), F.col("new_emp_code").alias("staff_code"),
+                                 full_name("first_name", "last_name").alias("staff_name"),
+                                 F.when(F.col("gender") == "M", "Male").when(F.col("gender") == "F", "Female")
+                                 .alias("staff_gender"))
+    hosp = t.hospitals.select(F.col("hosp_id").alias("case_hosp_code"), "hosp_name", F.col("dist_id").alias("_hd"))
+    geo = district_and_state(t.locations, "_hd", "hospital_district", "hospital_state")
+    rows = (cases.join(latest, "case_id").join(users, "act_by", "left").join(hosp, "case_hosp_code", "left")
+            .join(geo, "_hd", "left"))
+    if checklist is not None:
+        flags = checklist.groupBy("case_id").agg(
+            F.max((F.col("pat_dis_ltr_yn") == "Y").cast("int")).alias("is_discharge_letter_upload"),
+            F.max((F.col("dis_photo_avail_yn") == "Y").cast("int")).alias("is_cex_verified"))
+        rows = rows.join(flags, "case_id", "left").withColumns(
+            {c: F.coalesce(F.col(c), F.lit(0)) for c in ("is_discharge_letter_upload", "is_cex_verified")})
+    else:
+        rows = rows.withColumns({c: F.lit(None).cast("int") for c in ("is_discharge_letter_upload",
+                                                                      "is_cex_verified")})
+    return rows.select("case_id", F.col("case_hosp_code").alias("hosp_id"), "hosp_name", "hospital_district",
+                       "hospital_state", F.col("act_by").alias("user_id"), "staff_code", "staff_name", "staff_gender",
+                       "is_discharge_letter_upload", "is_cex_verified", F.col("cs_dis_dt").alias("discharged_date"),
+                       fiscal_year("cs_dis_dt").alias("discharged_fy"),
+                       fiscal_quarter("cs_dis_dt").alias("discharged_quarter"))
+
+
+DISCHARGE_FACILITATION_SQL = f"""
+WITH l AS (SELECT DISTINCT case_id, act_by FROM (
+             SELECT case_id, act_by, crt_dt, max(crt_dt) OVER (PARTITION BY case_id) AS top
+             FROM case_audit WHERE act_id = '{R.ACT_DISCHARGED}') WHERE crt_dt = top)
+SELECT c.case_id, c.case_hosp_code AS hosp_id, h.hosp_name, d.loc_name AS hospital_district,
+       s.loc_name AS hospital_state, l.act_by AS user_id, u.new_emp_code AS staff_code,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.first_name, '') || ' ' || coalesce(u.last_name, '') END
+         AS staff_name,
+       CASE u.gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' END AS staff_gender,
+       CAST(NULL AS INTEGER) AS is_discharge_letter_upload, CAST(NULL AS INTEGER) AS is_cex_verified,
+       c.cs_dis_dt AS discharged_date, {sql_fy('c.cs_dis_dt')} AS discharged_fy,
+       CASE WHEN c.cs_dis_dt IS NOT NULL THEN 'Q' || CAST(((month(c.cs_dis_dt) + 8) % 12) // 3 + 1 AS VARCHAR) END
+         AS discharged_quarter
+FROM cases c JOIN l ON l.case_id = c.case_id LEFT JOIN staff_users u ON u.user_id = l.act_by
+LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code
+LEFT JOIN locations d ON d.loc_id = h.dist_id LEFT JOIN locations s ON s.loc_id = d.loc_parnt_id
+WHERE c.cs_dis_dt IS NOT NULL
+"""

@@ -110,6 +110,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "rejected_case_districts": cohorts.rejected_case_districts,
     "followup_case_register": followups.followup_case_register,
     "executive_action_indicators": activity.executive_action_indicators,
+    "discharge_facilitation": activity.discharge_facilitation,
 }
 
 
