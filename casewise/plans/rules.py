@@ -1,10 +1,10 @@
 """Rule values of the reports: queue owners per status code, parameters'
-reference values and code lists. These are business rules stated as data;
+default values and code lists. These are business rules stated as data;
 the operators take them as arguments."""
 
 from __future__ import annotations
 
-# Reference run time of the nightly refresh, used when a caller gives none.
+# Default clock of the reports, used when a caller gives none.
 DEFAULT_AS_OF = "2026-12-01 00:00:00"
 
 # Status code of the group "reached preauth approval" (approved and every later state).
@@ -119,7 +119,7 @@ CAESAREAN_CODES = ["S4.1.6", "S4.1.10", "S4.1.11", "S4.1.13", "S4.1.14", "S4.1.1
 NORMAL_CODES = ["S4.1.5", "S4.1.5.1", "S4.1.5.2", "S4.1.5.3", "S4.1.5.6"]
 GOVT_DELIVERY_CODES = ["S4.1.5", "S4.1.6"]
 
-# Reference periods and cut-offs.
+# Default periods and cut-offs.
 PERIOD_START = "2023-04-01"
 PERIOD_END = "2024-02-29"
 
