@@ -148,6 +148,12 @@ def _row_fingerprint(columns: list[str]):
     return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
 
 
+def _hour_start(ts):
+    """The hour a time without zone falls in, built from its own fields so
+    the session time zone never enters."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     seen_rows, seen_pairs = ((set(json.loads(state.get[0])), set(map(tuple, json.loads(state.get[1]))))
                              if state.exists else (set(), set()))
@@ -176,7 +182,7 @@ def hourly_count_deltas(feed: DataFrame) -> DataFrame:
     not seen before."""
     columns = feed.columns
     return (feed.filter(F.col("crt_dt").isNotNull())
-            .select("case_id", "act_id", F.date_trunc("hour", "crt_dt").cast("timestamp_ntz").alias("hour_start"),
+            .select("case_id", "act_id", _hour_start(F.col("crt_dt")).alias("hour_start"),
                     _row_fingerprint(columns).alias("fp"))
             .groupBy("case_id")
             .applyInPandasWithState(_hourly_update, HOURLY_DELTA_SCHEMA, "rows string, pairs string", "update",
