@@ -9,9 +9,17 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution: coalesce small shuffle partitions to about 128 MB and
+    # split skewed join partitions (a busy hospital, placeholder cards).
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    # Streaming state per case lives in RocksDB (off the JVM heap, spilled to
+    # local disk, snapshotted into the checkpoint).
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
