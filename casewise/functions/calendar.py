@@ -67,8 +67,14 @@ def short_month_label(ts) -> Column:
 
 
 def hour_index(ts) -> Column:
-    """Whole hours since 1970-01-01 00:00 of a timestamp cut to the hour."""
-    return F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+    """Whole hours since 1970-01-01 00:00 of a time without zone cut to the
+    hour, from its own date and hour fields (the session time zone and
+    daylight-saving changes never enter)."""
+    name = _name(ts)
+    if name:
+        return F.expr(f"datediff(to_date({name}), DATE'1970-01-01') * 24 + hour({name})").cast("bigint")
+    c = _col(ts)
+    return (F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")) * 24 + F.hour(c)).cast("bigint")
 
 
 def hours_between(start, end) -> Column:
