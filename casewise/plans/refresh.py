@@ -125,9 +125,25 @@ def build_report(spark: SparkSession, name: str, source, as_of: str) -> DataFram
     return fn(spark, source, **kwargs)
 
 
+# Reports that grow with the case volume are stored in one folder per fiscal
+# year (of the column named), so readers of one year prune the rest. Rows are
+# not shuffled to their year first: each task writes its own rows of each
+# year, so a busy year is still written by every task.
+PARTITION_COLUMNS = {
+    "case_lifecycle_wide": "case_regn_fy",
+    "case_feature_summary": "regn_fy",
+    "reviewer_action_log": "action_fy",
+    "executive_action_indicators": "action_fy",
+    "followup_case_register": "case_regn_fy",
+}
+
+
 def store_report(df: DataFrame, target: str, name: str, stamp: str) -> None:
     """Overwrite the stored report with ``df`` stamped with the run time."""
-    df.withColumn(STAMP, as_timestamp(stamp)).write.mode("overwrite").parquet(path_join(target, name))
+    writer = df.withColumn(STAMP, as_timestamp(stamp)).write.mode("overwrite")
+    if name in PARTITION_COLUMNS:
+        writer = writer.partitionBy(PARTITION_COLUMNS[name])
+    writer.parquet(path_join(target, name))
 
 
 def shared_tables(spark: SparkSession, source, folder: str) -> Warehouse:

@@ -34,3 +34,17 @@ def test_every_report_is_stored(spark, sf_small):
     out = rebuild_reports(spark, sf_small, target, FIRST)
     assert out.count() == len(REPORTS)
     assert out.filter(F.col("status").isin("missing", "stale")).count() == 0
+
+
+def test_large_reports_are_stored_by_fiscal_year(spark, sf_small):
+    import os
+
+    target = tempfile.mkdtemp(prefix="reports-")
+    rebuild_reports(spark, sf_small, target, FIRST, ["case_lifecycle_wide"])
+    folders = [d for d in os.listdir(f"{target}/case_lifecycle_wide") if d.startswith("case_regn_fy=")]
+    assert len(folders) > 1
+    stored = spark.read.parquet(f"{target}/case_lifecycle_wide")
+    live = build_report(spark, "case_lifecycle_wide", sf_small, FIRST)
+    assert stored.count() == live.count()
+    assert stored.filter(F.col("case_regn_fy") == "FY23-24").count() == live.filter(
+        F.col("case_regn_fy") == "FY23-24").count()
