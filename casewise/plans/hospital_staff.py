@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casewise.functions import fiscal_year
 from casewise.operators.locations import district_and_state
 from casewise.sources import warehouse
 
@@ -145,3 +146,26 @@ def staff_rosters_for_stacking(spark: SparkSession, source) -> dict[str, DataFra
                             F.col("working_status").alias("status"), F.col("job_started_date").alias("start_dt"),
                             F.col("job_ended_date").alias("end_dt"))
     return out
+
+
+DENTAL_SPECIALITY = "S18"
+
+
+def hospital_speciality_list(spark: SparkSession, source, statuses=tuple(HOSPITAL_STATUS)) -> DataFrame:
+    """Hospitals of the listed statuses (``("Y",)`` for the empanelled list)
+    x their active specialities, with a dental flag, the speciality
+    description and the fiscal year of empanelment; hospitals without an
+    active speciality are kept once with NULL speciality."""
+    t = warehouse(spark, source)
+    specs = (t.hospital_specialities.filter(F.col("is_active_flg") == "Y")
+             .select("hosp_id", F.trim("speciality_id").alias("speciality_code")).distinct())
+    names = t.specialities.groupBy("dis_main_id").agg(F.min("dis_main_name").alias("speciality_name")) \
+        .withColumnRenamed("dis_main_id", "speciality_code")
+    rows = (_hospitals(t).filter(F.col("isactive_ap").isin(list(statuses))).join(specs, "hosp_id", "left")
+            .join(names, "speciality_code", "left"))
+    return rows.select(
+        "hosp_id", "hospital_name", "hosp_status", "hospital_type", "govt_hosp_type", "hospital_district",
+        "hospital_state", "bed_strength", "hosp_empnl_date", "speciality_code", "speciality_name",
+        F.concat(F.col("speciality_code"), F.lit(" - "), F.col("speciality_name")).alias("speciality_desc"),
+        (F.coalesce(F.col("speciality_code"), F.lit("")) == DENTAL_SPECIALITY).cast("int").alias("is_dental_surgery"),
+        fiscal_year("hosp_empnl_date").alias("empanelment_fy"))

@@ -84,3 +84,12 @@ def test_stacked_with_staff(spark, root):
     out = hospital_staff_rosters(spark, root, HS.staff_rosters_for_stacking(spark, root))
     rows = sorted((r.roster, r.person_id) for r in out.collect())
     assert rows == [("duty_doctors", "R1"), ("paramedics", "R2")]      # only the active hospital H1 is listed
+
+
+def test_speciality_list(spark, root):
+    rows = sorted((r.hosp_id, r.speciality_code, r.speciality_desc, r.is_dental_surgery)
+                  for r in HS.hospital_speciality_list(spark, root).collect())
+    assert rows == [("H1", "5", "5 - Old numbering", 0), ("H1", "S1", "S1 - Surgery", 0),
+                    ("H1", "S2", "S2 - Medicine", 0), ("H1", "S3", None, 0), ("H2", "S2", "S2 - Medicine", 0)]
+    active = {r.hosp_id for r in HS.hospital_speciality_list(spark, root, ("Y",)).collect()}
+    assert active == {"H1"}
