@@ -11,8 +11,9 @@ at once from driver threads so small reports do not leave the cluster idle.
 
 ``report_freshness`` reads the stored reports back and gives, per report,
 the latest stamp, the row count and a status: ``fresh`` when stamped by the
-given run, ``stale`` when older, ``empty`` when stored without rows and
-``missing`` when never stored.
+given run, ``stale`` when older, ``empty`` when stored without rows,
+``missing`` when never stored and ``failed`` when the run could not rebuild
+it (the error text is kept; a failing report does not stop the others).
 """
 
 from __future__ import annotations
@@ -169,18 +170,25 @@ def rebuild_reports(spark: SparkSession, source, target: str | None = None, as_o
     names = list(reports or REPORTS)
     tables = shared_tables(spark, source, path_join(target, "_shared"))
 
-    def run(name: str) -> None:
-        store_report(build_report(spark, name, tables, stamp), target, name, stamp)
+    def run(name: str) -> tuple[str, str | None]:
+        # A report that fails (after Spark's own task and stage retries) is
+        # recorded and the others still run; its previous version stays.
+        try:
+            store_report(build_report(spark, name, tables, stamp), target, name, stamp)
+            return name, None
+        except Exception as exc:
+            return name, f"{type(exc).__name__}: {str(exc)[:500]}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for done in pool.map(run, names):
-            del done
-    return report_freshness(spark, target, names, stamp)
+        errors = {name: err for name, err in pool.map(run, names) if err}
+    return report_freshness(spark, target, names, stamp, errors)
 
 
 def report_freshness(spark: SparkSession, target: str, reports: Sequence[str] | None = None,
-                     expected: str | None = None) -> DataFrame:
-    """Per report: latest stamp, rows and status (see the module docstring)."""
+                     expected: str | None = None, errors: dict[str, str] | None = None) -> DataFrame:
+    """Per report: latest stamp, rows, status (see the module docstring;
+    ``failed`` when ``errors`` names the report) and the error text."""
+    errors = errors or {}
     parts = []
     for name in reports or REPORTS:
         path = path_join(target, name)
@@ -188,11 +196,13 @@ def report_freshness(spark: SparkSession, target: str, reports: Sequence[str] |
             part = spark.read.parquet(path).agg(F.max(STAMP).alias(STAMP), F.count(F.lit(1)).alias("rows"))
         else:
             part = spark.createDataFrame([(None, None)], f"{STAMP} timestamp_ntz, rows bigint")
-        parts.append(part.select(F.lit(name).alias("report"), STAMP, F.col("rows").cast("bigint").alias("rows")))
+        parts.append(part.select(F.lit(name).alias("report"), STAMP, F.col("rows").cast("bigint").alias("rows"),
+                                 F.lit(errors.get(name)).cast("string").alias("error")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     fresh = F.col(STAMP) == as_timestamp(expected) if expected else F.lit(True)
-    status = (F.when(F.col("rows").isNull(), "missing").when(F.col("rows") == 0, "empty")
+    status = (F.when(F.col("error").isNotNull(), "failed").when(F.col("rows").isNull(), "missing")
+              .when(F.col("rows") == 0, "empty")
               .when(fresh, "fresh").otherwise("stale"))
     return out.withColumn("status", status)

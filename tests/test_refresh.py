@@ -48,3 +48,20 @@ def test_large_reports_are_stored_by_fiscal_year(spark, sf_small):
     assert stored.count() == live.count()
     assert stored.filter(F.col("case_regn_fy") == "FY23-24").count() == live.filter(
         F.col("case_regn_fy") == "FY23-24").count()
+
+
+def test_failing_report_does_not_stop_the_rebuild(spark, sf_small):
+    from casewise.plans import refresh
+
+    def broken(spark, source):
+        raise ValueError("made-up failure for the test")
+
+    refresh.REPORTS["broken_for_test"] = broken
+    try:
+        target = tempfile.mkdtemp(prefix="reports-")
+        out = {r.report: r for r in rebuild_reports(spark, sf_small, target, FIRST,
+                                                    ["broken_for_test", "registry_card_union"]).collect()}
+    finally:
+        del refresh.REPORTS["broken_for_test"]
+    assert out["broken_for_test"].status == "failed" and "made-up failure" in out["broken_for_test"].error
+    assert out["registry_card_union"].status == "fresh" and out["registry_card_union"].error is None
