@@ -1,8 +1,10 @@
 """Approval propensity: the chance that a raised preauth is approved.
 
-A logistic regression (Spark ML, trained with distributed L-BFGS) over what
-is known when the preauth is raised: speciality, scheme, package amount,
-hospital type and status, patient age, gender and district. The label is 1
+Gradient-boosted trees (Spark ML; each boosting round is one distributed
+pass over the training rows) over what is known when the preauth is raised:
+speciality, scheme and their combination, package amount, hospital type and
+status, patient age, gender and district. A logistic regression over the
+same features is available as ``model="logistic"``. The label is 1
 when the case ever reached the approved status group (CD17) in the action
 log. Training uses the cases raised before ``cutoff``; every case with a
 raised preauth is scored, so cases from the cutoff on are held out and serve
@@ -10,16 +12,16 @@ to measure the model (``holdout_auc``).
 
 The features come from joins on case, patient and hospital keys and one
 grouped pass over the log; nothing is collected to the driver except the
-fitted coefficients. Category levels are indexed by frequency with
-alphabetical tie-breaks, and unseen levels get their own slot, so the same
-inputs always give the same model and scores.
+fitted model. Category levels are indexed by frequency with alphabetical
+tie-breaks, unseen levels get their own slot, and the trees use a fixed seed,
+so the same inputs always give the same model and scores.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -30,7 +32,7 @@ from casewise.functions.calendar import as_timestamp
 from casewise.operators.status import reached_group
 from casewise.sources import warehouse
 
-CATEGORICAL = ["speciality", "scheme", "hosp_type", "hosp_status", "gender", "district"]
+CATEGORICAL = ["speciality", "scheme", "scheme_speciality", "hosp_type", "hosp_status", "gender", "district"]
 NUMERIC = ["log_package", "log_package_sq", "package_missing", "age_years", "age_missing"]
 DEFAULT_CUTOFF = "2025-04-01"
 MAX_AGE = 120
@@ -44,6 +46,8 @@ def propensity_features(spark: SparkSession, source) -> DataFrame:
         "case_id", "case_patient_no", "case_hosp_code", "cs_preauth_dt",
         F.coalesce("cs_dis_main_code", F.lit("none")).alias("speciality"),
         F.coalesce("patient_scheme", F.lit("none")).alias("scheme"),
+        F.concat(F.coalesce("patient_scheme", F.lit("none")), F.lit("|"),
+                 F.coalesce("cs_dis_main_code", F.lit("none"))).alias("scheme_speciality"),
         F.log1p(F.greatest(F.col("tot_pckg_amt").cast("double"), F.lit(0.0))).alias("_log_package"))
     age_ok = F.col("age").between(0, MAX_AGE)
     patients = t.patients.select(
@@ -69,24 +73,28 @@ def propensity_features(spark: SparkSession, source) -> DataFrame:
         F.coalesce("label", F.lit(0.0)).alias("label"))
 
 
-def propensity_pipeline(reg_param: float = 0.01) -> Pipeline:
+def propensity_pipeline(model: str = "trees", reg_param: float = 0.01) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
                               stringOrderType="frequencyDesc") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
-                            maxIter=100, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    if model == "logistic":
+        clf = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
+                                 maxIter=100, standardization=True)
+    else:
+        clf = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=3, maxIter=40, stepSize=0.1,
+                            subsamplingRate=1.0, seed=7)
+    return Pipeline(stages=[*indexers, encoder, assembler, clf])
 
 
-def fit_propensity(features: DataFrame, cutoff: str = DEFAULT_CUTOFF, reg_param: float = 0.01) -> PipelineModel:
+def fit_propensity(features: DataFrame, cutoff: str = DEFAULT_CUTOFF, model: str = "trees") -> PipelineModel:
     """Fit on cases raised before ``cutoff`` (kept in memory and disk while
     the optimiser makes its passes)."""
     train = features.filter(F.col("cs_preauth_dt") < as_timestamp(f"{cutoff[:10]} 00:00:00"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return propensity_pipeline(reg_param).fit(train)
+        return propensity_pipeline(model).fit(train)
     finally:
         train.unpersist()
 
@@ -97,18 +105,19 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
         "case_id", vector_to_array("probability")[1].alias("p_approved"), "label", "cs_preauth_dt")
 
 
-def approval_propensity_model(spark: SparkSession, source, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def approval_propensity_model(spark: SparkSession, source, cutoff: str = DEFAULT_CUTOFF,
+                              model: str = "trees") -> DataFrame:
     """Every case with a raised preauth and its modelled approval chance."""
     features = propensity_features(spark, source)
-    model = fit_propensity(features, cutoff)
-    return score(model, features).select("case_id", "p_approved")
+    fitted = fit_propensity(features, cutoff, model)
+    return score(fitted, features).select("case_id", "p_approved")
 
 
-def holdout_auc(spark: SparkSession, source, cutoff: str = DEFAULT_CUTOFF) -> float:
+def holdout_auc(spark: SparkSession, source, cutoff: str = DEFAULT_CUTOFF, model: str = "trees") -> float:
     """Area under the ROC curve on the cases raised on or after ``cutoff``."""
     features = propensity_features(spark, source)
-    model = fit_propensity(features, cutoff)
-    held = score(model, features).filter(F.col("cs_preauth_dt") >= as_timestamp(f"{cutoff[:10]} 00:00:00"))
+    fitted = fit_propensity(features, cutoff, model)
+    held = score(fitted, features).filter(F.col("cs_preauth_dt") >= as_timestamp(f"{cutoff[:10]} 00:00:00"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_approved", labelCol="label",
                                               metricName="areaUnderROC")
     return evaluator.evaluate(held)

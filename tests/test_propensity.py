@@ -22,3 +22,7 @@ def test_same_inputs_same_scores(spark, odd_dir):
     b = {r.case_id: r.p_approved for r in approval_propensity_model(spark, odd_dir).collect()}
     assert a.keys() == b.keys()
     assert max(abs(a[k] - b[k]) for k in a) < 1e-9
+
+
+def test_logistic_alternative_also_learns(spark, sf_small):
+    assert holdout_auc(spark, sf_small, "2025-04-01", model="logistic") >= 0.6
