@@ -306,3 +306,40 @@ FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY procedure_code
                                    therapy_raised_date NULLS LAST, speciality_code NULLS LAST,
                                    procedure_defined_amount NULLS LAST) AS rn FROM base)
 """
+
+
+def _band_ordinal(x: Column) -> Column:
+    expr = None
+    for i, (_, upper, inclusive) in enumerate(CLAIM_AMOUNT_BANDS, start=1):
+        cond = x.isNotNull() if upper is None else (x <= upper if inclusive else x < upper)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr
+
+
+def claim_amount_band_counts(spark: SparkSession, source) -> DataFrame:
+    """Paid claims per fiscal year of payment and claim-amount band (lakh
+    bands, with a sort ordinal): number of cases and amount paid, each case
+    counted once. Groups are partially aggregated before the shuffle."""
+    t = warehouse(spark, source)
+    paid = t.cases.filter(F.col("payment_sent_date").isNotNull() & F.col("cs_cl_amount").isNotNull()).select(
+        fiscal_year("payment_sent_date").alias("payment_fy"), claim_amount_band(F.col("cs_cl_amount")).alias("band"),
+        _band_ordinal(F.col("cs_cl_amount")).alias("band_order"), "cs_cl_amount")
+    return paid.groupBy("payment_fy", "band", "band_order").agg(
+        F.count(F.lit(1)).alias("cases"), F.sum("cs_cl_amount").cast("decimal(18,2)").alias("paid_amount"))
+
+
+def _sql_band_ordinal(x: str) -> str:
+    parts = []
+    for i, (_, upper, inclusive) in enumerate(CLAIM_AMOUNT_BANDS, start=1):
+        cond = f"{x} IS NOT NULL" if upper is None else f"{x} {'<=' if inclusive else '<'} {upper}"
+        parts.append(f"WHEN {cond} THEN {i}")
+    return "CASE " + " ".join(parts) + " END"
+
+
+CLAIM_AMOUNT_BAND_COUNTS_SQL = f"""
+SELECT {sql_fy('payment_sent_date')} AS payment_fy, {_sql_band('cs_cl_amount')} AS band,
+       {_sql_band_ordinal('cs_cl_amount')} AS band_order, count(*) AS cases,
+       CAST(sum(cs_cl_amount) AS DECIMAL(18,2)) AS paid_amount
+FROM cases WHERE payment_sent_date IS NOT NULL AND cs_cl_amount IS NOT NULL
+GROUP BY ALL
+"""

@@ -112,6 +112,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "followup_case_register": followups.followup_case_register,
     "executive_action_indicators": activity.executive_action_indicators,
     "discharge_facilitation": activity.discharge_facilitation,
+    "claim_amount_band_counts": lifecycle.claim_amount_band_counts,
+    "hospital_speciality_usage": rosters.hospital_speciality_usage,
 }
 
 

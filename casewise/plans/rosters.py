@@ -86,3 +86,29 @@ SELECT s.hosp_id, h.hosp_name, d.loc_name AS district_name, st.loc_name AS state
 FROM stacked s JOIN hospitals h ON h.hosp_id = s.hosp_id AND h.isactive_ap = 'Y'
 LEFT JOIN locations d ON d.loc_id = h.dist_id LEFT JOIN locations st ON st.loc_id = d.loc_parnt_id
 """
+
+
+def hospital_speciality_usage(spark: SparkSession, source) -> DataFrame:
+    """Specialities each active hospital has treated: first and last use on a
+    case line and the number of lines, with the hospital's district."""
+    t = warehouse(spark, source)
+    lines = t.case_lines.select("case_id", "dis_main_code", "crt_dt")
+    cases = t.cases.select("case_id", F.col("case_hosp_code").alias("hosp_id"))
+    usage = (lines.join(cases, "case_id").groupBy("hosp_id", "dis_main_code")
+             .agg(F.min("crt_dt").alias("first_used"), F.max("crt_dt").alias("last_used"),
+                  F.count(F.lit(1)).alias("lines")))
+    active = t.hospitals.filter(F.col("isactive_ap") == "Y").select("hosp_id", "hosp_name", "dist_id")
+    geo = district_and_state(t.locations, "dist_id")
+    return (usage.join(active, "hosp_id").join(geo, "dist_id", "left")
+            .select("hosp_id", "hosp_name", "district_name", F.col("dis_main_code").alias("speciality_code"),
+                    "first_used", "last_used", "lines"))
+
+
+HOSPITAL_SPECIALITY_USAGE_SQL = """
+SELECT c.case_hosp_code AS hosp_id, h.hosp_name, d.loc_name AS district_name, l.dis_main_code AS speciality_code,
+       min(l.crt_dt) AS first_used, max(l.crt_dt) AS last_used, count(*) AS lines
+FROM case_lines l JOIN cases c ON c.case_id = l.case_id
+JOIN hospitals h ON h.hosp_id = c.case_hosp_code AND h.isactive_ap = 'Y'
+LEFT JOIN locations d ON d.loc_id = h.dist_id
+GROUP BY c.case_hosp_code, h.hosp_name, d.loc_name, l.dis_main_code
+"""
