@@ -48,11 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Materialized tables, streaming checkpoints and lineage cuts all live below
-    it. On a cluster the setting names shared storage; it is only filled in
-    here when nothing set it, so local runs get a fresh folder of their own.
+    it. On a cluster the setting must name shared storage and is required;
+    only a local session without it gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set: name a shared folder (e.g. on the cluster's "
+                             "distributed file system) for checkpoints and stored tables")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="casewise-ckpt-")
