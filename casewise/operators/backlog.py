@@ -54,7 +54,8 @@ def backlog_matrix(spark: SparkSession, aged: DataFrame, bucket: str, buckets: S
         for p in parts:
             total = filled[p] if total is None else total + filled[p]
         cols.append(total.cast("bigint").alias(name))
-    return out.orderBy("_ord").select(*cols)
+    # One row per bucket: sort in a single partition (no range-sampling job).
+    return out.coalesce(1).sortWithinPartitions("_ord").select(*cols)
 
 
 def order_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
