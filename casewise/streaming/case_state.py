@@ -108,10 +108,16 @@ def _status_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     best = old
     for pdf in batches:
         pdf = pdf[pdf["crt_dt"].notna()]
-        for ts, order, act in zip(pdf["crt_dt"], pdf["act_order"], pdf["act_id"]):
-            cand = (_micros(ts), None if pd.isna(order) else int(order), None if pd.isna(act) else str(act))
-            if best is None or _order_key(*cand) > _order_key(*best):
-                best = cand
+        if pdf.empty:
+            continue
+        # The batch's top row by (crt_dt, act_order, act_id), NULLs lowest.
+        ranked = pdf.assign(_o=pdf["act_order"].fillna(-(2 ** 62)), _a=pdf["act_id"].fillna(""),
+                            _has_a=pdf["act_id"].notna())
+        top = ranked.sort_values(["crt_dt", "_o", "_has_a", "_a"], kind="mergesort").iloc[-1]
+        cand = (_micros(top["crt_dt"]), None if pd.isna(top["act_order"]) else int(top["act_order"]),
+                None if pd.isna(top["act_id"]) else str(top["act_id"]))
+        if best is None or _order_key(*cand) > _order_key(*best):
+            best = cand
     if best is None or best == old:
         return
     state.update((json.dumps(list(best)),))
@@ -157,24 +163,26 @@ def _hour_start(ts):
 def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     seen_rows, seen_pairs = ((set(json.loads(state.get[0])), set(map(tuple, json.loads(state.get[1]))))
                              if state.exists else (set(), set()))
-    counts: dict[tuple, list[int]] = {}
+    fresh = []
     for pdf in batches:
-        for fp, hour, act in zip(pdf["fp"], pdf["hour_start"], pdf["act_id"]):
-            if fp in seen_rows:
-                continue
-            seen_rows.add(fp)
-            pair = (_micros(hour), None if pd.isna(act) else str(act))
-            slot = counts.setdefault(pair, [0, 0])
-            slot[0] += 1
-            if pair not in seen_pairs:
-                seen_pairs.add(pair)
-                slot[1] += 1
-    if not counts:
+        # Rows not seen before (in state or earlier in this batch).
+        new = pdf.drop_duplicates("fp")
+        new = new[~new["fp"].isin(seen_rows)]
+        if new.empty:
+            continue
+        seen_rows.update(new["fp"])
+        fresh.append(new[["hour_start", "act_id"]])
+    if not fresh:
         return
+    rows = pd.concat(fresh, ignore_index=True)
+    rows = rows.assign(_h=rows["hour_start"].map(_micros), _a=rows["act_id"].where(rows["act_id"].notna(), None))
+    counts = rows.groupby(["_h", "_a"], dropna=False).size().reset_index(name="n_actions")
+    pairs = [(int(h), None if pd.isna(a) else str(a)) for h, a in zip(counts["_h"], counts["_a"])]
+    first_time = [p not in seen_pairs for p in pairs]
+    seen_pairs.update(pairs)
     state.update((json.dumps(sorted(seen_rows)), json.dumps(sorted(seen_pairs, key=lambda p: (p[0], p[1] or "")))))
-    pairs = list(counts)
-    yield pd.DataFrame({"hour_start": [_from_micros(p[0]) for p in pairs], "act_id": [p[1] for p in pairs],
-                        "n_actions": [counts[p][0] for p in pairs], "n_cases": [counts[p][1] for p in pairs]})
+    yield pd.DataFrame({"hour_start": [_from_micros(h) for h, _ in pairs], "act_id": [a for _, a in pairs],
+                        "n_actions": counts["n_actions"].astype("int64"), "n_cases": [int(f) for f in first_time]})
 
 
 def hourly_count_deltas(feed: DataFrame) -> DataFrame:
