@@ -36,6 +36,14 @@ def reached_group(t, group_id: str) -> DataFrame:
     return t.derived(f"reached_{group_id}", lambda: cases_reaching(t.case_audit, t.status_groups, group_id))
 
 
+def acted(t, act_ids: Iterable[str]) -> DataFrame:
+    """Distinct case ids with a logged action among ``act_ids``, from
+    warehouse ``t``; a refresh hands the set in as the derived table
+    ``acted_<codes>`` so the log is scanned once for all reports."""
+    codes = sorted(act_ids)
+    return t.derived("acted_" + "_".join(codes), lambda: cases_with_actions(t.case_audit, codes))
+
+
 def cases_with_actions(case_audit: DataFrame, act_ids: Iterable[str]) -> DataFrame:
     """Distinct ``case_id`` of cases with a logged action among ``act_ids``."""
     return case_audit.filter(F.col("act_id").isin(list(act_ids))).select("case_id").distinct()

@@ -10,7 +10,7 @@ from casewise.functions import fiscal_year, on_or_after_day
 from casewise.operators.latest import current_version
 from casewise.operators.measures import approved_amount, count_once
 from casewise.operators.screening import neighbour_in_sequence
-from casewise.operators.status import cases_with_actions, flag_cases, keep_cases, reached_group
+from casewise.operators.status import acted, flag_cases, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy
 from casewise.sources import warehouse
@@ -53,7 +53,7 @@ def allowance_eligible_paid(spark: SparkSession, source, since: str = "2019-04-0
     cases = _approved_since(t, "case_regn_date", since, ["case_id", "cs_cl_amount"])
     rows = cases.join(t.case_lines.select("case_id", "surgery_code", "crt_dt"), "case_id").join(
         _versions(t), "surgery_code", "left")
-    rows = flag_cases(rows, cases_with_actions(t.case_audit, [R.ALLOWANCE_PAID]), "paid")
+    rows = flag_cases(rows, acted(t, [R.ALLOWANCE_PAID]), "paid")
     rows = count_once(rows, ["case_id"], [F.col("surgery_code"), F.col("crt_dt")], ["cs_cl_amount"])
     eligible = F.when((F.col("is_perdm") == "Y") & F.col("postops_amt").isNotNull(), 1).otherwise(0)
     return rows.select("case_id", "surgery_code", eligible.cast("int").alias("eligible"), "paid", "postops_amt",

@@ -17,7 +17,7 @@ from casewise.operators.measures import approved_amount, turnaround
 from casewise.operators.activity import milestones
 from casewise.operators.latest import current_version
 from casewise.operators.locations import district_and_state
-from casewise.operators.status import cases_with_actions, flag_cases, keep_cases, reached_group
+from casewise.operators.status import acted, flag_cases, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy, sql_list
 from casewise.sources import warehouse
@@ -126,7 +126,7 @@ def govt_hospital_deliveries(spark: SparkSession, source, since: str = "2014-04-
     lines = t.case_lines.filter(F.col("surgery_code").isin(list(codes))).select("case_id", "surgery_code")
     rows = cases.join(lines, "case_id")
     rows = flag_cases(rows, _approved(t), "approved")
-    rows = flag_cases(rows, cases_with_actions(t.case_audit, [R.ALLOWANCE_PAID]), "allowance_released")
+    rows = flag_cases(rows, acted(t, [R.ALLOWANCE_PAID]), "allowance_released")
     return rows.select("case_id", "surgery_code", "case_hosp_code", "approved", "allowance_released")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.calendar import as_timestamp
-from casewise.operators.status import reached_group
+from casewise.operators.status import acted, reached_group
 from casewise.plans import (activity, allowance, backlog, cohorts, directory, flows, followups, lifecycle, registry,
                             rosters, screening, turnaround)
 from casewise.plans import rules as R
@@ -151,12 +151,17 @@ def store_report(df: DataFrame, target: str, name: str, stamp: str) -> None:
 
 def shared_tables(spark: SparkSession, source, folder: str) -> Warehouse:
     """The warehouse with the derived tables many reports share computed
-    once and stored under ``folder``: the cases that reached approval (one
-    pass over the log instead of one per report)."""
+    once and stored under ``folder``: the cases that reached approval and the
+    cases whose allowance was paid (one pass over the log each, instead of
+    one per report)."""
     t = warehouse(spark, source)
-    path = path_join(folder, f"reached_{R.APPROVED_GROUP}")
-    reached_group(t, R.APPROVED_GROUP).write.mode("overwrite").parquet(path)
-    return t.with_tables(**{f"reached_{R.APPROVED_GROUP}": spark.read.parquet(path)})
+    shared = {f"reached_{R.APPROVED_GROUP}": reached_group(t, R.APPROVED_GROUP),
+              f"acted_{R.ALLOWANCE_PAID}": acted(t, [R.ALLOWANCE_PAID])}
+    stored = {}
+    for name, df in shared.items():
+        df.write.mode("overwrite").parquet(path_join(folder, name))
+        stored[name] = spark.read.parquet(path_join(folder, name))
+    return t.with_tables(**stored)
 
 
 def rebuild_reports(spark: SparkSession, source, target: str | None = None, as_of: str | None = None,

@@ -15,7 +15,7 @@ from casewise.functions import fiscal_year, key_parent, on_or_after_day
 from casewise.operators.measures import turnaround
 from casewise.operators.screening import (first_per_entity, multi_distinct_usage, neighbour_in_sequence,
                                           repeat_usage)
-from casewise.operators.status import cases_with_actions, keep_cases, reached_group
+from casewise.operators.status import acted, keep_cases, reached_group
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy, sql_list
 from casewise.sources import warehouse
@@ -145,7 +145,7 @@ def chemo_gap_days(spark: SparkSession, source, since: str = "2022-04-01",
     t = warehouse(spark, source)
     cases = _approved_cases_since(t, since, ["case_id", "case_patient_no", "cs_dis_main_code", "cs_apprv_rej_dt"])
     cases = keep_cases(cases.filter(F.col("cs_dis_main_code") == speciality),
-                       cases_with_actions(t.case_audit, [R.ALLOWANCE_PAID]))
+                       acted(t, [R.ALLOWANCE_PAID]))
     rows = cases.join(_cards(t), "case_patient_no")
     seq = neighbour_in_sequence(rows, "ration_card_no", ["cs_apprv_rej_dt", "case_id"],
                                 ["cs_apprv_rej_dt", "case_id"], F.to_date("cs_apprv_rej_dt"))

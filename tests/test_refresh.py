@@ -65,3 +65,13 @@ def test_failing_report_does_not_stop_the_rebuild(spark, sf_small):
         del refresh.REPORTS["broken_for_test"]
     assert out["broken_for_test"].status == "failed" and "made-up failure" in out["broken_for_test"].error
     assert out["registry_card_union"].status == "fresh" and out["registry_card_union"].error is None
+
+
+def test_shared_tables_give_the_live_result(spark, sf_small):
+    target = tempfile.mkdtemp(prefix="reports-")
+    names = ["allowance_eligible_paid", "govt_hospital_deliveries", "chemo_gap_days"]
+    rebuild_reports(spark, sf_small, target, FIRST, names)
+    for name in names:
+        stored = spark.read.parquet(f"{target}/{name}").drop("last_refreshed_dt")
+        live = build_report(spark, name, sf_small, FIRST)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, live.select(*stored.columns).collect()))
