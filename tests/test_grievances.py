@@ -11,6 +11,8 @@ import pytest
 from casewise.plans.grievances import flagged_case_routing, grievance_and_flag_routing, grievance_routing
 from casewise.sources.schemas import SCHEMAS
 
+HOME = "Home State"
+
 
 def ts(text):
     return dt.datetime.fromisoformat(text)
@@ -31,7 +33,7 @@ def _grievance(gid, case_id, hosp, nature, amount, when="2024-01-01 10:00:00"):
 def root(spark):
     folder = tempfile.mkdtemp(prefix="grievances-")
     tables = {
-        "locations": [("S1", "ANDHRA PRADESH", None, None, "LH1", None), ("S2", "TELANGANA", None, None, "LH1", None),
+        "locations": [("S1", "Home State", None, None, "LH1", None), ("S2", "Other State", None, None, "LH1", None),
                       ("D1", "District One", "S1", None, "LH6", None), ("D2", "District Two", "S2", None, "LH6", None)],
         "hospitals": [("H1", "Home Hospital", "C", None, "D1", "Y", None, 10),
                       ("H2", "Away Hospital", "G", "DH", "D2", "Y", None, 10)],
@@ -61,19 +63,19 @@ def root(spark):
 
 
 def test_grievance_routing(spark, root):
-    rows = {r.gr_seq_id: (r.hosp_id, r.hospital_state, r.committee) for r in grievance_routing(spark, root).collect()}
-    assert rows == {"G1": ("H2", "TELANGANA", "SDC"), "G2": ("H1", "ANDHRA PRADESH", "DDC"),
-                    "G3": ("H1", "ANDHRA PRADESH", "SDC"), "G4": ("H1", "ANDHRA PRADESH", "SDC"),
-                    "G5": ("H1", "ANDHRA PRADESH", "DDC"), "G7": ("H9", None, "SDC"),
-                    "G8": ("H1", "ANDHRA PRADESH", None)}
+    rows = {r.gr_seq_id: (r.hosp_id, r.hospital_state, r.committee) for r in grievance_routing(spark, root, home_state=HOME).collect()}
+    assert rows == {"G1": ("H2", "Other State", "SDC"), "G2": ("H1", "Home State", "DDC"),
+                    "G3": ("H1", "Home State", "SDC"), "G4": ("H1", "Home State", "SDC"),
+                    "G5": ("H1", "Home State", "DDC"), "G7": ("H9", None, "SDC"),
+                    "G8": ("H1", "Home State", None)}
 
 
 def test_flag_routing(spark, root):
-    rows = {r.case_id: (r.flg_id, r.amount, r.committee) for r in flagged_case_routing(spark, root).collect()}
+    rows = {r.case_id: (r.flg_id, r.amount, r.committee) for r in flagged_case_routing(spark, root, home_state=HOME).collect()}
     assert rows == {"C2": ("F2", 5000, "SDC"), "C3": ("F3", 10000, "DDC"), "C1": ("F4", None, "SDC")}
 
 
 def test_stacked(spark, root):
-    out = grievance_and_flag_routing(spark, root)
+    out = grievance_and_flag_routing(spark, root, home_state=HOME)
     assert out.filter("record_type = 'Grievance'").count() == 7
     assert out.filter("record_type = 'Flag'").count() == 3
