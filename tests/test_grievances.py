@@ -63,7 +63,8 @@ def root(spark):
 
 
 def test_grievance_routing(spark, root):
-    rows = {r.gr_seq_id: (r.hosp_id, r.hospital_state, r.committee) for r in grievance_routing(spark, root, home_state=HOME).collect()}
+    rows = {r.gr_seq_id: (r.hosp_id, r.hospital_state, r.committee)
+            for r in grievance_routing(spark, root, home_state=HOME).collect()}
     assert rows == {"G1": ("H2", "Other State", "SDC"), "G2": ("H1", "Home State", "DDC"),
                     "G3": ("H1", "Home State", "SDC"), "G4": ("H1", "Home State", "SDC"),
                     "G5": ("H1", "Home State", "DDC"), "G7": ("H9", None, "SDC"),
@@ -71,7 +72,8 @@ def test_grievance_routing(spark, root):
 
 
 def test_flag_routing(spark, root):
-    rows = {r.case_id: (r.flg_id, r.amount, r.committee) for r in flagged_case_routing(spark, root, home_state=HOME).collect()}
+    rows = {r.case_id: (r.flg_id, r.amount, r.committee)
+            for r in flagged_case_routing(spark, root, home_state=HOME).collect()}
     assert rows == {"C2": ("F2", 5000, "SDC"), "C3": ("F3", 10000, "DDC"), "C1": ("F4", None, "SDC")}
 
 
