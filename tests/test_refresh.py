@@ -75,3 +75,19 @@ def test_shared_tables_give_the_live_result(spark, sf_small):
         stored = spark.read.parquet(f"{target}/{name}").drop("last_refreshed_dt")
         live = build_report(spark, name, sf_small, FIRST)
         assert sorted(map(str, stored.collect())) == sorted(map(str, live.select(*stored.columns).collect()))
+
+
+def test_empty_report_is_probed_as_empty(spark, sf_small):
+    from casewise.plans import refresh
+    from casewise.sources import warehouse
+
+    def nothing_pending(spark, source):
+        return warehouse(spark, source).cases.filter(F.col("case_status") == "no-such-status").select("case_id")
+
+    refresh.REPORTS["empty_for_test"] = nothing_pending
+    try:
+        target = tempfile.mkdtemp(prefix="reports-")
+        (row,) = rebuild_reports(spark, sf_small, target, FIRST, ["empty_for_test"]).collect()
+    finally:
+        del refresh.REPORTS["empty_for_test"]
+    assert (row.report, row.rows, row.status) == ("empty_for_test", 0, "empty")
