@@ -114,6 +114,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "discharge_facilitation": activity.discharge_facilitation,
     "claim_amount_band_counts": lifecycle.claim_amount_band_counts,
     "hospital_speciality_usage": rosters.hospital_speciality_usage,
+    "forwarding_delay_details": turnaround.forwarding_delay_details,
 }
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.functions import day_in_period, fiscal_year, on_or_after_day
+from casewise.functions import day_in_period, fiscal_quarter, fiscal_year, full_name, on_or_after_day
 from casewise.operators.latest import current_version
+from casewise.operators.locations import district_and_state
 from casewise.operators.measures import turnaround
 from casewise.plans import rules as R
 from casewise.plans._sql import sql_fy
@@ -147,3 +148,57 @@ SELECT case_id, case_regn_date, cs_preauth_dt, date_diff('hour', case_regn_date,
        date_diff('hour', case_regn_date, cs_preauth_dt) / 24.0 AS days
 FROM cases WHERE CAST(cs_preauth_dt AS DATE) BETWEEN DATE '{R.PERIOD_START}' AND DATE '{R.PERIOD_END}'
 """
+
+
+def forwarding_delay_details(spark: SparkSession, source, since: str = "2023-04-01") -> DataFrame:
+    """Preauths forwarded on or after a day (raised and forwarded dates both
+    known), one row per forwarding action (CD76) with the forwarding user's
+    code, role, name and gender, the hospital's type, district and state,
+    the speciality, fiscal year and quarter of both dates, and the hours and
+    days from raising to forwarding."""
+    t = warehouse(spark, source)
+    cases = t.cases.filter(on_or_after_day("cs_dt_pre_auth", since) & F.col("cs_preauth_dt").isNotNull()).select(
+        "case_id", "case_hosp_code", "cs_dis_main_code", "cs_preauth_dt", "cs_dt_pre_auth")
+    fwd = _actions(t, R.ACT_FORWARDED).select("case_id", F.col("act_by").alias("user_id"))
+    users = t.staff_users.select("user_id", "new_emp_code", "user_role",
+                                 full_name("first_name", "last_name").alias("user_name"),
+                                 F.when(F.col("gender") == "M", "Male").when(F.col("gender") == "F", "Female")
+                                 .alias("user_gender"))
+    hosp = t.hospitals.select(F.col("hosp_id").alias("case_hosp_code"), "hosp_name", "govt_hosp_type",
+                              F.when(F.col("hosp_type") == "C", "Corporate")
+                              .when(F.col("hosp_type") == "G", "Government").alias("hosp_type"),
+                              F.col("dist_id").alias("_hd"))
+    geo = district_and_state(t.locations, "_hd", "hospital_district", "hospital_state")
+    rows = (cases.join(fwd, "case_id", "left").join(users, "user_id", "left")
+            .join(hosp, "case_hosp_code", "left").join(geo, "_hd", "left"))
+    rows = turnaround(rows, "cs_preauth_dt", "cs_dt_pre_auth")
+    return rows.select(
+        "case_id", "case_hosp_code", "hosp_name", "hospital_district", "hospital_state", "hosp_type",
+        "govt_hosp_type", F.col("cs_dis_main_code").alias("speciality_code"), "user_id", "new_emp_code",
+        "user_role", "user_name", "user_gender", F.col("cs_preauth_dt").alias("raised_date"),
+        fiscal_year("cs_preauth_dt").alias("raised_fy"), fiscal_quarter("cs_preauth_dt").alias("raised_quarter"),
+        F.col("cs_dt_pre_auth").alias("forwarded_date"), fiscal_year("cs_dt_pre_auth").alias("forwarded_fy"),
+        fiscal_quarter("cs_dt_pre_auth").alias("forwarded_quarter"), "hours", "days")
+
+
+def _sql_quarter(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL THEN 'Q' || CAST(((month({c}) + 8) % 12) // 3 + 1 AS VARCHAR) END"
+
+
+FORWARDING_DELAY_DETAILS_SQL = f"""
+SELECT c.case_id, c.case_hosp_code, h.hosp_name, d.loc_name AS hospital_district, s.loc_name AS hospital_state,
+       CASE h.hosp_type WHEN 'C' THEN 'Corporate' WHEN 'G' THEN 'Government' END AS hosp_type, h.govt_hosp_type,
+       c.cs_dis_main_code AS speciality_code, a.act_by AS user_id, u.new_emp_code, u.user_role,
+       CASE WHEN u.user_id IS NOT NULL THEN coalesce(u.first_name, '') || ' ' || coalesce(u.last_name, '') END
+         AS user_name,
+       CASE u.gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' END AS user_gender,
+       c.cs_preauth_dt AS raised_date, {sql_fy('c.cs_preauth_dt')} AS raised_fy,
+       {_sql_quarter('c.cs_preauth_dt')} AS raised_quarter, c.cs_dt_pre_auth AS forwarded_date,
+       {sql_fy('c.cs_dt_pre_auth')} AS forwarded_fy, {_sql_quarter('c.cs_dt_pre_auth')} AS forwarded_quarter,
+       date_diff('hour', c.cs_preauth_dt, c.cs_dt_pre_auth) AS hours,
+       date_diff('hour', c.cs_preauth_dt, c.cs_dt_pre_auth) / 24.0 AS days
+FROM cases c LEFT JOIN case_audit a ON a.case_id = c.case_id AND a.act_id = 'CD76'
+LEFT JOIN staff_users u ON u.user_id = a.act_by LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code
+LEFT JOIN locations d ON d.loc_id = h.dist_id LEFT JOIN locations s ON s.loc_id = d.loc_parnt_id
+WHERE c.cs_dt_pre_auth >= TIMESTAMP '2023-04-01 00:00:00' AND c.cs_preauth_dt IS NOT NULL
+"""
