@@ -220,24 +220,34 @@ JOBS = {
 
 
 def run_case_state_job(spark: SparkSession, job: str, feed_folder: str, output: str,
-                       files_per_trigger: int | None = None, available_now: bool = True):
+                       files_per_trigger: int | None = None, available_now: bool = True,
+                       state_partitions: int | None = None):
     """Start (or resume) one job over the files under ``feed_folder``.
 
     ``output`` holds the stored change table (``output/table``) and the
     stream checkpoint (``output/checkpoint``); starting again with the same
     ``output`` resumes where the last run stopped. With ``available_now`` the
     call processes every file present and returns when done; otherwise it
-    returns the running query.
+    returns the running query. ``state_partitions`` sets how many partitions
+    the per-case state is spread over when the checkpoint is new (Spark keeps
+    that number for the life of the checkpoint); by default the session's
+    shuffle partitions.
     """
     build, prepare, _ = JOBS[job]
     table, checkpoint = path_join(output, "table"), path_join(output, "checkpoint")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     writer = (build(read_action_feed(spark, feed_folder, files_per_trigger)).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(changelog.batch_writer(table, prepare)))
     if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        try:
+            query = writer.trigger(availableNow=True).start()
+            query.awaitTermination()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
         return query
     return writer.start()
 
