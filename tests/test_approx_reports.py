@@ -89,8 +89,8 @@ def _components_brute_force(rows):
     for pid, card, uhid in rows:
         find(pid)
         if card is not None:
-            fam = card.strip().split("/")[0] if "/" in card.strip() else card.strip()
-            if card.strip().split("/")[0].strip() and fam not in ("CMCO", "ARG", "NOARG"):
+            fam = card.strip().split("/")[0].strip()
+            if fam not in ("CMCO", "ARG", "NOARG"):
                 by_key.setdefault(("card", fam), []).append(pid)
         if uhid is not None:
             by_key.setdefault(("uhid", uhid), []).append(pid)

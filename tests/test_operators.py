@@ -201,3 +201,27 @@ def test_resolve_codes_falls_back_one_level(spark):
            for r in resolve_codes(rows, locs, "v", "m", "d", "p_").collect()}
     assert out == {1: ("Mandal", "Dist", "State"), 2: ("Mandal", "Dist", "State"), 3: ("Mandal", "Dist", None),
                    4: (None, None, None), 5: (None, None, None)}
+
+
+def test_household_links_on_cards_and_health_ids(spark):
+    import os
+    import tempfile
+
+    from casewise.plans.directory import household_identity_components
+    from casewise.sources.schemas import SCHEMAS
+
+    def patient(pid, card, uhid):
+        row = {f: None for f in SCHEMAS["patients"].fieldNames()}
+        row.update(patient_id=pid, ration_card_no=card, uhidvalue=uhid)
+        return tuple(row[f] for f in SCHEMAS["patients"].fieldNames())
+
+    # Made-up patients: P1-P2 share a family card (one with spaces), P2-P3 a
+    # health id, P4-P5 only the placeholder card, P6 has nothing.
+    rows = [patient("P1", "F1/1", None), patient("P2", " F1/2 ", "U9"), patient("P3", "F7/1", "U9"),
+            patient("P4", "CMCO", None), patient("P5", "CMCO/2", None), patient("P6", None, None)]
+    root = tempfile.mkdtemp(prefix="households-")
+    spark.createDataFrame(rows, SCHEMAS["patients"]).write.parquet(os.path.join(root, "patients.parquet"))
+    got = {r.patient_id: (r.household_id, r.household_size)
+           for r in household_identity_components(spark, root).collect()}
+    assert got == {"P1": ("P1", 3), "P2": ("P1", 3), "P3": ("P1", 3), "P4": ("P4", 1), "P5": ("P5", 1),
+                   "P6": ("P6", 1)}
