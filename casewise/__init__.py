@@ -7,4 +7,4 @@ latest-record selection, location hierarchies, stage pivots, rankings and
 repeat-use screening.
 """
 
-__all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "jobs"]
