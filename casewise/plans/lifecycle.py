@@ -308,38 +308,35 @@ FROM (SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY procedure_code
 """
 
 
-def _band_ordinal(x: Column) -> Column:
-    expr = None
-    for i, (_, upper, inclusive) in enumerate(CLAIM_AMOUNT_BANDS, start=1):
-        cond = x.isNotNull() if upper is None else (x <= upper if inclusive else x < upper)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
-
-
 def claim_amount_band_counts(spark: SparkSession, source) -> DataFrame:
     """Paid claims per fiscal year of payment and claim-amount band (lakh
     bands, with a sort ordinal): number of cases and amount paid, each case
-    counted once. Groups are partially aggregated before the shuffle."""
+    counted once; every band of a year with payments is listed, empty ones
+    with zeros. Counts are partially aggregated before the shuffle; the year x
+    band spine comes from exploding the fixed band list on each year (no
+    join of two tables without a key)."""
     t = warehouse(spark, source)
     paid = t.cases.filter(F.col("payment_sent_date").isNotNull() & F.col("cs_cl_amount").isNotNull()).select(
         fiscal_year("payment_sent_date").alias("payment_fy"), claim_amount_band(F.col("cs_cl_amount")).alias("band"),
-        _band_ordinal(F.col("cs_cl_amount")).alias("band_order"), "cs_cl_amount")
-    return paid.groupBy("payment_fy", "band", "band_order").agg(
+        "cs_cl_amount")
+    counts = paid.groupBy("payment_fy", "band").agg(
         F.count(F.lit(1)).alias("cases"), F.sum("cs_cl_amount").cast("decimal(18,2)").alias("paid_amount"))
-
-
-def _sql_band_ordinal(x: str) -> str:
-    parts = []
-    for i, (_, upper, inclusive) in enumerate(CLAIM_AMOUNT_BANDS, start=1):
-        cond = f"{x} IS NOT NULL" if upper is None else f"{x} {'<=' if inclusive else '<'} {upper}"
-        parts.append(f"WHEN {cond} THEN {i}")
-    return "CASE " + " ".join(parts) + " END"
+    bands = F.array(*[F.struct(F.lit(label).alias("band"), F.lit(i).alias("band_order"))
+                      for i, (label, _, _) in enumerate(CLAIM_AMOUNT_BANDS, start=1)])
+    spine = (paid.select("payment_fy").distinct().select("payment_fy", F.explode(bands).alias("_b"))
+             .select("payment_fy", "_b.band", "_b.band_order"))
+    return spine.join(counts, ["payment_fy", "band"], "left").select(
+        "payment_fy", "band", "band_order", F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"),
+        F.coalesce("paid_amount", F.lit(0).cast("decimal(18,2)")).alias("paid_amount"))
 
 
 CLAIM_AMOUNT_BAND_COUNTS_SQL = f"""
-SELECT {sql_fy('payment_sent_date')} AS payment_fy, {_sql_band('cs_cl_amount')} AS band,
-       {_sql_band_ordinal('cs_cl_amount')} AS band_order, count(*) AS cases,
-       CAST(sum(cs_cl_amount) AS DECIMAL(18,2)) AS paid_amount
-FROM cases WHERE payment_sent_date IS NOT NULL AND cs_cl_amount IS NOT NULL
-GROUP BY ALL
+WITH paid AS (SELECT {sql_fy('payment_sent_date')} AS payment_fy, {_sql_band('cs_cl_amount')} AS band, cs_cl_amount
+              FROM cases WHERE payment_sent_date IS NOT NULL AND cs_cl_amount IS NOT NULL),
+bands(band, band_order) AS (VALUES {', '.join(f"('{label}', {i})" for i, (label, _, _) in enumerate(CLAIM_AMOUNT_BANDS, start=1))}),
+spine AS (SELECT y.payment_fy, b.band, b.band_order FROM (SELECT DISTINCT payment_fy FROM paid) y CROSS JOIN bands b),
+c AS (SELECT payment_fy, band, count(*) AS n, sum(cs_cl_amount) AS s FROM paid GROUP BY ALL)
+SELECT s.payment_fy, s.band, s.band_order, CAST(coalesce(c.n, 0) AS BIGINT) AS cases,
+       CAST(coalesce(c.s, 0) AS DECIMAL(18,2)) AS paid_amount
+FROM spine s LEFT JOIN c ON c.payment_fy = s.payment_fy AND c.band = s.band
 """
