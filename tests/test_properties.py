@@ -71,3 +71,32 @@ def test_compound_keys(spark, keys):
         want = int(tail) if tail is not None and tail.strip().isdigit() and tail.strip() == tail else None
         if want is not None:
             assert r.n == want
+
+
+CARD_ROWS = st.lists(st.tuples(st.sampled_from(["HOT", "HOT", "HOT", "C1", "C2", None]),
+                               st.integers(min_value=0, max_value=5 * 24 * 60)),
+                     min_size=1, max_size=150)
+
+
+@settings(max_examples=4, deadline=None)
+@given(CARD_ROWS)
+def test_sequence_neighbours_with_a_hot_card(spark, draws):
+    from casewise.operators.screening import neighbour_in_sequence
+
+    # Made-up cases: most on one card, many sharing a day and even a minute.
+    base = dt.datetime(2024, 1, 1)
+    rows = [(f"c{i:04d}", card, base + dt.timedelta(minutes=m)) for i, (card, m) in enumerate(draws)]
+    df = spark.createDataFrame(rows, "case_id string, card string, t timestamp_ntz")
+    prev = {r.case_id: r.prev_case_id for r in
+            neighbour_in_sequence(df, "card", ["t", "case_id"], ["case_id"], F.to_date("t")).collect()}
+    nxt = {r.case_id: r.next_case_id for r in
+           neighbour_in_sequence(df, "card", ["t", "case_id"], ["case_id"], F.to_date("t"), "next", "next_").collect()}
+    want_prev, want_next, last = {}, {}, {}
+    for case_id, card, t in sorted(rows, key=lambda r: (r[2], r[0])):
+        want_prev[case_id] = None if card is None else last.get(card)
+        if card is not None:
+            if card in last:
+                want_next[last[card]] = case_id
+            last[card] = case_id
+    assert prev == want_prev
+    assert nxt == {c: want_next.get(c) for c in want_prev}
