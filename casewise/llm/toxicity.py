@@ -149,7 +149,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], ["counts"])
 
     totals = np.zeros((2, BUCKETS))
-    for row in texts.where(~F.col("_calibrate")).mapInArrow(count, "counts binary").collect():
+    for row in texts.where(~F.col("_calibrate")).coalesce(8).mapInArrow(count, "counts binary").collect():
         totals += np.frombuffer(row[0], np.int64).reshape(2, BUCKETS)
     if not totals.sum(axis=1).all():
         return ToxicityModel(np.full(BUCKETS, -CHARGE, np.float32))
