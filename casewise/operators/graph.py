@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from casewise.session import checkpoint_root
 
 
-def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "parent",
-                     max_rounds: int = 1000) -> DataFrame:
+def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """All (node, ancestor, hops) pairs reachable through one or more parent
     links, with the shortest hop count.
 
     Breadth-first: round k adds pairs first reached with k links, so the first
     time a pair appears is its shortest path. Pairs already reached, and a
-    node reaching itself, stop a path (cycles end there).
+    node reaching itself, stop a path (cycles end there), so the rounds end by
+    themselves after the longest chain.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -33,8 +33,7 @@ def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "pare
                 .select(F.col("_c").alias("node"), F.col("_p").alias("ancestor"), F.lit(1).alias("hops"))
                 .checkpoint())
     reached = frontier
-    rounds = 1
-    while rounds < max_rounds:
+    while True:
         step = (frontier.join(e, frontier["ancestor"] == e["_c"])
                 .select("node", F.col("_p").alias("ancestor"), (F.col("hops") + 1).alias("hops"))
                 .filter(F.col("node") != F.col("ancestor"))
@@ -45,33 +44,45 @@ def ancestor_closure(edges: DataFrame, child: str = "child", parent: str = "pare
             break
         reached = reached.unionByName(step).checkpoint()
         frontier = step
-        rounds += 1
     return reached
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Components of a bipartite graph of nodes linked through shared keys.
 
     Returns (node, component) where component is the smallest node id of the
     component. Nodes without any key are not in ``edges``; callers add them as
-    singletons. Minimum labels are propagated node -> key -> node; each half
-    step is a grouped min (partially aggregated, so a key shared by a large
-    share of all nodes is no hotter than any other), until no label changes.
+    singletons. Each key first becomes links from its nodes to its smallest
+    one. Then every round links all larger neighbours of a node to its smallest
+    neighbour, and after that each node's smaller neighbours to the smallest of
+    them, so long chains shrink by a factor in each round. The rounds end when
+    the links no longer change: each node then points at its component.
+    All grouping is by partially aggregated minimum and all pairing by joins,
+    which adaptive execution splits where one node has very many links.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = edges.select(F.col(node).alias("_n"), F.col(key).alias("_k")).distinct().checkpoint()
-    labels = e.select("_n").distinct().withColumn("_label", F.col("_n")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = e.join(labels, "_n").groupBy("_k").agg(F.min("_label").alias("_kl"))
-        proposed = e.join(key_min, "_k").groupBy("_n").agg(F.min("_kl").alias("_new"))
-        updated = (labels.join(proposed, "_n", "left")
-                   .select("_n", F.least("_label", F.coalesce("_new", "_label")).alias("_label"),
-                           (F.col("_new") < F.col("_label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+    e = edges.select(F.col(node).alias("_n"), F.col(key).alias("_k")).where("_n IS NOT NULL")
+    nodes = e.select(F.col("_n").alias("a")).distinct()
+    least = e.where("_k IS NOT NULL").groupBy("_k").agg(F.min("_n").alias("_m"))
+    links = (e.join(least, "_k").where(F.col("_n") != F.col("_m"))
+             .select(F.col("_n").alias("a"), F.col("_m").alias("b")).distinct().checkpoint())
+    state = None
+    while state != (now := _fingerprint(links)):
+        state = now
+        both = links.union(links.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        links = (both.where(F.col("b") > F.col("a")).join(nearest, "a")
+                 .where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+        links = (links.join(smallest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), "m")
+                 .union(smallest).toDF("a", "b").distinct().checkpoint())
+    return (nodes.join(links, "a", "left")
+            .select(F.col("a").alias(node), F.coalesce("b", "a").alias("component")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Count and hash sums of a set of links: equal for equal sets."""
+    spread = F.xxhash64("a", "b")
+    return tuple(links.agg(F.count("*"), F.sum(spread.bitwiseAND(0xFFFFFFFF)),
+                           F.sum(F.shiftrightunsigned(spread, 32))).first())
