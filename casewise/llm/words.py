@@ -88,13 +88,27 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+class SpanHasher:
+    """Hashes of any spans of an array, from one prefix sum."""
+
+    def __init__(self, values: np.ndarray):
+        size = 1 << max(20, int(len(values) + 1).bit_length())
+        power, self.inverse = _powers(size)
+        self.sums = np.zeros(len(values) + 1, dtype=U64)
+        np.cumsum(values * power[:len(values)], out=self.sums[1:])
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of ``values[start:end]`` for each span."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+    def runs(self, length: int) -> np.ndarray:
+        """The hash of every run of ``length`` values."""
+        count = max(0, len(self.sums) - length)
+        return mix((self.sums[length:] - self.sums[:count]) * self.inverse[:count])
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``values[start:end]`` for each span, from one prefix sum."""
-    size = 1 << max(20, int(len(values) + 1).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(values) + 1, dtype=U64)
-    np.cumsum(values * power[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return SpanHasher(values).spans(starts, ends)
 
 
 def words(data: np.ndarray, offsets: np.ndarray,
