@@ -218,19 +218,21 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text",
-                    keep_text: bool = False) -> DataFrame:
+                    keep_rows: bool = False) -> DataFrame:
     """Remove all bytes covered by strings of ``length`` bytes that start more than once in the collection.
 
     Returns one row per input row: the id, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (removed runs) and ``kept_sha256``; with ``keep_text`` also
-    ``kept``, where half a character left at a cut is dropped. Copies lose
-    their text in all places, the first one too. Null and empty texts have no
-    bytes; texts under ``length`` bytes stay whole. A repeated row counts as a
-    copy. Other columns are not read.
+    ``n_spans`` (removed runs) and ``kept_sha256``; with ``keep_rows`` also
+    ``row``, a struct of the input's columns other than the text, and ``kept``,
+    what is left of the text, where half a character at a cut is dropped.
+    Copies lose their text in all places, the first one too. Null and empty
+    texts have no bytes; texts under ``length`` bytes stay whole. A repeated
+    row counts as a copy.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
-                        F.col(text_col).alias("text"))
+                        F.col(text_col).alias("text"),
+                        *[F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] * keep_rows)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,17 +249,19 @@ def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
                     at = max(at, b)
                 rest = b"".join([*kept, data[at:]])
                 rows.append((len(data), removed, spans, hashlib.sha256(rest).hexdigest(),
-                             rest.decode(errors="ignore") if keep_text and text.is_valid else None))
+                             rest.decode(errors="ignore") if keep_rows and text.is_valid else None))
             if not rows:
                 continue
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
             columns = [pa.array(list(c), k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns[:4 + keep_text]],
-                                             [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][:5 + keep_text])
-
-    return texts.join(repeated_ranges(texts, length), "key", "left").mapInArrow(
-        remove, f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-        + ", kept string" * keep_text)
+            names = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+            extra = {"kept": columns[4], "row": batch.column("row")} if keep_rows else {}
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns[:4], *extra.values()], [*names, *extra])
+
+    schema = f"`{id_col}` {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    if keep_rows:
+        schema += f", kept string, row {texts.schema['row'].dataType.simpleString()}"
+    return texts.join(repeated_ranges(texts, length), "key", "left").mapInArrow(remove, schema)
 
 
 def without_repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:

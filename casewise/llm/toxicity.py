@@ -221,6 +221,20 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
         run, f"`{id_col}` {id_type}, score double, predicted int, passages int")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores below 0.7. One pass, no shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            clean = [model.score(model.evidence(np.array([s for *_, s in found], np.float64), n)) < SURE
+                     for found, n in _segments(batch.column(text_col), model.scores)]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(column: str, folds: int = 3) -> F.Column:
     """Whether a row is kept from learning: a third (or ``1/folds``) by the checksum of its id."""
     return F.coalesce(F.crc32(F.col(column).cast("string")) % folds == 1, F.lit(False))
