@@ -28,7 +28,7 @@ from casewise.llm.words import text_slices
 _SPACES = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _SPLIT = regex.compile(f"[{_SPACES}]+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")  # str.split takes these for white space
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 def _byte_letters() -> list[str]:
@@ -201,7 +201,7 @@ def encode_documents(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for part in text_slices(batch, text_col):
+            for part in text_slices(batch, text_col, 6 << 20):
                 encoded = codec.encode(part.column(text_col).to_pylist())
                 decoded = (codec.decode(x) for x in encoded)
                 if keep_text:
@@ -211,8 +211,9 @@ def encode_documents(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id",
                        pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string())]
                 names = [id_col, "n_tokens", "ids_sha256", "decoded_sha256"]
                 if keep_ids:
-                    out.append(pa.array([np.frombuffer(x, "<u4").astype(np.int32) for x in encoded],
-                                        pa.list_(pa.int32())))
+                    ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
+                    ids = pa.array(np.frombuffer(b"".join(encoded), "<u4").view(np.int32))
+                    out.append(pa.ListArray.from_arrays(pa.array(ends), ids))
                     names.append("token_ids")
                 if keep_text:
                     out.append(pa.array(decoded, pa.string()))

@@ -25,7 +25,7 @@ from casewise.llm.tokenizers import tokenizer_bytes
 from casewise.llm.words import text_slices
 
 _SEGMENT = re.compile("▁+[^▁]*")
-_CACHED_SEGMENTS = 1_000_000
+_CACHED = 400_000
 
 
 class PrefixCounter:
@@ -123,8 +123,9 @@ class PrefixCounter:
 
     def count(self, text: str | None) -> int:
         """Tokens of the whole text; null counts as empty."""
-        if len(self.totals) > _CACHED_SEGMENTS:
-            self.totals.clear()
+        for cache in (self.totals, self.beside):
+            if len(cache) > _CACHED:
+                cache.clear()
         segments = self._segments(text or "")
         try:
             return sum(map(self.totals.__getitem__, segments))
@@ -165,7 +166,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096, id_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shared.value)
         for batch in batches:
-            for part in text_slices(batch, text_col):
+            for part in text_slices(batch, text_col, 6 << 20):
                 texts = part.column(text_col).to_pylist()
                 counts = [counter.count(x) for x in texts]
                 fits = [len(x or "") if n <= limit else counter.fitting(x, limit)
