@@ -26,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.llm.packed import SET, pack, unpack
 from casewise.llm.words import mix, shingle_hashes, slices, text_bytes, word_hashes
 from casewise.operators.graph import connected_components
 from casewise.session import stored
 
 TILE = 512  # sets compared in one task
 SIGNATURE_BITS = 2048
-_SET = np.dtype([("id", "<i8"), ("size", "<i4"), ("count", "<i4")])
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -52,29 +52,6 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(shingles + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _pack(keys: np.ndarray, sets: np.ndarray, items: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
-    """One row per bucket: the sets that have items in it, with their counts, and the items in set order."""
-    order = np.argsort(keys, kind="stable")
-    owner = np.repeat(np.arange(len(sets)), sets["count"])[order]
-    bounds = np.searchsorted(keys[order], np.arange(buckets + 1))
-    rows = []
-    for b in np.flatnonzero(np.diff(bounds)).tolist():
-        part = slice(bounds[b], bounds[b + 1])
-        own, counts = np.unique(owner[part], return_counts=True)
-        head = sets[own]
-        head["count"] = counts
-        rows.append([b, head.tobytes(), *(x[order[part]].tobytes() for x in items.values())])
-    kinds = [pa.int32(), *[pa.binary()] * (1 + len(items))]
-    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                                      if rows else [pa.array([], k) for k in kinds], ["bucket", "sets", *items])
-
-
-def _unpack(table: pa.Table, **items: str) -> tuple[np.ndarray, ...]:
-    """The rows of a bucket as arrays again."""
-    return tuple(np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-                 for name, kind in {"sets": _SET, **items}.items())
-
-
 def candidate_sets(docs: DataFrame, text_col: str, percent: int, buckets: int) -> DataFrame:
     """Sets that may have a partner: ``id``, ``size``, their shared shingles, how common those are, and
     the first of them, in which linked sets must meet."""
@@ -84,15 +61,15 @@ def candidate_sets(docs: DataFrame, text_col: str, percent: int, buckets: int) -
             found = {set_id(x): x for x in shingle_sets(batch.column(0)) if len(x)}
             if found:
                 sizes = np.array([len(x) for x in found.values()])
-                sets = np.zeros(len(found), _SET)
+                sets = np.zeros(len(found), SET)
                 sets["id"], sets["size"], sets["count"] = list(found), sizes, sizes
                 shingles = np.concatenate(list(found.values()))
                 # Within a bucket 32 more bits tell shingles apart.
-                yield _pack((shingles % np.uint64(buckets)).astype(np.int64), sets,
+                yield pack((shingles % np.uint64(buckets)).astype(np.int64), sets,
                             {"items": (shingles >> np.uint64(32)).astype("<u4")}, buckets)
 
     def shared(key: tuple, table: pa.Table) -> pa.Table:
-        sets, items = _unpack(table, items="<u4")
+        sets, items = unpack(table, items="<u4")
         owner = np.repeat(np.arange(len(sets)), sets["count"])
         order = np.lexsort((sets["id"][owner], items))
         items, owner = items[order], owner[order]
@@ -108,10 +85,10 @@ def candidate_sets(docs: DataFrame, text_col: str, percent: int, buckets: int) -
         sets["count"] = counts
         full = (items[order].astype("<u8") << np.uint64(32)) | np.uint64(key[0].as_py())
         to = np.repeat(sets["id"].view("<u8") % np.uint64(buckets), counts).astype(np.int64)
-        return pa.Table.from_batches([_pack(to, sets, {"items": full, "spread": spread[order].astype("<u4")}, buckets)])
+        return pa.Table.from_batches([pack(to, sets, {"items": full, "spread": spread[order].astype("<u4")}, buckets)])
 
     def gather(table: pa.Table) -> pa.Table:
-        sets, items, spread = _unpack(table, items="<u8", spread="<u4")
+        sets, items, spread = unpack(table, items="<u8", spread="<u4")
         owner = np.repeat(sets["id"], sets["count"])
         order = np.lexsort((items, spread, owner))
         items, spread, owner = items[order], spread[order], owner[order]
