@@ -178,9 +178,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     whole = records.where("origin IS NULL").drop("origin", "number", "total", "block")
     pages = whole.union(records.where("origin IS NOT NULL").groupBy("origin").applyInArrow(join, _PAGE))
     wrong = F.raise_error(F.concat(F.lit("payload differs from its digest: page "), F.col("page_id").cast("string")))
-    first = pages.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_size"), F.col("payload_digest").alias("_digest"))
-    pages = pages.join(first.dropDuplicates(["refers_to"]), "refers_to", "left")
+    first = pages.where("record_type = 'response'")
+    held = first.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_size"),
+                        F.col("payload_digest").alias("_digest")).dropDuplicates(["refers_to"])
+    again = pages.where("record_type = 'revisit'").join(held, "refers_to", "left")
+    pages = first.withColumns({"_size": F.lit(None), "_digest": F.lit(None)}).unionByName(again)
     digest = F.coalesce("payload_digest", "_digest")
     return pages.select("page_id", F.coalesce("payload_bytes", "_size").alias("payload_bytes"),
                         F.when(digest.eqNullSafe(F.col("stated")), digest).otherwise(wrong).alias("payload_digest"),
