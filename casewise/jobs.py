@@ -29,6 +29,11 @@ def _names(text: str | None) -> list[str] | None:
     return [n.strip() for n in text.split(",") if n.strip()] if text else None
 
 
+def _show(summary):
+    """Print all rows of a job's summary, which has a few per table or report."""
+    summary.show(max(summary.count(), 1), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="casewise.jobs")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -59,19 +64,17 @@ def main(argv: list[str] | None = None) -> int:
         from casewise.plans.refresh import rebuild_reports
 
         out = rebuild_reports(spark, args.source, args.target, args.as_of, _names(args.reports), args.parallel)
-        out.orderBy("report").show(1000, truncate=False)
+        _show(out.orderBy("report"))
         return 1 if out.filter("status = 'failed'").count() else 0
     if args.command == "freshness":
         from casewise.plans.refresh import report_freshness
 
-        report_freshness(spark, args.target, _names(args.reports), args.expected).orderBy("report").show(
-            1000, truncate=False)
+        _show(report_freshness(spark, args.target, _names(args.reports), args.expected).orderBy("report"))
         return 0
     if args.command == "ingest":
         from casewise.sources.ingest import ingest_case_extracts
 
-        ingest_case_extracts(spark, args.source, args.target).orderBy("table", "status", "reason").show(
-            1000, truncate=False)
+        _show(ingest_case_extracts(spark, args.source, args.target).orderBy("table", "status", "reason"))
         return 0
     from casewise.streaming.case_state import run_case_state_job
 

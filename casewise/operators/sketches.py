@@ -1,8 +1,7 @@
 """Approximate aggregates that stay accurate where it matters.
 
-* distinct counts use HyperLogLog++ sketches (mergeable, fixed memory per
-  group) and are replaced by exact counts for groups the sketch says are
-  small, where relative error would be most visible;
+* distinct counts use theta sketches (mergeable, bounded memory per group),
+  which are exact for small groups, where relative error would be most visible;
 * quantiles use Spark's Greenwald-Khanna ``percentile_approx``;
 * heavy hitters keep only items above a share of all rows, with the total
   passed as a scalar subquery so the plan needs no cross join.
@@ -15,19 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewise.operators.screening import join_null_safe
 
+def approx_distinct(df: DataFrame, groups: Sequence[str], item: str, name: str, log_entries: int = 14,
+                    extra_aggs: Sequence = ()) -> DataFrame:
+    """Estimated distinct ``item`` per group, in one pass.
 
-def approx_distinct(df: DataFrame, groups: Sequence[str], item: str, name: str, rsd: float = 0.01,
-                    exact_up_to: int = 150, extra_aggs: Sequence = ()) -> DataFrame:
-    """Estimated distinct ``item`` per group; groups estimated at or below
-    ``exact_up_to`` are recounted exactly (only their rows are re-read)."""
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(item, rsd).alias("_est"), *extra_aggs)
-    small = est.filter(F.col("_est") <= exact_up_to).select(*groups)
-    exact = (join_null_safe(df.select(*groups, item), small, groups, "left_semi")
-             .groupBy(*groups).agg(F.countDistinct(item).alias("_exact")))
-    out = join_null_safe(est, exact, groups, "left")
-    return out.withColumn(name, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint")).drop("_est", "_exact")
+    A theta sketch holds up to ``2 ** log_entries`` hashes, so smaller groups are
+    exact and larger ones within about one percent."""
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(item, log_entries))
+    return df.groupBy(*groups).agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias(name), *extra_aggs)
 
 
 def approx_quantiles(df: DataFrame, groups: Sequence[str], value: str, quantiles: Sequence[float],

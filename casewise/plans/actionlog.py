@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.operators.latest import latest_action_per_case
-from casewise.session import scratch_path
+from casewise.session import path_exists, replace_table, scratch_path
 from casewise.sources import warehouse
 
 AUDIT_COLUMNS = ["case_id", "case_fk", "act_id", "act_by", "act_order", "crt_dt", "apprv_amt", "surgery_id",
@@ -64,11 +64,19 @@ def merge_latest_status(snapshot: DataFrame, case_audit: DataFrame) -> DataFrame
 
 def upsert_case_status(spark: SparkSession, source, target: str | None = None) -> DataFrame:
     """Merge the latest logged action of each case into the case snapshot and
-    store the merged snapshot."""
+    store the merged snapshot.
+
+    A snapshot already stored at ``target`` is the base where it is newer than
+    the case table, so earlier merges stay when the log holds only new actions."""
     t = warehouse(spark, source)
-    merged = merge_latest_status(t.cases.select("case_id", "case_status", "lst_upd_dt"), t.case_audit)
+    snapshot = t.cases.select("case_id", "case_status", "lst_upd_dt")
     path = target or scratch_path(spark, "case_status")
-    merged.write.mode("overwrite").parquet(path)
+    if path_exists(spark, path):
+        before = spark.read.parquet(path).select("case_id", F.struct("case_status", "lst_upd_dt").alias("_before"))
+        newer = F.col("_before.lst_upd_dt") > F.col("lst_upd_dt")
+        snapshot = snapshot.join(before, "case_id", "left").select("case_id", *(
+            F.when(newer, F.col(f"_before.{c}")).otherwise(F.col(c)).alias(c) for c in ("case_status", "lst_upd_dt")))
+    replace_table(merge_latest_status(snapshot, t.case_audit), path)
     return spark.read.parquet(path)
 
 

@@ -167,10 +167,9 @@ LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code
 """
 
 
-# Review actions of panel doctors (PD) and trust doctors (TD): the codes of
-# their claim and preauth queues.
-CLAIM_REVIEW_CODES = R.CLAIM_OWNERS["CPD"] + R.CLAIM_OWNERS["CTD"]
-PREAUTH_REVIEW_CODES = R.PREAUTH_OWNERS["ppd"] + R.PREAUTH_OWNERS["ptd"]
+# Action codes of panel and trust doctors' reviews of claims and of preauths.
+CLAIM_REVIEW_CODES = ["CD121", "CD120", "CD1181", "CD1182", "CD119", "CD20053", "CD1184"]
+PREAUTH_REVIEW_CODES = ["CD3017", "CD304", "CD3018", "CD302", "CD303"]
 REVIEWER_ACTION_ROLES = ["PPD", "PTD", "CPD", "CTD", "GPD"]
 
 
@@ -190,14 +189,17 @@ def reviewer_mappings(case_audit: DataFrame, cases: DataFrame, reviewers: DataFr
     return hosp.join(spec, "user_id", "full")
 
 
-def reviewer_action_log(spark: SparkSession, source, since: str = "2024-03-01") -> DataFrame:
+def reviewer_action_log(spark: SparkSession, source, since: str = "2024-03-01",
+                        claim_codes: list[str] = CLAIM_REVIEW_CODES,
+                        preauth_codes: list[str] = PREAUTH_REVIEW_CODES) -> DataFrame:
     """Claim and preauth review actions of panel and trust doctors since a
-    date, with the case's hospital and speciality, the reviewer's mapped
-    hospitals and specialities, and a copy number for repeated actions."""
+    date, with the case's hospital and speciality and a copy number for
+    repeated actions. A reviewer's mapped hospitals and specialities stand once,
+    on the reviewer's latest action, as the lists can be very long."""
     t = warehouse(spark, source)
     reviewers = t.staff_users.filter(F.col("user_role").isin(REVIEWER_ACTION_ROLES)).select(
         "user_id", full_name("first_name", "last_name").alias("reviewer_name"), "user_role")
-    codes = CLAIM_REVIEW_CODES + PREAUTH_REVIEW_CODES
+    codes = [*claim_codes, *preauth_codes]
     acts = (t.case_audit.filter(on_or_after_day("crt_dt", since) & F.col("act_id").isin(codes))
             .select(F.col("act_by").alias("user_id"), "case_id", "act_id", "crt_dt", "act_order", "load_dt")
             .join(reviewers, "user_id"))
@@ -211,14 +213,21 @@ def reviewer_action_log(spark: SparkSession, source, since: str = "2024-03-01")
                                   .orderBy("act_order", "load_dt"))
     rows = (acts.join(cases, "case_id", "left").join(hospitals, "case_hosp_code", "left")
             .join(geo, "hosp_district_id", "left")
-            .join(reviewer_mappings(t.case_audit, t.cases, reviewers), "user_id", "left"))
+            .withColumn("copy_no", copy_no))
+    action = F.struct("crt_dt", "case_id", "act_id")
+    lists = (acts.groupBy("user_id").agg(F.max(action).alias("_latest"))
+             .join(reviewer_mappings(t.case_audit, t.cases, reviewers), "user_id", "left")
+             .select(F.col("user_id").alias("_user"), "_latest", "mapped_hospitals", "mapped_specialities"))
+    rows = rows.join(lists, (F.col("user_id") == F.col("_user")) & (F.col("copy_no") == 1)
+                     & (F.col("crt_dt") == F.col("_latest.crt_dt")) & (F.col("case_id") == F.col("_latest.case_id"))
+                     & (F.col("act_id") == F.col("_latest.act_id")), "left")
     return rows.select(
         F.col("user_id").alias("reviewer_id"), "reviewer_name", "user_role", "case_id", "act_id",
-        F.when(F.col("act_id").isin(CLAIM_REVIEW_CODES), "Claim").otherwise("Preauth").alias("action_type"),
+        F.when(F.col("act_id").isin(claim_codes), "Claim").otherwise("Preauth").alias("action_type"),
         F.col("crt_dt").alias("action_taken_date"), fiscal_year("crt_dt").alias("action_fy"),
         F.col("cs_dis_main_code").alias("case_speciality_code"), "case_hosp_code", "hosp_name",
-        "hospital_district", "hospital_state", "hospital_type", "govt_hosp_type", "mapped_hospitals",
-        "mapped_specialities", copy_no.alias("copy_no"))
+        "hospital_district", "hospital_state", "hospital_type", "govt_hosp_type", "copy_no", "mapped_hospitals",
+        "mapped_specialities")
 
 
 REVIEWER_ACTION_LOG_SQL = f"""
@@ -232,6 +241,10 @@ m AS (SELECT coalesce(h.user_id, s.user_id) AS user_id, h.mapped_hospitals, s.ma
       FULL JOIN (SELECT user_id, string_agg(DISTINCT cs_dis_main_code, ',' ORDER BY cs_dis_main_code)
                           AS mapped_specialities
                  FROM acted WHERE cs_dis_main_code IS NOT NULL GROUP BY user_id) s ON s.user_id = h.user_id)
+SELECT x.* EXCLUDE (mapped_hospitals, mapped_specialities, latest),
+       CASE WHEN latest = 1 THEN mapped_hospitals END AS mapped_hospitals,
+       CASE WHEN latest = 1 THEN mapped_specialities END AS mapped_specialities
+FROM (
 SELECT a.act_by AS reviewer_id, r.reviewer_name, r.user_role, a.case_id, a.act_id,
        CASE WHEN a.act_id IN ({sql_list(CLAIM_REVIEW_CODES)}) THEN 'Claim' ELSE 'Preauth' END AS action_type,
        a.crt_dt AS action_taken_date, {sql_fy('a.crt_dt')} AS action_fy,
@@ -240,13 +253,52 @@ SELECT a.act_by AS reviewer_id, r.reviewer_name, r.user_role, a.case_id, a.act_i
        CASE h.hosp_type WHEN 'C' THEN 'Corporate' WHEN 'G' THEN 'Government' END AS hospital_type, h.govt_hosp_type,
        m.mapped_hospitals, m.mapped_specialities,
        CAST(row_number() OVER (PARTITION BY a.act_by, a.case_id, a.act_id, a.crt_dt ORDER BY a.act_order, a.load_dt)
-            AS INTEGER) AS copy_no
+            AS INTEGER) AS copy_no,
+       row_number() OVER (PARTITION BY a.act_by ORDER BY a.crt_dt DESC, a.case_id DESC, a.act_id DESC, a.act_order,
+                                                         a.load_dt) AS latest
 FROM case_audit a JOIN r ON r.user_id = a.act_by
 LEFT JOIN cases c ON c.case_id = a.case_id LEFT JOIN hospitals h ON h.hosp_id = c.case_hosp_code
 LEFT JOIN locations d ON d.loc_id = h.dist_id LEFT JOIN locations s ON s.loc_id = d.loc_parnt_id
 LEFT JOIN m ON m.user_id = a.act_by
 WHERE a.crt_dt >= TIMESTAMP '2024-03-01 00:00:00'
-  AND a.act_id IN ({sql_list(CLAIM_REVIEW_CODES + PREAUTH_REVIEW_CODES)})
+  AND a.act_id IN ({sql_list(CLAIM_REVIEW_CODES + PREAUTH_REVIEW_CODES)})) x
+"""
+
+
+# Action codes of panel doctors (PPD, CPD) and trust doctors (PTD, CTD) in the review of preauths and claims.
+REVIEW_ROLE_ACTIONS = {
+    "PPD": ["CD210", "CD2058", "CD205", "CD2059"],
+    "PTD": ["CD10", "CD8", "CD801", "CD9"],
+    "CPD": ["CD1213", "CD1212", "CD44", "CD42", "CD43", "CD482"],
+    "CTD": ["CD119", "CD13", "CD14", "CD149", "CD15", "CD45", "CD46", "CD47", "CD471", "CD480", "CD481", "CD483", "CD484",
+            "CD53", "CD54", "CD55"],
+}
+
+
+def reviewer_latest_by_action(spark: SparkSession, source) -> DataFrame:
+    """For every case, the latest action of each action code of panel and trust
+    doctors (ties kept), with the role that the code belongs to, the case's
+    scheme and the fiscal year and quarter of the action."""
+    t = warehouse(spark, source)
+    role = F.lit(None).cast("string")
+    for name, codes in REVIEW_ROLE_ACTIONS.items():
+        role = F.when(F.col("act_id").isin(codes), name).otherwise(role)
+    acts = (t.case_audit.filter(F.col("act_id").isin([c for codes in REVIEW_ROLE_ACTIONS.values() for c in codes]))
+            .select("case_id", "act_id", "act_by", "crt_dt"))
+    latest = latest_per_key(acts, ["case_id", "act_id"], [F.col("crt_dt").desc()], keep_ties=True).distinct()
+    quarter = F.concat(F.lit("Q"), F.quarter(F.add_months("crt_dt", -3)).cast("string"))
+    return latest.join(t.cases.select("case_id", "patient_scheme"), "case_id").select(
+        role.alias("reviewer_role"), "case_id", "act_id", "act_by", "crt_dt", "patient_scheme",
+        fiscal_year("crt_dt").alias("fiscal_year"), quarter.alias("quarter"))
+
+
+_ROLE_CASES = " ".join(f"WHEN act_id IN ({sql_list(codes)}) THEN '{role}'" for role, codes in REVIEW_ROLE_ACTIONS.items())
+REVIEWER_LATEST_BY_ACTION_SQL = f"""
+SELECT DISTINCT a.reviewer_role, a.case_id, a.act_id, a.act_by, a.crt_dt, c.patient_scheme,
+       {sql_fy('a.crt_dt')} AS fiscal_year, 'Q' || quarter(a.crt_dt - INTERVAL 3 MONTH) AS quarter
+FROM (SELECT *, rank() OVER (PARTITION BY case_id, act_id ORDER BY crt_dt DESC) AS r
+      FROM (SELECT *, CASE {_ROLE_CASES} END AS reviewer_role FROM case_audit) WHERE reviewer_role IS NOT NULL) a
+JOIN cases c ON c.case_id = a.case_id WHERE a.r = 1
 """
 
 

@@ -107,12 +107,12 @@ WHERE c.case_regn_date >= TIMESTAMP '2019-12-01' AND c.case_id IN ({_APPROVED_SQ
 
 
 def allowance_benefit_overview(spark: SparkSession, source, since: str = "2023-04-01") -> DataFrame:
-    """Approved cases decided since a date, per line, with the utilised amount
+    """Cases decided since a date, approved or not, per line, with the utilised amount
     and the rest allowance kept only on the line with the highest allowance
     (other lines carry 0), so both can be summed over lines."""
     t = warehouse(spark, source)
-    cases = _approved_since(t, "cs_apprv_rej_dt", since, ["case_id", "cs_apprv_rej_dt", "tot_pckg_amt",
-                                                           "case_ceo_aprv_amt", "case_trust_aprv_amt"])
+    cases = t.cases.filter(on_or_after_day("cs_apprv_rej_dt", since)).select(
+        "case_id", "cs_apprv_rej_dt", "tot_pckg_amt", "case_ceo_aprv_amt", "case_trust_aprv_amt")
     rows = (cases.withColumn("utilised_amt", approved_amount())
             .join(t.case_lines.select("case_id", "surgery_code", "crt_dt"), "case_id", "left")
             .join(_versions(t), "surgery_code", "left")
@@ -127,7 +127,7 @@ ALLOWANCE_BENEFIT_OVERVIEW_SQL = f"""
 WITH c AS (SELECT case_id, cs_apprv_rej_dt,
                   CASE WHEN tot_pckg_amt > 450000 THEN case_ceo_aprv_amt
                        WHEN tot_pckg_amt <= 450000 THEN case_trust_aprv_amt END AS utilised_amt
-           FROM cases WHERE cs_apprv_rej_dt >= TIMESTAMP '2023-04-01' AND case_id IN ({_APPROVED_SQL})),
+           FROM cases WHERE cs_apprv_rej_dt >= TIMESTAMP '2023-04-01'),
 r AS (SELECT c.*, l.surgery_code, v.postops_amt,
              row_number() OVER (PARTITION BY c.case_id ORDER BY v.postops_amt DESC NULLS LAST, l.surgery_code,
                                 l.crt_dt) AS n

@@ -2,9 +2,8 @@
 
 ``rebuild_reports`` recomputes every report of ``REPORTS`` from the current
 tables and stores it under ``<target>/<report>``, stamped with the run time
-in ``last_refreshed_dt``. Storing overwrites the previous version of that
-report (Spark's overwrite of the report's folder), so a rebuild is the drop
-and re-create of each report. Work many reports share (the set of cases that
+in ``last_refreshed_dt``. The new version is written beside the previous one and
+takes its place once it is whole, so a report that fails keeps its old rows. Work many reports share (the set of cases that
 reached approval, a pass over the whole action log) is computed once per
 rebuild, stored under ``<target>/_shared`` and handed to every report. Reports are independent Spark jobs; a few run
 at once from driver threads so small reports do not leave the cluster idle.
@@ -20,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 import inspect
-import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,7 +30,7 @@ from casewise.operators.status import acted, reached_group
 from casewise.plans import (activity, allowance, backlog, cohorts, directory, flows, followups, lifecycle, registry,
                             rosters, screening, turnaround)
 from casewise.plans import rules as R
-from casewise.session import path_join, scratch_path
+from casewise.session import path_exists, path_join, replace_table, scratch_path
 from casewise.sources import Warehouse, warehouse
 
 STAMP = "last_refreshed_dt"
@@ -118,10 +116,6 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.isdir(path)
-
-
 def build_report(spark: SparkSession, name: str, source, as_of: str) -> DataFrame:
     """One report computed from ``source``; reports that read the clock get ``as_of``."""
     fn = REPORTS[name]
@@ -143,11 +137,8 @@ PARTITION_COLUMNS = {
 
 
 def store_report(df: DataFrame, target: str, name: str, stamp: str) -> None:
-    """Overwrite the stored report with ``df`` stamped with the run time."""
-    writer = df.withColumn(STAMP, as_timestamp(stamp)).write.mode("overwrite")
-    if name in PARTITION_COLUMNS:
-        writer = writer.partitionBy(PARTITION_COLUMNS[name])
-    writer.parquet(path_join(target, name))
+    """Replace the stored report by ``df`` stamped with the run time, once it is written whole."""
+    replace_table(df.withColumn(STAMP, as_timestamp(stamp)), path_join(target, name), PARTITION_COLUMNS.get(name))
 
 
 def shared_tables(spark: SparkSession, source, folder: str) -> Warehouse:
@@ -185,7 +176,7 @@ def rebuild_reports(spark: SparkSession, source, target: str | None = None, as_o
             store_report(build_report(spark, name, tables, stamp), target, name, stamp)
             return name, None
         except Exception as exc:
-            return name, f"{type(exc).__name__}: {str(exc)[:500]}"
+            return name, f"{type(exc).__name__}: {exc}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         errors = {name: err for name, err in pool.map(run, names) if err}
@@ -199,16 +190,15 @@ def report_freshness(spark: SparkSession, target: str, reports: Sequence[str] |
     errors = errors or {}
     parts = []
     for name in reports or REPORTS:
-        path = path_join(target, name)
-        if _exists(path):
-            part = spark.read.parquet(path).agg(F.max(STAMP).alias(STAMP), F.count(F.lit(1)).alias("rows"))
-        else:
-            part = spark.createDataFrame([(None, None)], f"{STAMP} timestamp_ntz, rows bigint")
-        parts.append(part.select(F.lit(name).alias("report"), STAMP, F.col("rows").cast("bigint").alias("rows"),
-                                 F.lit(errors.get(name)).cast("string").alias("error")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        path, error = path_join(target, name), errors.get(name)
+        latest, rows = None, None
+        try:  # a report that can't be read doesn't hide the others
+            if path_exists(spark, path):
+                latest, rows = spark.read.parquet(path).agg(F.max(STAMP), F.count(F.lit(1))).first()
+        except Exception as exc:
+            error = error or f"{type(exc).__name__}: {exc}"
+        parts.append((name, latest, rows, error))
+    out = spark.createDataFrame(parts, f"report string, {STAMP} timestamp_ntz, rows bigint, error string")
     fresh = F.col(STAMP) == as_timestamp(expected) if expected else F.lit(True)
     status = (F.when(F.col("error").isNotNull(), "failed").when(F.col("rows").isNull(), "missing")
               .when(F.col("rows") == 0, "empty")

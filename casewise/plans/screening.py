@@ -116,9 +116,7 @@ def card_multi_speciality_use(spark: SparkSession, source, since: str = "2022-04
     t = warehouse(spark, source)
     cases = _approved_cases_since(t, since, ["case_id", "case_patient_no", "cs_dis_main_code", "cs_apprv_rej_dt"])
     carded = cases.join(_cards(t), "case_patient_no")
-    counts = carded.groupBy("ration_card_no").agg(F.countDistinct("cs_dis_main_code").alias("n_specialities")).filter(
-        F.col("n_specialities") >= 2)
-    rows = carded.join(counts, "ration_card_no").join(t.case_lines.select("case_id", "surgery_code"), "case_id",
+    rows = multi_distinct_usage(carded, "ration_card_no", "cs_dis_main_code", "n_specialities").join(t.case_lines.select("case_id", "surgery_code"), "case_id",
                                                       "left")
     return rows.select("case_id", "ration_card_no", "cs_dis_main_code", "surgery_code", "n_specialities",
                        fiscal_year("cs_apprv_rej_dt").alias("fiscal_year"))

@@ -77,6 +77,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the file system that Spark would read it from."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Store ``df`` at ``path`` so that a failed write leaves the old table in place.
+
+    The new table is written beside it and takes its name once it is whole. The
+    old one moves to ``<path>.previous-<id>``, where a retention job may clear it.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex[:12]
+    path = path.rstrip("/")
+    new, old, here = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (f"{path}.new-{mark}", f"{path}.previous-{mark}", path))
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(f"{path}.new-{mark}")
+    files = here.getFileSystem(spark._jsc.hadoopConfiguration())
+    had_one = files.exists(here)
+    if had_one and not files.rename(here, old):
+        raise OSError(f"can't move the previous table at {path}")
+    if not files.rename(new, here):
+        if had_one:
+            files.rename(old, here)
+        raise OSError(f"can't put the new table at {path}")
+
+
 def path_join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])

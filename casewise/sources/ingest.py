@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.session import path_join, scratch_path
+from casewise.session import path_join, scratch_path, stored
 from casewise.sources.schemas import PRIMARY_KEYS, REQUIRED, SCHEMAS
 
 CASE_TABLES = ["cases", "patients", "case_lines", "case_audit", "followups"]
@@ -59,7 +59,7 @@ def typed_with_reasons(raw: DataFrame, table: str) -> DataFrame:
 
 
 def flag_duplicate_keys(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Fold exact repeats, then add ``duplicate_key`` to rows whose key is
+    """Fold rows that repeat exactly in ``columns`` (the raw values), then add ``duplicate_key`` to rows whose key is
     shared with a different row."""
     distinct = df.dropDuplicates([*columns])
     counts = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -83,8 +83,9 @@ def ingest_case_extracts(spark: SparkSession, raw_root: str, target: str | None
 
     ``target`` defaults to a new folder under the session's checkpoint root.
 
-    ``status`` is ``curated`` (reason NULL) or ``quarantined`` with one row per
-    reason. Cases are written first, so the orphan check of the child tables
+    ``status`` is ``curated`` (reason NULL), ``quarantined`` with one row per
+    reason, or ``folded`` for raw rows that repeat another exactly: every row
+    read is accounted for. Cases are written first, so the orphan check of the child tables
     reads the curated cases.
     """
     target = target or scratch_path(spark, "ingest")
@@ -92,12 +93,14 @@ def ingest_case_extracts(spark: SparkSession, raw_root: str, target: str | None
     summaries = []
     for table in order:
         columns = SCHEMAS[table].fieldNames()
-        checked = typed_with_reasons(read_raw(spark, raw_root, table), table)
+        raw = read_raw(spark, raw_root, table)
+        checked = typed_with_reasons(raw, table)
         if table in PRIMARY_KEYS:
-            checked = flag_duplicate_keys(checked, PRIMARY_KEYS[table], columns)
+            checked = flag_duplicate_keys(checked, PRIMARY_KEYS[table], [f"_raw_{c}" for c in columns])
         if table in CHILDREN_OF_CASES and "cases" in order:
             curated_cases = spark.read.parquet(path_join(target, "curated", "cases"))
             checked = flag_orphans(checked, curated_cases)
+        checked = stored(checked, f"ingest-{table}")
         good = F.size(REASONS) == 0
         checked.filter(good).select(*columns).write.mode("overwrite").parquet(path_join(target, "curated", table))
         (checked.filter(~good)
@@ -105,6 +108,10 @@ def ingest_case_extracts(spark: SparkSession, raw_root: str, target: str | None
          .write.mode("overwrite").parquet(path_join(target, "quarantine", table)))
         curated = spark.read.parquet(path_join(target, "curated", table))
         quarantined = spark.read.parquet(path_join(target, "quarantine", table))
+        folded = raw.count() - checked.count()
+        if folded:
+            summaries.append(spark.createDataFrame([(table, "folded", "exact_repeat", folded)],
+                                                   "table string, status string, reason string, rows bigint"))
         summaries.append(curated.groupBy().agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(table).alias("table"), F.lit("curated").alias("status"),
                                  F.lit(None).cast("string").alias("reason"), "rows"))

@@ -242,14 +242,13 @@ def run_case_state_job(spark: SparkSession, job: str, feed_folder: str, output:
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(changelog.batch_writer(table, prepare)))
+    try:  # the query keeps the settings that it starts with
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if available_now:
-        try:
-            query = writer.trigger(availableNow=True).start()
-            query.awaitTermination()
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
-        return query
-    return writer.start()
+        query.awaitTermination()
+    return query
 
 
 def read_case_state_result(spark: SparkSession, job: str, output: str) -> DataFrame:
