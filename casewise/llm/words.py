@@ -46,7 +46,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``most`` bytes each; a longer row comes alone."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
@@ -77,7 +77,7 @@ def byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=U64) * U64(0x2545F4914F6CDD1D))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, up to ``size``."""
     out = []
@@ -92,7 +92,7 @@ class SpanHasher:
     """Hashes of any spans of an array, from one prefix sum."""
 
     def __init__(self, values: np.ndarray):
-        size = 1 << max(20, int(len(values) + 1).bit_length())
+        size = 1 << max(21, int(len(values) + 1).bit_length())
         power, self.inverse = _powers(size)
         self.sums = np.zeros(len(values) + 1, dtype=U64)
         np.cumsum(values * power[:len(values)], out=self.sums[1:])
