@@ -109,7 +109,7 @@ def _with_mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 begins = np.flatnonzero(np.diff(rows, prepend=-1))
                 marks[first + rows[begins]] = np.minimum.reduceat(hashes, begins)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(marks.astype(np.int64))],
-                                         ["_text", "_label", "_calibrate", "_mark"])
+                                         ["_text", "_label", "_calibrate", "_id", "_mark"])
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -119,7 +119,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     Rows without a label are left out. Two thirds of the chosen texts give the
     token counts, the rest the chance distribution and the cut. Near copies,
     which would make their ordinary words look toxic, are mostly left out: texts
-    with the same smallest word-sequence hash count once. Without both kinds of
+    with the same smallest word-sequence hash count once, as the one with the
+    smallest id, so that every run learns the same model. Without both kinds of
     texts the model finds nothing toxic.
     """
     spark = docs.sparkSession
@@ -127,13 +128,15 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.max(F.col(label_col).cast("int")).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
+    id_type = labels.schema[id_col].dataType.simpleString()
     part = F.pmod(F.xxhash64(F.lit("part"), "_id"), F.lit(3)) == 0
     # max_rows ids at most, so the broadcast has a fixed bound.
     texts = (docs.select(F.col(id_col).alias("_key"), F.col(text_col).alias("_text"))
              .join(F.broadcast(chosen), F.col("_key") == F.col("_id"))
-             .select("_text", "_label", part.alias("_calibrate")).repartition(12)
-             .mapInArrow(_with_mark, "_text string, _label int, _calibrate boolean, _mark long")
-             .dropDuplicates(["_mark", "_label"]).checkpoint())
+             .select("_text", "_label", part.alias("_calibrate"), "_id").repartition(12)
+             .mapInArrow(_with_mark, f"_text string, _label int, _calibrate boolean, _id {id_type}, _mark long")
+             .groupBy("_mark", "_label").agg(F.min(F.struct("_id", "_text", "_calibrate")).alias("_first"))
+             .select("_first._text", "_label", "_first._calibrate").checkpoint())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
@@ -167,7 +170,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                 ["label", "tokens", "segments"])
 
     held = texts.where("_calibrate").mapInArrow(measure, "label int, tokens long, segments array<double>").collect()
-    _calibrate(model, [(r.label, r.tokens, np.array(r.segments, np.float64)) for r in held])
+    _calibrate(model, [(r.label, r.tokens, np.array(r.segments, np.float64)) for r in sorted(held)])
     return model
 
 

@@ -182,3 +182,12 @@ def test_held_out_accuracy(spark, sf_small):
     found = toxicity.toxic_documents(spark, root).where("held_out").join(labels, "doc_id")
     right = found.where("toxic = 1 AND predicted = 1").count()
     assert right > 0.8 * found.where("toxic = 1").count() and right > 0.8 * found.where("predicted = 1").count()
+
+
+def test_toxicity_learns_the_same_from_rows_in_any_order(spark):
+    near = [(i, f"{_words(40, i % 30)} {'vile' * (i % 3 == 0)} {i}", int(i % 3 == 0)) for i in range(300)]
+    models = []
+    for part in (near, near[::-1]):
+        table = spark.createDataFrame(part, "doc_id long, text string, toxic int")
+        models.append(toxicity.learn(table.repartition(len(models) + 2), table.drop("text")))
+    assert (models[0].scores == models[1].scores).all() and models[0].cut == models[1].cut
