@@ -2,8 +2,9 @@
 
 Each word belongs to an output unit: a frequent word to one of its own, any
 other to the unit of its first letters. A small gated recurrent network, trained
-by truncated backpropagation, predicts the next unit through a class-factored
-softmax; within a unit, words share the probability by their counts in all
+on all training texts by truncated backpropagation, predicts the next unit
+through a class-factored softmax. The tasks train side by side and their weights
+are averaged after each round. Within a unit, words share the probability by their counts in all
 training texts. Texts run side by side in lanes and keep their state from
 window to window, so every text is scored whole, however long.
 
@@ -34,6 +35,9 @@ UNITS = FREQUENT + 1 + BEGINNINGS
 HIDDEN = 32
 WINDOW = 32
 LANES = 256
+TRAIN_LANES = 64
+ROUNDS = 4  # after each, the tasks' weights are averaged
+PARTS = 64  # pieces in which weights are averaged
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,42 +128,58 @@ class GatedModel:
             learn["states"] = back
         return out
 
-    def train(self, units: np.ndarray, lanes: int = 64, passes: int = 2, rate: float = 0.01) -> None:
-        """Truncated backpropagation over a stream of texts that each end in unit 0."""
+    def train(self, units: np.ndarray, moments: dict[str, tuple[np.ndarray, np.ndarray]], count: int = 0,
+              rate: float = 0.01) -> int:
+        """Truncated backpropagation over texts that each end in unit 0; every token is predicted once.
+
+        The lanes are equal parts of ``units``, so a text may go on in the next
+        one from an empty state. ``moments`` carries the step sizes from call to
+        call; returned is ``count`` with this call's updates added.
+        """
         w = self.weights
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-        stream = units[:len(units) // lanes * lanes].reshape(lanes, -1).T
-        count = 0
-        for _ in range(passes):
-            state = np.zeros((lanes, HIDDEN), np.float32)
-            for first in range(1, len(stream), WINDOW):
-                wanted, given = stream[first:first + WINDOW], stream[first - 1:first + WINDOW - 1][:len(stream) - first]
-                seen = []
-                for last in given:
-                    before = np.where((last == 0)[:, None], np.float32(0), state)
-                    state, *gates = self.step(before, last)
-                    seen.append((before, state, last, *gates))
-                grads: dict[str, np.ndarray] = {}
-                self.output(np.concatenate([x[1] for x in seen]), wanted.ravel(), grads)
-                from_output = grads.pop("states").reshape(len(seen), lanes, HIDDEN)
-                enter, carry = np.zeros_like(w["enter"]), np.zeros_like(w["carry"])
-                back = np.zeros_like(state)
-                for (before, _, last, keep, use, new, inner), direct in zip(seen[::-1], from_output[::-1], strict=True):
-                    back = back + direct
-                    to_new = back * (1 - keep) * (1 - new**2)
-                    to_gates = np.concatenate([back * (before - new) * keep * (1 - keep), to_new * inner * use * (1 - use)], 1)
-                    np.add.at(enter, last, np.concatenate([to_gates, to_new], 1))
-                    through = np.concatenate([to_gates, to_new * use], 1)
-                    carry += before.T @ through
-                    back = np.where((last == 0)[:, None], 0, back * keep + through @ w["carry"].T)
-                grads |= {"enter": enter, "carry": carry}
-                count += 1
-                for k, g in grads.items():
-                    g = np.clip(g / wanted.size * lanes, -1, 1)
-                    m, v = moments[k]
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g**2 - v)
-                    w[k] -= (rate / (1 + count / 500) * m / (1 - 0.9**count) / (np.sqrt(v / (1 - 0.99**count)) + 1e-6)).astype(np.float32)
+        lanes = max(1, min(TRAIN_LANES, len(units) // WINDOW))
+        steps = -(-len(units) // lanes)
+        stream = np.full(lanes * steps, -1, np.int64)
+        stream[:len(units)] = units
+        given = np.concatenate([[0], stream[:-1]]).reshape(lanes, steps).T
+        stream = stream.reshape(lanes, steps).T
+        state = np.zeros((lanes, HIDDEN), np.float32)
+        for first in range(0, steps, WINDOW):
+            wanted, seen, after = stream[first:first + WINDOW].ravel(), [], []
+            for last in given[first:first + WINDOW]:
+                before = np.where((last == 0)[:, None], np.float32(0), state)
+                state, *gates = self.step(before, last)
+                seen.append((before, last, *gates))
+                after.append(state)
+            states = np.concatenate(after)
+            real = np.flatnonzero(wanted >= 0)  # the last lane may be short
+            grads: dict[str, np.ndarray] = {}
+            self.output(states[real], wanted[real], grads)
+            direct = np.zeros_like(states)
+            direct[real] = grads.pop("states")
+            carry, back, entered = np.zeros_like(w["carry"]), np.zeros_like(state), []
+            for k in range(len(seen) - 1, -1, -1):
+                before, last, keep, use, new, inner = seen[k]
+                back = back + direct[k * lanes:(k + 1) * lanes]
+                to_new = back * (1 - keep) * (1 - new**2)
+                to_gates = np.concatenate([back * (before - new) * keep * (1 - keep), to_new * inner * use * (1 - use)], 1)
+                entered.append(np.concatenate([to_gates, to_new], 1))
+                through = np.concatenate([to_gates, to_new * use], 1)
+                carry += before.T @ through
+                back = np.where((last == 0)[:, None], np.float32(0), back * keep + through @ w["carry"].T)
+            last = np.concatenate([x[1] for x in seen[::-1]])
+            order = np.argsort(last, kind="stable")
+            begins = np.flatnonzero(np.diff(last[order], prepend=-2))
+            grads |= {"enter": np.zeros_like(w["enter"]), "carry": carry}
+            grads["enter"][last[order[begins]]] = np.add.reduceat(np.concatenate(entered)[order], begins)
+            count += 1
+            for k, g in grads.items():
+                g = np.clip(g / len(real) * 64, -1, 1)
+                m, v = moments.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
+                m += 0.1 * (g - m)
+                v += 0.01 * (g**2 - v)
+                w[k] -= (rate * m / (1 - 0.9**count) / (np.sqrt(v / (1 - 0.99**count)) + 1e-6)).astype(np.float32)
+        return count
 
     def score(self, units: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log-probability of every token of the texts that begin at ``first``."""
@@ -172,51 +192,100 @@ class GatedModel:
             heapq.heapreplace(lanes, (length + int(sizes[text]), lane))
         steps = max((n for n, _ in lanes), default=0)
         place = np.full((steps, len(held)), -1, np.int64)
+        held.sort(key=lambda texts: -int(sizes[texts].sum()))  # lanes that are done drop off at the end
         for lane, texts in enumerate(held):
             own = np.concatenate([np.arange(first[t], first[t + 1]) for t in texts])
             place[:len(own), lane] = own
+        active = (place >= 0).sum(axis=1).tolist()
         given = np.concatenate([[0], units[:-1]])
         given[first[:-1]] = 0
         out = np.zeros(len(units), np.float64)
         state = np.zeros((len(held), HIDDEN), np.float32)
         for begin in range(0, steps, WINDOW):
             states = []
-            for at in place[begin:begin + WINDOW]:
+            places = [at[:n] for at, n in zip(place[begin:begin + WINDOW], active[begin:begin + WINDOW], strict=True)]
+            for at in places:
                 last = given[at]
-                state = self.step(np.where((last == 0)[:, None], np.float32(0), state), last)[0]
+                state = self.step(np.where((last == 0)[:, None], np.float32(0), state[:len(at)]), last)[0]
                 states.append(state)
-            at = place[begin:begin + WINDOW].ravel()
-            out[at[at >= 0]] = self.output(np.concatenate(states)[at >= 0], units[at[at >= 0]])
+            at = np.concatenate(places)
+            out[at] = self.output(np.concatenate(states), units[at])
         return out
 
 
-def _sampled(docs: DataFrame, most: int) -> list[pa.Array]:
-    """Word hashes and beginnings of the training texts with the smallest hashed keys."""
-    chosen = docs.where("train").select("key", "text").orderBy(F.xxhash64("key")).limit(most)
+def frequent_words(texts: DataFrame, buckets: int) -> Vocabulary:
+    """The most frequent words of all ``texts``; of equally frequent ones those with the smaller hash."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(0))
+            for a, b in slices(offsets):
+                found, times = np.unique(tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])[0], return_counts=True)
+                sets = np.zeros(1, SET)
+                sets["count"] = len(found)
+                yield pack(((found >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), sets,
+                           {"words": found, "times": times.astype("<i8")}, buckets)
+
+    def best(table: pa.Table) -> pa.Table:
+        _, items, times = unpack(table, words="<u8", times="<i8")
+        known, which = np.unique(items.view("<i8"), return_inverse=True)
+        total = np.bincount(which, weights=times).astype(np.int64)
+        first = np.argsort(-total, kind="stable")[:FREQUENT]
+        return pa.table([known[first], total[first]], ["word", "times"])
+
+    rows = (texts.select("text").mapInArrow(tally, "bucket int, sets binary, words binary, times binary")
+            .groupBy("bucket").applyInArrow(best, "word long, times long")
+            .orderBy(F.desc("times"), "word").limit(FREQUENT).collect())
+    hashes = np.array([r.word for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order], order + 1)
+
+
+def _train_round(texts: DataFrame, vocabulary: Vocabulary, model: GatedModel, rate: float) -> None:
+    """Train on all ``texts``: each task goes on from the model's weights, and their mean by tokens replaces these."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, model = shared.value
+        own = GatedModel()
+        own.weights = {k: v.copy() for k, v in model.weights.items()}
+        moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        updates = seen = 0
         for batch in batches:
-            hashes, begin, before = tokens(*text_bytes(batch.column(1)))
-            bounds = list(zip(before.tolist(), before[1:].tolist(), strict=False))
-            yield pa.RecordBatch.from_arrays([pa.array([x[a:b].tobytes() for a, b in bounds], pa.binary())
-                                              for x in (hashes, begin.astype("<i2"))], ["hashes", "begins"])
-
-    return chosen.mapInArrow(read, "hashes binary, begins binary").collect()
-
-
-def learn(docs: DataFrame, most: int = 1500) -> tuple[Vocabulary, GatedModel]:
-    """Frequent words and network from at most ``most`` training texts of ``docs`` (key, text, train)."""
-    found = [(np.frombuffer(r.hashes, np.uint64), np.frombuffer(r.begins, "<i2")) for r in _sampled(docs, most)]
-    seen, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)]), return_counts=True)
-    best = np.argsort(-counts, kind="stable")[:FREQUENT]
-    order = np.argsort(seen[best])
-    vocabulary = Vocabulary(seen[best][order], order + 1)
-    model = GatedModel()
-    parts = [np.zeros(1, np.int64)]
-    for hashes, begin in found:
-        place = vocabulary.places(hashes)
-        parts += [np.where(place >= 0, vocabulary.units[place], FREQUENT + 1 + begin), np.zeros(1, np.int64)]
-    model.train(np.concatenate(parts))
+            data, offsets = text_bytes(batch.column(0))
+            for a, b in slices(offsets):
+                units = vocabulary.texts(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])[0]
+                updates = own.train(units, moments, updates, rate)
+                seen += len(units)
+        if seen:
+            parts = np.array_split(np.concatenate([x.ravel() for x in own.weights.values()]), PARTS)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary()),
+                                              pa.array([seen] * PARTS, pa.int64())], ["part", "weights", "seen"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        seen, total = table.column("seen").to_pylist(), 0.0
+        for values, n in zip(table.column("weights"), seen, strict=True):
+            total = total + np.frombuffer(values.as_py(), "<f4") * np.float64(n)
+        return pa.table([table.column("part")[:1], pa.array([(total / sum(seen)).astype("<f4").tobytes()], pa.binary())],
+                        ["part", "weights"])
+
+    rows = (texts.select("text").mapInArrow(train, "part int, weights binary, seen long")
+            .groupBy("part").applyInArrow(mean, "part int, weights binary").collect())  # one set of weights
+    if rows:
+        flat = np.frombuffer(b"".join(r.weights for r in sorted(rows, key=lambda r: r.part)), "<f4")
+        ends = np.cumsum([x.size for x in model.weights.values()])[:-1]
+        model.weights = {k: x.reshape(v.shape) for (k, v), x in zip(model.weights.items(), np.split(flat, ends), strict=True)}
+
+
+def learn(docs: DataFrame, buckets: int = 64) -> tuple[Vocabulary, GatedModel]:
+    """Frequent words and network from all training texts of ``docs`` (key, text, train).
+
+    Each round trains on its own share of the texts, so that the network sees every text once.
+    """
+    texts = docs.where("train")
+    vocabulary, model = frequent_words(texts, buckets), GatedModel()
+    for k in range(ROUNDS):
+        _train_round(texts.where(F.pmod(F.xxhash64("key"), F.lit(ROUNDS)) == k), vocabulary, model, 0.01 * 0.7**k)
     return vocabulary, model
 
 
@@ -240,10 +309,10 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
     id_type = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.xxhash64(id_col, text_col, train).alias("key"), F.col(id_col).alias("id"),
                        F.col(text_col).alias("text"), F.coalesce(F.col(train), F.lit(False)).alias("train"))
-    vocabulary, model = learn(docs)
-    shared = spark.sparkContext.broadcast((vocabulary, model))  # sizes are constants of this module
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(64, size >> 26)
+    vocabulary, model = learn(docs, buckets)
+    shared = spark.sparkContext.broadcast((vocabulary, model))  # sizes are constants of this module
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value[0]

@@ -131,6 +131,19 @@ def test_likelihoods_are_probabilities_and_base_scores_exact(docs, rows):
         assert r.base_score == pytest.approx(expected[r.doc_id][2]) and r.score < 0
 
 
+def test_language_model_learns_from_every_training_text(spark):
+    from pyspark.sql import functions as F
+
+    texts = [f"w{i} " * (2 if i % 5 == 0 else 1) for i in range(2500)]  # the 500 most frequent words lie in a text each
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").withColumn("train", F.lit(True))
+    vocabulary, model = language_model.learn(docs.repartition(3))
+    data = " ".join(texts[::5]).encode()
+    place = vocabulary.places(language_model.tokens(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0])
+    assert (place >= 0).all()
+    entered = model.weights["enter"] != language_model.GatedModel().weights["enter"]
+    assert entered.any(axis=1)[vocabulary.units[place]].all()  # only units met in training change
+
+
 def test_highest_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).round(1)
