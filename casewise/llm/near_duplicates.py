@@ -13,12 +13,13 @@ of their union. All texts of one set count as one. The join runs in steps:
    compared by bitmap signatures, whose bit counts bound the overlap from
    above, and the rest by exact intersection of sorted arrays. Sets that are
    already connected aren't compared, and all tiles of a large group get its
-   most typical set, which connects most of it; then only the sets that are
-   still apart meet the group's other tiles.
+   most typical set, which connects most of it. The sets that are still apart
+   from the main part then meet all others of similar size, two tiles a task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from casewise.llm.words import mix, shingle_hashes, slices, text_bytes, word_has
 from casewise.operators.graph import connected_components
 from casewise.session import stored
 
-TILE = 512  # sets compared in one task
+TILE = 512  # sets in a tile, about; a task compares one or two tiles
 SIGNATURE_BITS = 2048
 
 
@@ -111,9 +112,13 @@ def candidate_sets(docs: DataFrame, text_col: str, percent: int, buckets: int) -
 
 
 def tile_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], labels: np.ndarray,
-               percent: int = 75) -> list[tuple[int, int]]:
-    """Links that connect the tile's sets as far as their similarities do; equal labels are connected already."""
+               sides: np.ndarray, percent: int = 75) -> list[tuple[int, int]]:
+    """Links that connect the sets as far as their similarities do; equal labels are connected already.
+
+    Sets of side 0 are all compared; those of other sides only with another side's.
+    """
     order = np.argsort(sizes, kind="stable")
+    sides = sides[order]
     ids, sizes, labels = ids[order], sizes[order].astype(np.int64), np.unique(labels[order], return_inverse=True)[1]
     sets = [sets[i] for i in order]
     own = sizes - np.array([len(x) for x in sets])
@@ -123,7 +128,7 @@ def tile_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], label
     links = []
     for i in range(len(ids) - 1):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")  # the band of sizes that can link
-        near = i + 1 + np.flatnonzero(labels[i + 1:end] != labels[i])
+        near = i + 1 + np.flatnonzero((labels[i + 1:end] != labels[i]) & ((sides[i + 1:end] != sides[i]) | (sides[i] == 0)))
         if not len(near):
             continue
         apart = np.bitwise_count(marks[near] ^ marks[i]).sum(axis=1, dtype=np.int64) + own[near] + own[i]
@@ -140,18 +145,38 @@ def tile_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], label
 
 
 def _compare(members: DataFrame, percent: int) -> DataFrame:
-    """Links within the tiles of ``members``, which are known by ``group`` and ``tile``."""
+    """Links among the ``members`` of each ``group`` and ``tile``, as far as their ``side`` allows."""
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, "<u8") for x in table.column("items").to_pylist()]
         links = tile_links(table.column("id").to_numpy(), table.column("size").to_numpy(), sets,
-                           table.column("label").to_numpy(), percent)
+                           table.column("label").to_numpy(), table.column("side").to_numpy(), percent)
         return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["node", "key"])
 
-    return (members.select("group", "tile", "id", "size", "items", "label").groupBy("group", "tile")
+    return (members.select("group", "tile", "id", "size", "items", "label", "side").groupBy("group", "tile")
             .applyInArrow(compare, "node long, key long"))
 
 
+def _pair_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """Members of large groups, once for each pair of tiles in which they meet sets that they may still link with.
+
+    Every two sets of a group meet once, unless both have the label ``main`` or their sizes rule a link out.
+    """
+    # Linked sets lie in the same or in neighbouring bands; the small excess makes up for rounding.
+    width = max(math.log(100 / percent), 0.01) * (1 + 1e-9)
+    band, apart = F.floor(F.log("size") / width), (F.col("label") != F.col("main")).cast("long")
+    members = members.select("group", "id", "size", "items", "label", (2 * band + apart).alias("block"))
+    blocks = members.groupBy("group", "block").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    meets = blocks.join(blocks.toDF("group", "_block", "_tiles"), "group").where(
+        "abs(block div 2 - _block div 2) <= 1 AND (block % 2 = 1 OR _block % 2 = 1)")
+    own = F.shiftleft("block", 32) + F.pmod(F.xxhash64("id"), F.col("tiles"))
+    others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1), lambda t: F.shiftleft("_block", 32) + t)
+    met = members.join(meets, ["group", "block"]).select(
+        "group", "id", "size", "items", "label", own.alias("own"), F.explode(others).alias("other"))
+    return met.withColumn("tile", F.struct(F.least("own", "other"), F.greatest("own", "other"))).withColumn(
+        "side", F.signum(F.col("own") - F.col("other")).cast("int"))
+
+
 def _connect(links: DataFrame) -> DataFrame:
     """(id, label) of all linked sets."""
     both = links.union(links.select("key", "key"))  # a link's key is a set too
@@ -171,8 +196,8 @@ def link_sets(candidates: DataFrame, percent: int = 75) -> DataFrame:
                      .withColumn("own", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")), "near-duplicate-members")
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
     spread = F.when(F.col("id") == F.col("typical"), every).otherwise(F.array("own"))
-    links = stored(_compare(members.withColumn("label", F.col("id")).withColumn("tile", F.explode(spread)), percent),
-                   "near-duplicate-links")
+    tiles = members.withColumn("label", F.col("id")).withColumn("tile", F.explode(spread)).withColumn("side", F.lit(0))
+    links = stored(_compare(tiles, percent), "near-duplicate-links")
     labels = _connect(links)
     large = members.where("tiles > 1")
     if large.isEmpty():
@@ -181,9 +206,7 @@ def link_sets(candidates: DataFrame, percent: int = 75) -> DataFrame:
                    "near-duplicate-tiles")
     main = (large.groupBy("group", "label").count().groupBy("group")
             .agg(F.max(F.struct("count", "label")).alias("_main")).select("group", F.col("_main.label").alias("main")))
-    spread = F.when(F.col("label") == F.col("main"), F.array("own")).otherwise(every)
-    rest = _compare(large.join(main, "group").withColumn("tile", F.explode(spread)), percent)
-    return _connect(links.union(rest))
+    return _connect(links.union(_compare(_pair_tiles(large.join(main, "group"), percent), percent)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:

@@ -90,6 +90,31 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch):
         assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_sets_that_stay_apart_meet_once_in_small_tasks(spark, monkeypatch):
+    # 240 sets of one group that share half of their shingles; only the first two link.
+    sets = [np.array([*range(50), *range(1000 * max(i, 1), 1000 * max(i, 1) + 50)], "<u8") for i in range(240)]
+    sets[0][-1] += 1
+    rows = [(i, 100, bytearray(x.tobytes()), 1.0, [1]) for i, x in enumerate(sets)]
+    tasks, compare = [], near_duplicates._compare
+
+    def watched(members, percent):
+        tasks.append(members.drop("items").collect())
+        return compare(members, percent)
+
+    monkeypatch.setattr(near_duplicates, "TILE", 40)
+    monkeypatch.setattr(near_duplicates, "_compare", watched)
+    found = near_duplicates.link_sets(spark.createDataFrame(
+        rows, "id long, size int, items binary, weight double, first array<long>")).collect()
+    assert {r.id: r.label for r in found if r.id < 2} == {0: 0, 1: 0} and all(r.id == r.label for r in found if r.id > 1)
+    held = collections.defaultdict(list)
+    for r in tasks[1]:
+        held[r.tile].append(r)
+    assert max(map(len, held.values())) <= 3 * 40  # two tiles, dealt by hash
+    met = collections.Counter((a.id, b.id) for x in held.values() for a in x for b in x
+                              if a.id < b.id and (a.side != b.side or a.side == 0))
+    assert set(met.values()) == {1} and len(met) >= 240 * 239 // 2 - 1
+
+
 @pytest.mark.parametrize("many", [500, 1])
 def test_repeated_bytes_equal_a_count_of_all_windows(docs, rows, many, monkeypatch):
     monkeypatch.setattr(repeated_text, "MANY", many)
