@@ -31,7 +31,7 @@ _SEPARATORS = regex.compile("[\x1c-\x1f]")  # str.split takes these for white sp
 _CACHED_WORDS = 200_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = iter(range(256, 512))
@@ -129,7 +129,7 @@ class BpeCodec:
         ids = np.array([[self.vocabulary[a], self.vocabulary[b]] for a, b in pairs], np.int64).reshape(-1, 2)
         merged = np.array([self.vocabulary[a + b] for a, b in pairs], np.int64)
         self.merger = PairMerger(ids, merged, len(self.names))
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([self.vocabulary[x] for x in letters], np.int64)
         self.final = np.array([self.vocabulary[x + self.suffix] for x in letters], np.int64)
         self.cache: dict[str, bytes] = {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: An owner of items: its id, a number that goes with it, and how many items follow.
 SET = np.dtype([("id", "<i8"), ("size", "<i4"), ("count", "<i4")])
@@ -30,3 +31,8 @@ def unpack(table: pa.Table, **items: str) -> tuple[np.ndarray, ...]:
     """The rows of a bucket as arrays again."""
     return tuple(np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
                  for name, kind in {"sets": SET, **items}.items())
+
+
+def tree_sum(parts: DataFrame, kind: type) -> np.ndarray:
+    """The sum of arrays that tasks return as one binary column, added up in the tasks as a tree."""
+    return parts.rdd.map(lambda row: np.frombuffer(row[0], kind)).treeReduce(np.add, depth=4)
