@@ -83,6 +83,13 @@ def hours_between(start, end) -> Column:
     return hour_index(end) - hour_index(start)
 
 
+def microseconds_between(start: str, end: str) -> Column:
+    """Exact time from one column to another, both without zone, so daylight-saving changes never enter."""
+    day = [f"hour({c}) * 3600000000 + minute({c}) * 60000000L + cast(extract(SECOND FROM {c}) * 1000000 AS bigint)"
+           for c in (start, end)]
+    return F.expr(f"datediff({end}, {start}) * 86400000000 + ({day[1]}) - ({day[0]})")
+
+
 def round_half_up(x: Column, digits: int = 0) -> Column:
     """Round halves away from zero (Spark's ``round``)."""
     return F.round(x, digits)

@@ -149,3 +149,34 @@ def household_identity_components(spark: SparkSession, source) -> DataFrame:
         "household_id", F.coalesce("component", "patient_id"))
     sizes = labelled.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
     return labelled.join(sizes, "household_id").select("patient_id", "household_id", "household_size")
+
+
+# Retired speciality codes, which the code names still list.
+RETIRED_SPECIALITIES = [str(i) for i in range(1, 14)]
+
+
+def hospital_speciality_directory(spark: SparkSession, source, renewal: int = 9) -> DataFrame:
+    """Specialities granted to each hospital in one renewal cycle, with their number and the hospital's district and state."""
+    t = warehouse(spark, source)
+    names = t.code_names.where(~F.col("cmb_dtl_id").isin(RETIRED_SPECIALITIES)).select(
+        F.col("cmb_dtl_id").alias("speciality_id"), F.col("cmb_dtl_name").alias("speciality_name"))
+    granted = (t.hospital_specialities.where((F.col("renewal") == renewal) & (F.col("is_active_flg") == "Y"))
+               .select("hosp_id", F.trim("speciality_id").alias("speciality_id")).distinct().join(names, "speciality_id"))
+    counts = granted.groupBy("hosp_id").agg(F.count(F.lit(1)).alias("speciality_count"))
+    districts = t.locations.select(F.col("loc_id").alias("dist_id"), F.col("loc_name").alias("district_name"),
+                                   F.col("loc_parnt_id").alias("_state"))
+    states = t.locations.select(F.col("loc_id").alias("_state"), F.col("loc_name").alias("state_name"))
+    return (t.hospitals.select("hosp_id", "hosp_name", "dist_id").join(granted, "hosp_id").join(counts, "hosp_id")
+            .join(districts, "dist_id", "left").join(states, "_state", "left")
+            .select("hosp_id", "hosp_name", "district_name", "state_name", "speciality_id", "speciality_name", "speciality_count"))
+
+
+HOSPITAL_SPECIALITY_DIRECTORY_SQL = """
+SELECT h.hosp_id, h.hosp_name, d.loc_name AS district_name, s.loc_name AS state_name, n.cmb_dtl_id AS speciality_id,
+       n.cmb_dtl_name AS speciality_name, count(*) OVER (PARTITION BY h.hosp_id) AS speciality_count
+FROM hospitals h JOIN code_names n ON EXISTS (
+    SELECT 1 FROM hospital_specialities g WHERE g.hosp_id = h.hosp_id AND trim(g.speciality_id) = n.cmb_dtl_id
+                                          AND g.renewal = 9 AND g.is_active_flg = 'Y')
+LEFT JOIN locations d ON d.loc_id = h.dist_id LEFT JOIN locations s ON s.loc_id = d.loc_parnt_id
+WHERE try_cast(n.cmb_dtl_id AS INTEGER) IS NULL OR try_cast(n.cmb_dtl_id AS INTEGER) NOT BETWEEN 1 AND 13
+"""

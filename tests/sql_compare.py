@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame
 
 TABLES = ["locations", "hospitals", "staff_users", "staff_assignments", "procedures", "status_groups", "patients",
-          "cases", "case_lines", "case_audit", "followups", "card_registry"]
+          "cases", "case_lines", "case_audit", "followups", "card_registry", "code_names", "empanelment_applications",
+          "hospital_specialities", "chronic_cases"]
 
 _SPARK_TO_DUCK = {
     "string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "date": "DATE",
