@@ -56,23 +56,23 @@ def chronic_case_register(spark: SparkSession, source) -> DataFrame:
                                    F.col("dist_id").alias("hospital_district_code"),
                                    F.when(F.col("hosp_type") == "C", "Corporate")
                                    .when(F.col("hosp_type") == "G", "Government").alias("hospital_type"))
-    patients = t.chronic_patients.select(
-        "chronic_id", F.col("card_no").alias("patient_card_no"),
-        key_parent("card_no").alias("patient_family_card_no"), F.col("name").alias("patient_name"), "employee_no",
+    patients = cases.select(
+        "*", F.col("card_no").alias("patient_card_no"),
+        key_parent("card_no").alias("patient_family_card_no"), F.col("name").alias("patient_name"),
         F.when(F.col("card_type") == "P", "Pensioner").when(F.col("card_type") == "E", "Employee")
         .alias("patient_type"),
         F.when(F.col("relation").isNull(), F.lit(None).cast("int"))
         .when(F.col("relation") == "0", F.lit(0)).otherwise(F.lit(1)).alias("is_dependent"),
-        "age", F.when(F.col("gender") == "M", "Male").when(F.col("gender") == "F", "Female").otherwise("")
-        .alias("gender"), F.col("district_code").alias("patient_district_code"),
-        F.col("post_dist").alias("posting_district_code"), "card_type")
+        F.when(F.col("gender") == "M", "Male").when(F.col("gender") == "F", "Female").otherwise("").alias("_gender"),
+        F.col("district_code").alias("patient_district_code"),
+        F.col("post_dist").alias("posting_district_code")).drop("gender").withColumnRenamed("_gender", "gender")
     hosp_geo = district_and_state(t.locations, "hospital_district_code", "hospital_district", "hospital_state")
     home_geo = district_and_state(t.locations, "patient_district_code", "patient_district", "patient_state")
     post_geo = district_and_state(t.locations, "posting_district_code", "posting_district", "posting_state")
     names = t.code_names.select(F.col("cmb_dtl_id").alias("chronic_status"),
                                 F.col("cmb_dtl_name").alias("chronic_status_name"))
-    rows = (cases.join(hospitals, "hosp_code", "left").join(hosp_geo, "hospital_district_code", "left")
-            .join(patients, "chronic_id", "left").join(home_geo, "patient_district_code", "left")
+    rows = (patients.join(hospitals, "hosp_code", "left").join(hosp_geo, "hospital_district_code", "left")
+            .join(home_geo, "patient_district_code", "left")
             .join(post_geo, "posting_district_code", "left").join(names, "chronic_status", "left"))
     final_district = (F.when(F.col("card_type") == "P", F.col("patient_district"))
                       .when(F.col("card_type") == "E", F.col("posting_district")))

@@ -2,17 +2,18 @@
 
 ``rebuild_reports`` recomputes every report of ``REPORTS`` from the current
 tables and stores it under ``<target>/<report>``, stamped with the run time
-in ``last_refreshed_dt``. The new version is written beside the previous one and
-takes its place once it is whole, so a report that fails keeps its old rows. Work many reports share (the set of cases that
+in ``last_refreshed_dt``. Each report is a versioned store: readers
+(``read_report``) find the version before until the new one is whole, and a
+report that fails keeps its old rows. Work many reports share (the set of cases that
 reached approval, a pass over the whole action log) is computed once per
 rebuild, stored under ``<target>/_shared`` and handed to every report. Reports are independent Spark jobs; a few run
 at once from driver threads so small reports do not leave the cluster idle.
 
-``report_freshness`` reads the stored reports back and gives, per report,
-the latest stamp, the row count and a status: ``fresh`` when stamped by the
-given run, ``stale`` when older, ``empty`` when stored without rows,
-``missing`` when never stored and ``failed`` when the run could not rebuild
-it (the error text is kept; a failing report does not stop the others).
+``report_freshness`` gives, per report, the latest stamp, the row count and a
+status: ``fresh`` when stamped by the given run, ``stale`` when older, ``empty``
+when stored without rows, ``missing`` when never stored and ``failed`` when the run could not rebuild
+it (the error text is kept; a failing report does not stop the others). It reads
+only the small version files, so it costs the same however large the reports are.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 
 from casewise.functions.calendar import as_timestamp
 from casewise.operators.status import acted, reached_group
-from casewise.plans import (activity, allowance, backlog, cohorts, directory, flows, followups, lifecycle, registry,
-                            rosters, screening, turnaround)
+from casewise.plans import (activity, allowance, applications, backlog, chronic, cohorts, directory, flows, followups,
+                            integrity, lifecycle, movement, registry, rosters, screening, spending, turnaround)
 from casewise.plans import rules as R
-from casewise.session import path_exists, path_join, replace_table, scratch_path
+from casewise.session import path_join, scratch_path
 from casewise.sources import Warehouse, warehouse
+from casewise.sources.versions import VersionedStore
 
 STAMP = "last_refreshed_dt"
 
@@ -113,6 +115,16 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "claim_amount_band_counts": lifecycle.claim_amount_band_counts,
     "hospital_speciality_usage": rosters.hospital_speciality_usage,
     "forwarding_delay_details": turnaround.forwarding_delay_details,
+    "reviewer_latest_by_action": activity.reviewer_latest_by_action,
+    "claims_backlog_history": movement.claims_backlog_history,
+    "case_action_transitions": movement.case_action_transitions,
+    "claims_spend_rollup": spending.claims_spend_rollup,
+    "hospital_price_index": spending.hospital_price_index,
+    "reference_integrity_report": integrity.reference_integrity_report,
+    "hospital_speciality_directory": directory.hospital_speciality_directory,
+    "empanelment_backlog": applications.empanelment_backlog,
+    "chronic_backlog": chronic.chronic_backlog,
+    "chronic_case_register": chronic.chronic_case_register,
 }
 
 
@@ -137,8 +149,14 @@ PARTITION_COLUMNS = {
 
 
 def store_report(df: DataFrame, target: str, name: str, stamp: str) -> None:
-    """Replace the stored report by ``df`` stamped with the run time, once it is written whole."""
-    replace_table(df.withColumn(STAMP, as_timestamp(stamp)), path_join(target, name), PARTITION_COLUMNS.get(name))
+    """Make ``df``, stamped with the run time, the current version of the stored report."""
+    VersionedStore(df.sparkSession, path_join(target, name)).replace(
+        df.withColumn(STAMP, as_timestamp(stamp)), PARTITION_COLUMNS.get(name), stamp=stamp)
+
+
+def read_report(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The current version of a stored report."""
+    return VersionedStore(spark, path_join(target, name)).read()
 
 
 def shared_tables(spark: SparkSession, source, folder: str) -> Warehouse:
@@ -151,8 +169,9 @@ def shared_tables(spark: SparkSession, source, folder: str) -> Warehouse:
               f"acted_{R.ALLOWANCE_PAID}": acted(t, [R.ALLOWANCE_PAID])}
     stored = {}
     for name, df in shared.items():
-        df.write.mode("overwrite").parquet(path_join(folder, name))
-        stored[name] = spark.read.parquet(path_join(folder, name))
+        store = VersionedStore(spark, path_join(folder, name))
+        store.replace(df)
+        stored[name] = store.read()
     return t.with_tables(**stored)
 
 
@@ -190,17 +209,19 @@ def report_freshness(spark: SparkSession, target: str, reports: Sequence[str] |
     errors = errors or {}
     parts = []
     for name in reports or REPORTS:
-        path, error = path_join(target, name), errors.get(name)
-        latest, rows = None, None
-        try:  # a report that can't be read doesn't hide the others
-            if path_exists(spark, path):
-                latest, rows = spark.read.parquet(path).agg(F.max(STAMP), F.count(F.lit(1))).first()
-        except Exception as exc:
-            error = error or f"{type(exc).__name__}: {exc}"
-        parts.append((name, latest, rows, error))
+        version = VersionedStore(spark, path_join(target, name)).current() or {"stamp": None, "rows": None}
+        latest = version["stamp"] and dt.datetime.fromisoformat(version["stamp"])
+        parts.append((name, latest, version["rows"], errors.get(name)))
     out = spark.createDataFrame(parts, f"report string, {STAMP} timestamp_ntz, rows bigint, error string")
     fresh = F.col(STAMP) == as_timestamp(expected) if expected else F.lit(True)
     status = (F.when(F.col("error").isNotNull(), "failed").when(F.col("rows").isNull(), "missing")
               .when(F.col("rows") == 0, "empty")
               .when(fresh, "fresh").otherwise("stale"))
     return out.withColumn("status", status)
+
+
+def rebuilt_report_freshness(spark: SparkSession, source) -> DataFrame:
+    """What a probe finds after a rebuild of all reports into a new folder."""
+    target = scratch_path(spark, "reports")
+    rebuild_reports(spark, source, target)
+    return report_freshness(spark, target).select("report", STAMP, "rows", "status")

@@ -14,7 +14,7 @@ each row is checked:
 
 Rows with any reason go to ``<target>/quarantine/<table>`` with the reasons
 joined by ``;`` and their raw values as text; the rest, cast, go to
-``<target>/curated/<table>``. Every check is a column expression, a grouped
+``<target>/curated/<table>``. Both are versioned stores (``VersionedStore.read``). Every check is a column expression, a grouped
 count on the key or an anti-join on case_id, so nothing is collected and the
 work spreads over the cluster; exact repeats of keyed tables are folded with
 ``dropDuplicates`` before the key check.
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from casewise.session import path_join, scratch_path, stored
 from casewise.sources.schemas import PRIMARY_KEYS, REQUIRED, SCHEMAS
+from casewise.sources.versions import VersionedStore
 
 CASE_TABLES = ["cases", "patients", "case_lines", "case_audit", "followups"]
 CHILDREN_OF_CASES = ("case_lines", "case_audit", "followups")
@@ -98,16 +99,16 @@ def ingest_case_extracts(spark: SparkSession, raw_root: str, target: str | None
         if table in PRIMARY_KEYS:
             checked = flag_duplicate_keys(checked, PRIMARY_KEYS[table], [f"_raw_{c}" for c in columns])
         if table in CHILDREN_OF_CASES and "cases" in order:
-            curated_cases = spark.read.parquet(path_join(target, "curated", "cases"))
-            checked = flag_orphans(checked, curated_cases)
+            checked = flag_orphans(checked, VersionedStore(spark, path_join(target, "curated", "cases")).read())
         checked = stored(checked, f"ingest-{table}")
         good = F.size(REASONS) == 0
-        checked.filter(good).select(*columns).write.mode("overwrite").parquet(path_join(target, "curated", table))
-        (checked.filter(~good)
-         .select(*[F.col(f"_raw_{c}").alias(c) for c in columns], F.array_join(REASONS, ";").alias("reasons"))
-         .write.mode("overwrite").parquet(path_join(target, "quarantine", table)))
-        curated = spark.read.parquet(path_join(target, "curated", table))
-        quarantined = spark.read.parquet(path_join(target, "quarantine", table))
+        bad = checked.filter(~good).select(*[F.col(f"_raw_{c}").alias(c) for c in columns],
+                                           F.array_join(REASONS, ";").alias("reasons"))
+        # A failed write leaves the tables of the run before in place.
+        stores = [VersionedStore(spark, path_join(target, kind, table)) for kind in ("curated", "quarantine")]
+        for store, rows in zip(stores, (checked.filter(good).select(*columns), bad), strict=True):
+            store.replace(rows)
+        curated, quarantined = (store.read() for store in stores)
         folded = raw.count() - checked.count()
         if folded:
             summaries.append(spark.createDataFrame([(table, "folded", "exact_repeat", folded)],

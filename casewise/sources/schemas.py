@@ -52,13 +52,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "card_registry": _schema(("householdcardno", S), ("uhid_value", S), ("district_name", S), ("list_name", S)),
     # Tables of the wider warehouse that some reports read when present.
     "code_names": _schema(("cmb_dtl_id", S), ("cmb_dtl_name", S)),
-    "empanelment_applications": _schema(("hospinfo_id", S), ("hosp_name", S), ("hosp_bed_strength", INT),
-                                        ("status", S), ("enhanced_status", S), ("upd_dt", TS)),
+    "empanelment_applications": _schema(("hospinfo_id", S), ("hosp_id", S), ("hosp_name", S), ("hosp_bed_strength", INT),
+                                        ("mandal", S), ("status", S), ("enhanced_status", S), ("upd_dt", TS)),
     "chronic_cases": _schema(("chronic_id", S), ("chronic_no", S), ("hosp_code", S), ("chronic_status", S),
                              ("chronic_regn_date", TS), ("pck_appv_amt", AMT), ("tot_pckg_amt", AMT),
-                             ("claim_amount", AMT), ("clm_sub_dt", TS), ("consultation_amt", AMT), ("lst_upd_dt", TS)),
-    "chronic_patients": _schema(("chronic_id", S), ("card_no", S), ("employee_no", S), ("name", S), ("card_type", S),
-                                ("age", INT), ("gender", S), ("district_code", S), ("post_dist", S), ("relation", S)),
+                             ("claim_amount", AMT), ("consultation_amt", AMT), ("clm_sub_dt", TS), ("lst_upd_dt", TS),
+                             ("card_no", S), ("employee_no", S), ("name", S), ("card_type", S), ("relation", S),
+                             ("age", INT), ("gender", S), ("district_code", S), ("post_dist", S)),
     "grievances": _schema(("gr_seq_id", S), ("case_id", S), ("hosp_id", S), ("gr_source", S), ("type_of_gr", S),
                           ("gr_nature", S), ("gr_status", S), ("call_type", S), ("gr_on_role", S), ("gr_on_usr", S),
                           ("crt_usr", S), ("lst_upd_usr", S), ("crt_dt", TS), ("amount_of_moneycollected", AMT)),

@@ -21,6 +21,10 @@ def ts(text):
     return dt.datetime.fromisoformat(text)
 
 
+def _case(number, status, registered, changed, patient):
+    return (number, f"N{number}", "H1", status, ts(registered), None, None, None, None, None, ts(changed), *patient)
+
+
 @pytest.fixture(scope="module")
 def root(spark):
     folder = tempfile.mkdtemp(prefix="wider-")
@@ -30,19 +34,17 @@ def root(spark):
         "hospitals": [("H1", "Hospital One", "C", None, "D1", "Y", None, 100)],
         "code_names": [("CD466", "Inspection assigned"), ("CD404", "Pending with executive")],
         "empanelment_applications": [
-            ("A1", "Hosp A1", 50, "CD466", None, ts("2026-11-26 00:00:00")),
-            ("A2", "Hosp A2", 60, "CD385", "CD2001", ts("2026-11-28 12:00:00")),
-            ("A3", "Hosp A3", 70, "CD4457", None, ts("2026-11-30 00:30:00")),
-            ("A4", "Hosp A4", 80, "CD999", None, ts("2026-11-01 00:00:00")),
-            ("A5", "Hosp A5", 90, "CD466", None, ts("2026-11-23 00:00:00"))],
+            ("A1", "H1", "Hosp A1", 50, "M1", "CD466", None, ts("2026-11-26 00:00:00")),
+            ("A2", None, "Hosp A2", 60, None, "CD385", "CD2001", ts("2026-11-28 12:00:00")),
+            ("A3", None, "Hosp A3", 70, None, "CD4457", None, ts("2026-11-30 00:30:00")),
+            ("A4", None, "Hosp A4", 80, None, "CD999", None, ts("2026-11-01 00:00:00")),
+            ("A5", None, "Hosp A5", 90, None, "CD466", None, ts("2026-11-23 00:00:00"))],
         "chronic_cases": [
-            ("C1", "N1", "H1", "CD404", ts("2025-05-01 00:00:00"), None, None, None, None, None, ts("2026-11-28 00:00:00")),
-            ("C1", "N1", "H1", "CD404", ts("2025-05-01 00:00:00"), None, None, None, None, None, ts("2026-11-28 00:00:00")),
-            ("C2", "N2", "H1", "CD407", ts("2026-02-01 00:00:00"), None, None, None, None, None, ts("2026-11-01 00:00:00")),
-            ("C3", "N3", "H1", "CD409", ts("2026-06-01 00:00:00"), None, None, None, None, None, ts("2026-11-24 00:00:00")),
-            ("C4", "N4", "H1", "CD4", ts("2026-06-01 00:00:00"), None, None, None, None, None, ts("2026-11-24 00:00:00"))],
-        "chronic_patients": [("C1", "F1/1", "E1", "Made Up One", "P", 60, "F", "D1", "D2", "0"),
-                             ("C2", "F2/2", "E2", "Made Up Two", "E", 40, "M", "D1", "D2", "3")],
+            _case("C1", "CD404", "2025-05-01", "2026-11-28", ("F1/1", "E1", "Made Up One", "P", "0", 60, "F", "D1", "D2")),
+            _case("C1", "CD404", "2025-05-01", "2026-11-28", ("F1/1", "E1", "Made Up One", "P", "0", 60, "F", "D1", "D2")),
+            _case("C2", "CD407", "2026-02-01", "2026-11-01", ("F2/2", "E2", "Made Up Two", "E", "3", 40, "M", "D1", "D2")),
+            _case("C3", "CD409", "2026-06-01", "2026-11-24", (None,) * 9),
+            _case("C4", "CD4", "2026-06-01", "2026-11-24", (None,) * 9)],
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casewise.sources.ingest import ingest_case_extracts
 from casewise.sources.schemas import SCHEMAS
+from casewise.sources.versions import VersionedStore
 
 T = dt.datetime(2024, 5, 1, 10, 0, 0)
 
@@ -56,10 +57,10 @@ def test_ingest_quarantines_with_reasons(spark):
     assert summary[("case_audit", "quarantined", "orphan_case")] == 1
     assert summary[("case_audit", "quarantined", "missing:act_id")] == 1
 
-    curated = spark.read.parquet(os.path.join(target, "curated", "cases"))
+    curated = VersionedStore(spark, os.path.join(target, "curated", "cases")).read()
     assert curated.schema == SCHEMAS["cases"]
     assert sorted(r.case_id for r in curated.collect()) == ["C1", "C4"]
-    bad = spark.read.parquet(os.path.join(target, "quarantine", "cases"))
+    bad = VersionedStore(spark, os.path.join(target, "quarantine", "cases")).read()
     assert bad.filter(F.col("case_id") == "C2").first().tot_pckg_amt == "abc"
 
 

@@ -4,7 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from casewise.plans.refresh import REPORTS, build_report, rebuild_reports, report_freshness
+from casewise.plans.refresh import REPORTS, build_report, read_report, rebuild_reports, report_freshness
+from casewise.sources.versions import VersionedStore
 
 FIRST = "2026-12-01 00:00:00"
 SECOND = "2026-12-02 00:00:00"
@@ -22,7 +23,7 @@ def test_rebuild_overwrites_and_probes(spark, sf_small):
     assert probe["registry_card_union"].status == "stale"
     assert probe["never_stored"].status == "missing"
 
-    stored = spark.read.parquet(f"{target}/preauth_backlog_matrix")
+    stored = read_report(spark, target, "preauth_backlog_matrix")
     assert stored.select("last_refreshed_dt").distinct().count() == 1
     live = build_report(spark, "preauth_backlog_matrix", sf_small, SECOND)
     assert sorted(stored.drop("last_refreshed_dt").collect()) == sorted(live.collect())
@@ -41,9 +42,10 @@ def test_large_reports_are_stored_by_fiscal_year(spark, sf_small):
 
     target = tempfile.mkdtemp(prefix="reports-")
     rebuild_reports(spark, sf_small, target, FIRST, ["case_lifecycle_wide"])
-    folders = [d for d in os.listdir(f"{target}/case_lifecycle_wide") if d.startswith("case_regn_fy=")]
+    (rows,) = VersionedStore(spark, f"{target}/case_lifecycle_wide").current()["folders"]
+    folders = [d for d in os.listdir(f"{target}/case_lifecycle_wide/{rows}") if d.startswith("case_regn_fy=")]
     assert len(folders) > 1
-    stored = spark.read.parquet(f"{target}/case_lifecycle_wide")
+    stored = read_report(spark, target, "case_lifecycle_wide")
     live = build_report(spark, "case_lifecycle_wide", sf_small, FIRST)
     assert stored.count() == live.count()
     assert stored.filter(F.col("case_regn_fy") == "FY23-24").count() == live.filter(
@@ -72,7 +74,7 @@ def test_shared_tables_give_the_live_result(spark, sf_small):
     names = ["allowance_eligible_paid", "govt_hospital_deliveries", "chemo_gap_days"]
     rebuild_reports(spark, sf_small, target, FIRST, names)
     for name in names:
-        stored = spark.read.parquet(f"{target}/{name}").drop("last_refreshed_dt")
+        stored = read_report(spark, target, name).drop("last_refreshed_dt")
         live = build_report(spark, name, sf_small, FIRST)
         assert sorted(map(str, stored.collect())) == sorted(map(str, live.select(*stored.columns).collect()))
 

@@ -12,6 +12,7 @@ from casewise.plans import actionlog, allowance, refresh
 from casewise.session import replace_table
 from casewise.sources.ingest import ingest_case_extracts
 from casewise.sources.schemas import SCHEMAS
+from casewise.sources.versions import VersionedStore
 from casewise.streaming.changelog import read_changes, write_batch
 
 
@@ -28,7 +29,7 @@ def test_a_failed_write_keeps_the_old_table(spark, tmp_path):
 def test_a_report_that_fails_in_a_task_is_listed_and_keeps_its_rows(spark, sf_small, tmp_path, monkeypatch):
     names, target = ["hospital_directory", "active_coordinators"], str(tmp_path / "reports")
     refresh.rebuild_reports(spark, sf_small, target, "2026-12-01 00:00:00", names)
-    rows = spark.read.parquet(f"{target}/hospital_directory").count()
+    rows = refresh.read_report(spark, target, "hospital_directory").count()
     monkeypatch.setitem(refresh.REPORTS, "hospital_directory", lambda spark, source: spark.range(3).select(
         F.raise_error(F.lit("on purpose")).cast("long").alias("id")))
     found = {r.report: r for r in refresh.rebuild_reports(spark, sf_small, target, "2026-12-02 00:00:00", names).collect()}
@@ -50,7 +51,7 @@ def test_ingest_accounts_for_every_row(spark, tmp_path):
     schema = ", ".join(f"`{c}` string" for c in columns)
     spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], schema).write.parquet(str(tmp_path / "raw/cases.parquet"))
     ingest_case_extracts(spark, str(tmp_path / "raw"), str(tmp_path / "out"), ["cases"])
-    kept = [spark.read.parquet(str(tmp_path / "out" / x / "cases")).count() for x in ("curated", "quarantine")]
+    kept = [VersionedStore(spark, str(tmp_path / "out" / x / "cases")).read().count() for x in ("curated", "quarantine")]
     assert sum(kept) == 3  # one row repeats another exactly
 
 
