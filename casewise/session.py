@@ -83,6 +83,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it doesn't exist."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [x.getPath().getName() for x in files.listStatus(hadoop)] if files.exists(hadoop) else []
+
+
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Store ``df`` at ``path`` so that a failed write leaves the old table in place.
 

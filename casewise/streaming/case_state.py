@@ -1,157 +1,54 @@
 """Per-case state over the action log as it arrives.
 
-Three streaming jobs read the log (``sources.feeds.read_action_feed``) and keep
-a small state per case with ``applyInPandasWithState``:
-
-* ``latest_case_action`` — the case's latest action time and every distinct
-  (act_id, act_by) logged at that time. A late row with a greater time
-  replaces the set; a row at the same time joins it.
-* ``current_status_counts`` — the case's current code (greatest crt_dt, then
-  act_order, then act_id). A change emits -1 for the old code and +1 for the
-  new one, so the per-code totals are sums of deltas.
-* ``hourly_action_counts`` — fingerprints of the rows the case has shown and
-  the (hour, act_id) pairs it has appeared in. Only unseen rows count, so
-  exact repeats never add to ``n_actions``, and a case adds to ``n_cases`` of
-  a pair once.
-
-The state is keyed by case, so it is spread over all state partitions and
-never larger than the case's own history; no key of the log other than the
-case is used to group state. Each micro-batch goes through ``foreachBatch``
-into ``changelog.write_batch``, which stores it in its own ``batch_id``
-folder with overwrite: a batch replayed after a failure (same offsets, same
-state) replaces its first attempt. With the stream checkpoint this makes the
-stored result exactly-once across stops and restarts.
+Three streaming jobs read the log (``sources.feeds.read_action_feed``). Each is
+one of Spark's own streaming aggregations whose values only rise, so late rows
+fold in and exact repeats change nothing:
+
+* ``latest_case_action`` — the latest time of each (act_id, act_by) of a case.
+  The case's latest actions are those at its greatest time.
+* ``current_status_counts`` — the greatest (crt_dt, act_order, act_id) of each
+  case, whose code is the case's current one.
+* ``hourly_action_counts`` — distinct rows so far per case, hour and code.
+
+State is spread by case over all state partitions and stays outside Python.
+Every micro-batch stores the rows that it changed in a change table
+(``changelog``), from which the results are read. With the stream's checkpoint
+the stored result is right across stops and restarts.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from casewise.operators.screening import join_null_safe
 from casewise.session import path_join
 from casewise.sources.feeds import read_action_feed
 from casewise.streaming import changelog
 
-LATEST_SCHEMA = "case_id string, act_id string, act_by string, crt_dt timestamp_ntz"
-STATUS_DELTA_SCHEMA = "act_id string, cases bigint"
-HOURLY_DELTA_SCHEMA = "hour_start timestamp_ntz, act_id string, n_actions bigint, n_cases bigint"
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _from_micros(us: int) -> pd.Timestamp:
-    return pd.Timestamp(us * 1000)
-
-
-# --- latest action(s) per case -------------------------------------------------
-
-def _latest_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (case_id,) = key
-    top, ties = (state.get[0], set(map(tuple, json.loads(state.get[1])))) if state.exists else (None, set())
-    changed = False
-    for pdf in batches:
-        pdf = pdf[pdf["crt_dt"].notna()]
-        if pdf.empty:
-            continue
-        batch_top = pdf["crt_dt"].max()
-        us = _micros(batch_top)
-        at_top = pdf[pdf["crt_dt"] == batch_top]
-        pairs = {(a if pd.notna(a) else None, b if pd.notna(b) else None)
-                 for a, b in zip(at_top["act_id"], at_top["act_by"])}
-        if top is None or us > top:
-            top, ties, changed = us, pairs, True
-        elif us == top and not pairs <= ties:
-            ties, changed = ties | pairs, True
-    if not changed:
-        return
-    ordered = sorted(ties, key=lambda p: (p[0] is None, p[0] or "", p[1] is None, p[1] or ""))
-    state.update((top, json.dumps(ordered)))
-    yield pd.DataFrame({"case_id": [case_id] * len(ordered),
-                        "act_id": [p[0] for p in ordered],
-                        "act_by": [p[1] for p in ordered],
-                        "crt_dt": [_from_micros(top)] * len(ordered)})
-
-
-def latest_action_updates(feed: DataFrame) -> DataFrame:
-    """Streaming rows (case_id, act_id, act_by, crt_dt): for every case whose
-    latest set changed in a micro-batch, its whole new latest set."""
-    return (feed.select("case_id", "act_id", "act_by", "crt_dt")
-            .filter(F.col("crt_dt").isNotNull())
-            .groupBy("case_id")
-            .applyInPandasWithState(_latest_update, LATEST_SCHEMA, "top_us long, ties string", "update",
-                                    GroupStateTimeout.NoTimeout))
 
+def latest_action_times(feed: DataFrame) -> DataFrame:
+    """Latest time of each action and user of a case."""
+    return feed.groupBy("case_id", "act_id", "act_by").agg(F.max("crt_dt").alias("crt_dt"))
 
-def read_latest_case_action(spark: SparkSession, table: str) -> DataFrame:
-    """The updatable table keyed by case: each case's rows from the newest
-    micro-batch that changed it."""
-    return changelog.latest_by_key(changelog.read_changes(spark, table, LATEST_SCHEMA), ["case_id"])
 
+def latest_case_action(times: DataFrame) -> DataFrame:
+    """The actions at each case's greatest time, ties kept."""
+    latest = times.groupBy("case_id").agg(F.max("crt_dt").alias("_latest"))
+    return join_null_safe(times, latest, ["case_id"]).where(F.col("crt_dt") == F.col("_latest")).drop("_latest")
 
-# --- current status code per case ----------------------------------------------
 
-def _order_key(crt_us: int, act_order, act_id) -> tuple:
-    return (crt_us,
-            (0, 0) if act_order is None or pd.isna(act_order) else (1, int(act_order)),
-            (0, "") if act_id is None or pd.isna(act_id) else (1, str(act_id)))
+def latest_codes(feed: DataFrame) -> DataFrame:
+    """Each case's row with the greatest time, then order, then code."""
+    return feed.groupBy("case_id").agg(F.max(F.struct("crt_dt", "act_order", "act_id")).alias("latest"))
 
 
-def _status_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = tuple(json.loads(state.get[0])) if state.exists else None
-    best = old
-    for pdf in batches:
-        pdf = pdf[pdf["crt_dt"].notna()]
-        if pdf.empty:
-            continue
-        # The batch's top row by (crt_dt, act_order, act_id), NULLs lowest.
-        ranked = pdf.assign(_o=pdf["act_order"].fillna(-(2 ** 62)), _a=pdf["act_id"].fillna(""),
-                            _has_a=pdf["act_id"].notna())
-        top = ranked.sort_values(["crt_dt", "_o", "_has_a", "_a"], kind="mergesort").iloc[-1]
-        cand = (_micros(top["crt_dt"]), None if pd.isna(top["act_order"]) else int(top["act_order"]),
-                None if pd.isna(top["act_id"]) else str(top["act_id"]))
-        if best is None or _order_key(*cand) > _order_key(*best):
-            best = cand
-    if best is None or best == old:
-        return
-    state.update((json.dumps(list(best)),))
-    codes, deltas = [best[2]], [1]
-    if old is not None:
-        if old[2] == best[2]:
-            return
-        codes.append(old[2])
-        deltas.append(-1)
-    yield pd.DataFrame({"act_id": codes, "cases": deltas})
-
-
-def status_count_deltas(feed: DataFrame) -> DataFrame:
-    """Streaming (act_id, cases) deltas: +1 for a case's new current code and
-    -1 for the code it left."""
-    return (feed.select("case_id", "act_id", "act_order", "crt_dt")
-            .filter(F.col("crt_dt").isNotNull())
-            .groupBy("case_id")
-            .applyInPandasWithState(_status_update, STATUS_DELTA_SCHEMA, "top string", "update",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def read_current_status_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Number of cases per current code: the sum of all stored deltas."""
-    changes = changelog.read_changes(spark, table, STATUS_DELTA_SCHEMA)
-    return changelog.summed(changes, ["act_id"], ["cases"]).filter(F.col("cases") > 0)
-
-
-# --- hourly counts of distinct rows ----------------------------------------------
-
-def _row_fingerprint(columns: list[str]):
-    """128 bits of SHA-256 over the row's JSON form (NULL fields are left
-    out, field names kept, so different NULL positions never collide)."""
-    return F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32)
+def current_status_counts(codes: DataFrame) -> DataFrame:
+    """Number of cases per current code."""
+    return codes.groupBy(F.col("latest.act_id").alias("act_id")).agg(F.count(F.lit(1)).alias("cases"))
 
 
 def _hour_start(ts):
@@ -160,62 +57,34 @@ def _hour_start(ts):
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen_rows, seen_pairs = ((set(json.loads(state.get[0])), set(map(tuple, json.loads(state.get[1]))))
-                             if state.exists else (set(), set()))
-    fresh = []
-    for pdf in batches:
-        # Rows not seen before (in state or earlier in this batch).
-        new = pdf.drop_duplicates("fp")
-        new = new[~new["fp"].isin(seen_rows)]
-        if new.empty:
-            continue
-        seen_rows.update(new["fp"])
-        fresh.append(new[["hour_start", "act_id"]])
-    if not fresh:
-        return
-    rows = pd.concat(fresh, ignore_index=True)
-    rows = rows.assign(_h=rows["hour_start"].map(_micros), _a=rows["act_id"].where(rows["act_id"].notna(), None))
-    counts = rows.groupby(["_h", "_a"], dropna=False).size().reset_index(name="n_actions")
-    pairs = [(int(h), None if pd.isna(a) else str(a)) for h, a in zip(counts["_h"], counts["_a"])]
-    first_time = [p not in seen_pairs for p in pairs]
-    seen_pairs.update(pairs)
-    state.update((json.dumps(sorted(seen_rows)), json.dumps(sorted(seen_pairs, key=lambda p: (p[0], p[1] or "")))))
-    yield pd.DataFrame({"hour_start": [_from_micros(h) for h, _ in pairs], "act_id": [a for _, a in pairs],
-                        "n_actions": counts["n_actions"].astype("int64"), "n_cases": [int(f) for f in first_time]})
-
-
-def hourly_count_deltas(feed: DataFrame) -> DataFrame:
-    """Streaming (hour_start, act_id, n_actions, n_cases) increments from rows
-    not seen before."""
-    columns = feed.columns
-    return (feed.filter(F.col("crt_dt").isNotNull())
-            .select("case_id", "act_id", _hour_start(F.col("crt_dt")).alias("hour_start"),
-                    _row_fingerprint(columns).alias("fp"))
-            .groupBy("case_id")
-            .applyInPandasWithState(_hourly_update, HOURLY_DELTA_SCHEMA, "rows string, pairs string", "update",
-                                    GroupStateTimeout.NoTimeout))
-
+def distinct_rows_per_hour(feed: DataFrame) -> DataFrame:
+    """Distinct rows per case, hour and code so far; rows are told apart by 256 bits of their JSON form."""
+    row = F.sha2(F.to_json(F.struct(*feed.columns)), 256).alias("_row")
+    return (feed.select("case_id", "act_id", _hour_start(F.col("crt_dt")).alias("hour_start"), row).dropDuplicates(["_row"])
+            .groupBy("hour_start", "act_id", "case_id").agg(F.count(F.lit(1)).alias("n_actions")))
 
-def read_hourly_action_counts(spark: SparkSession, table: str) -> DataFrame:
-    changes = changelog.read_changes(spark, table, HOURLY_DELTA_SCHEMA)
-    return changelog.summed(changes, ["hour_start", "act_id"], ["n_actions", "n_cases"])
 
+def hourly_action_counts(rows: DataFrame) -> DataFrame:
+    """Distinct rows and cases per hour and code."""
+    return rows.groupBy("hour_start", "act_id").agg(F.sum("n_actions").alias("n_actions"), F.count(F.lit(1)).alias("n_cases"))
 
-# --- running the jobs ------------------------------------------------------------
 
-def _pre_sum(groups: list[str], deltas: list[str]):
-    """Combine a batch's deltas per group before storing them."""
-    def prepare(df: DataFrame) -> DataFrame:
-        return df.groupBy(*groups).agg(*[F.sum(d).cast("bigint").alias(d) for d in deltas])
-    return prepare
+class Job(NamedTuple):
+    build: Callable[[DataFrame], DataFrame]  # the streaming aggregation
+    keys: list[str]
+    schema: str
+    result: Callable[[DataFrame], DataFrame]  # the report, from one row per key
 
 
 JOBS = {
-    "latest_case_action": (latest_action_updates, None, read_latest_case_action),
-    "current_status_counts": (status_count_deltas, _pre_sum(["act_id"], ["cases"]), read_current_status_counts),
-    "hourly_action_counts": (hourly_count_deltas, _pre_sum(["hour_start", "act_id"], ["n_actions", "n_cases"]),
-                             read_hourly_action_counts),
+    "latest_case_action": Job(latest_action_times, ["case_id", "act_id", "act_by"],
+                              "case_id string, act_id string, act_by string, crt_dt timestamp_ntz", latest_case_action),
+    "current_status_counts": Job(latest_codes, ["case_id"],
+                                 "case_id string, latest struct<crt_dt: timestamp_ntz, act_order: int, act_id: string>",
+                                 current_status_counts),
+    "hourly_action_counts": Job(distinct_rows_per_hour, ["hour_start", "act_id", "case_id"],
+                                "hour_start timestamp_ntz, act_id string, case_id string, n_actions bigint",
+                                hourly_action_counts),
 }
 
 
@@ -233,15 +102,16 @@ def run_case_state_job(spark: SparkSession, job: str, feed_folder: str, output:
     that number for the life of the checkpoint); by default the session's
     shuffle partitions.
     """
-    build, prepare, _ = JOBS[job]
+    build, keys, schema, _ = JOBS[job]
     table, checkpoint = path_join(output, "table"), path_join(output, "checkpoint")
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    writer = (build(read_action_feed(spark, feed_folder, files_per_trigger)).writeStream
+    feed = read_action_feed(spark, feed_folder, files_per_trigger).where(F.col("crt_dt").isNotNull())
+    writer = (build(feed).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog.batch_writer(table, prepare)))
+              .foreachBatch(changelog.batch_writer(table, schema, keys)))
     try:  # the query keeps the settings that it starts with
         query = (writer.trigger(availableNow=True) if available_now else writer).start()
     finally:
@@ -253,4 +123,5 @@ def run_case_state_job(spark: SparkSession, job: str, feed_folder: str, output:
 
 def read_case_state_result(spark: SparkSession, job: str, output: str) -> DataFrame:
     """The job's current result from its stored change table."""
-    return JOBS[job][2](spark, path_join(output, "table"))
+    _, keys, schema, result = JOBS[job]
+    return result(changelog.current_rows(changelog.read_changes(spark, path_join(output, "table"), schema), keys))

@@ -13,7 +13,9 @@ import pandas as pd
 import pytest
 
 from casewise.sources.schemas import SCHEMAS
-from casewise.streaming.case_state import read_case_state_result, run_case_state_job
+from casewise.sources.versions import VersionedStore
+from casewise.streaming import changelog
+from casewise.streaming.case_state import JOBS, read_case_state_result, run_case_state_job
 
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
 
@@ -98,6 +100,29 @@ def test_restart_and_late_rows_match_batch(spark, job):
     assert _actual(spark, job, output) == _expected(job, every)
 
 
+@pytest.mark.parametrize("job", ["latest_case_action", "current_status_counts", "hourly_action_counts"])
+def test_merged_batches_give_the_same_result(spark, monkeypatch, job):
+    monkeypatch.setattr(changelog, "MERGE_EVERY", 2)
+    every = [r for rows in FILES for r in rows]
+    feed, output = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
+    for i, row in enumerate(every):
+        _land(spark, feed, [row], i)
+    run_case_state_job(spark, job, feed, output, files_per_trigger=1)
+    table = os.path.join(output, "table")
+    merged = VersionedStore(spark, os.path.join(table, "_merged"))
+    assert merged.current()["upto"] >= 7
+    assert _actual(spark, job, output) == _expected(job, every)
+
+    # A merge that ends before its version is stored leaves the result as it was.
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(VersionedStore, "commit", lambda self, **facts: (_ for _ in ()).throw(OSError("lost on purpose")))
+        changelog.merge_batches(spark, table, JOBS[job].schema, JOBS[job].keys, 100)
+    assert _actual(spark, job, output) == _expected(job, every)
+    changelog.merge_batches(spark, table, JOBS[job].schema, JOBS[job].keys, 100)
+    assert _actual(spark, job, output) == _expected(job, every)
+    assert changelog.read_changes(spark, table, JOBS[job].schema).count() == merged.current()["rows"]
+
+
 def test_result_independent_of_batching(spark):
     every = FILES[0] + FILES[1] + FILES[2]
     feed = tempfile.mkdtemp(prefix="feed-")
