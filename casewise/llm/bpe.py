@@ -29,6 +29,7 @@ _SPACES = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 _SPLIT = regex.compile(f"[{_SPACES}]+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")  # str.split takes these for white space
 _CACHED_WORDS = 200_000
+SLICE = 3 << 20  # bytes of text encoded together
 
 
 def byte_letters() -> list[str]:
@@ -201,7 +202,7 @@ def encode_documents(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            for part in text_slices(batch, text_col, 6 << 20):
+            for part in text_slices(batch, text_col, SLICE):
                 encoded = codec.encode(part.column(text_col).to_pylist())
                 decoded = (codec.decode(x) for x in encoded)
                 if keep_text:
