@@ -34,8 +34,9 @@ CLASS = 32  # units in a class
 UNITS = FREQUENT + 1 + BEGINNINGS
 HIDDEN = 32
 WINDOW = 32
-LANES = 256
-TRAIN_LANES = 64
+LANES = 1024  # texts scored side by side
+TRAIN_LANES = 256
+SLICE = 4 << 20  # bytes of text that share the lanes
 ROUNDS = 4  # after each, the tasks' weights are averaged
 PARTS = 64  # pieces in which weights are averaged
 
@@ -224,7 +225,7 @@ def frequent_words(texts: DataFrame, buckets: int) -> Vocabulary:
                 sets = np.zeros(1, SET)
                 sets["count"] = len(found)
                 yield pack(((found >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), sets,
-                           {"words": found, "times": times.astype("<i8")}, buckets)
+                           {"words": found, "times": times.astype("<i8")})
 
     def best(table: pa.Table) -> pa.Table:
         _, items, times = unpack(table, words="<u8", times="<i8")
@@ -253,7 +254,7 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, model: GatedModel, ra
         updates = seen = 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE):
                 units = vocabulary.texts(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])[0]
                 updates = own.train(units, moments, updates, rate)
                 seen += len(units)
@@ -285,7 +286,7 @@ def learn(docs: DataFrame, buckets: int = 64) -> tuple[Vocabulary, GatedModel]:
     texts = docs.where("train")
     vocabulary, model = frequent_words(texts, buckets), GatedModel()
     for k in range(ROUNDS):
-        _train_round(texts.where(F.pmod(F.xxhash64("key"), F.lit(ROUNDS)) == k), vocabulary, model, 0.01 * 0.7**k)
+        _train_round(texts.where(F.pmod(F.xxhash64("key"), F.lit(ROUNDS)) == k), vocabulary, model, 0.02 * 0.7**k)
     return vocabulary, model
 
 
@@ -335,7 +336,7 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
                 sets["id"], sets["size"], sets["count"] = keys[a:b], train[a:b], [len(x) for x, _ in found]
                 items, times = (np.concatenate(x) for x in zip(*found, strict=True))
                 packed = pack(((items >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64), sets,
-                              {"words": items, "times": times.astype("<i4")}, buckets)
+                              {"words": items, "times": times.astype("<i4")})
                 yield packed.append_column("frequent", pa.nulls(len(packed), pa.binary()))
         none = [pa.nulls(1, k) for k in (pa.int32(), *[pa.binary()] * 3)]
         yield pa.RecordBatch.from_arrays([*none, pa.array([frequent.tobytes()])], ["bucket", "sets", "words", "times", "frequent"])
@@ -356,7 +357,7 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
         to = (keys.view("<u8") % np.uint64(buckets)).astype(np.int64)
         heads = np.zeros(len(keys), SET)
         heads["id"], heads["count"] = keys, 1
-        out = pack(to, heads, {"logs": sums[0], "known": sums[1]}, buckets)
+        out = pack(to, heads, {"logs": sums[0], "known": sums[1]})
         out = out.append_column("mass", pa.array([mass.tobytes(), *[None] * (len(out) - 1)], pa.binary()))
         return pa.Table.from_batches([out])
 
@@ -384,7 +385,7 @@ def score_texts(docs: DataFrame, train: str, id_col: str = "doc_id", text_col: s
         unit_logs, word_logs, seen = logs.value
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE):
                 units, first, place = vocabulary.texts(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 values = model.score(units, first) / np.log(10) - unit_logs[units]
                 own = np.where(place == -2, FREQUENT, place)  # ends are counted last

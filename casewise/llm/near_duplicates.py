@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.llm.packed import SET, pack, unpack
-from casewise.llm.words import mix, shingle_hashes, slices, text_bytes, word_hashes
+from casewise.llm.words import mix, shingle_hashes, slices, text_bytes, text_slices, word_hashes
 from casewise.operators.graph import connected_components
 from casewise.session import stored
 
@@ -58,19 +58,19 @@ def candidate_sets(docs: DataFrame, text_col: str, percent: int, buckets: int) -
     the first of them, in which linked sets must meet."""
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {set_id(x): x for x in shingle_sets(batch.column(0)) if len(x)}
+        sent: set[int] = set()
+        for batch in (part for whole in batches for part in text_slices(whole, text_col, 4 << 20)):
+            found = {i: x for x in shingle_sets(batch.column(0)) if len(x) and (i := set_id(x)) not in sent}
             if found:
+                sent.update(found)
                 sizes = np.array([len(x) for x in found.values()])
                 sets = np.zeros(len(found), SET)
                 sets["id"], sets["size"], sets["count"] = list(found), sizes, sizes
                 shingles = np.concatenate(list(found.values()))
-                # Within a bucket 32 more bits tell shingles apart.
-                yield pack((shingles % np.uint64(buckets)).astype(np.int64), sets,
-                            {"items": (shingles >> np.uint64(32)).astype("<u4")}, buckets)
+                yield pack((shingles % np.uint64(buckets)).astype(np.int64), sets, {"items": shingles.astype("<u8")})
 
-    def shared(key: tuple, table: pa.Table) -> pa.Table:
-        sets, items = unpack(table, items="<u4")
+    def shared(table: pa.Table) -> pa.Table:
+        sets, items = unpack(table, items="<u8")
         owner = np.repeat(np.arange(len(sets)), sets["count"])
         order = np.lexsort((sets["id"][owner], items))
         items, owner = items[order], owner[order]
@@ -84,9 +84,8 @@ def candidate_sets(docs: DataFrame, text_col: str, percent: int, buckets: int) -
         own, counts = np.unique(owner, return_counts=True)
         sets = sets[own]
         sets["count"] = counts
-        full = (items[order].astype("<u8") << np.uint64(32)) | np.uint64(key[0].as_py())
         to = np.repeat(sets["id"].view("<u8") % np.uint64(buckets), counts).astype(np.int64)
-        return pa.Table.from_batches([pack(to, sets, {"items": full, "spread": spread[order].astype("<u4")}, buckets)])
+        return pa.Table.from_batches([pack(to, sets, {"items": items[order], "spread": spread[order].astype("<u4")})])
 
     def gather(table: pa.Table) -> pa.Table:
         sets, items, spread = unpack(table, items="<u8", spread="<u4")
@@ -220,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    buckets = max(64, size >> 26)  # 64 MB of text each
+    buckets = max(64, size >> 23)  # 8 MB of text each
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 SET = np.dtype([("id", "<i8"), ("size", "<i4"), ("count", "<i4")])
 
 
-def pack(keys: np.ndarray, sets: np.ndarray, items: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+def pack(keys: np.ndarray, sets: np.ndarray, items: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket: the sets that have items in it, with their counts, and the items in set order."""
     order = np.argsort(keys, kind="stable")
     owner = np.repeat(np.arange(len(sets)), sets["count"])[order]
-    bounds = np.searchsorted(keys[order], np.arange(buckets + 1))
+    used, begins = np.unique(keys[order], return_index=True)
     rows = []
-    for b in np.flatnonzero(np.diff(bounds)).tolist():
-        part = slice(bounds[b], bounds[b + 1])
+    for b, first, last in zip(used.tolist(), begins.tolist(), [*begins[1:].tolist(), len(keys)], strict=True):
+        part = slice(first, last)
         own, counts = np.unique(owner[part], return_counts=True)
         head = sets[own]
         head["count"] = counts
