@@ -28,11 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm.words import SpanHasher, byte_values, slices, text_bytes
+from casewise.llm.words import SpanHasher, byte_values, slices, text_bytes, text_slices
 from casewise.session import stored
 
 ANCHOR = 32
-INDEX_BYTES = 2 << 20  # text in one index
+INDEX_BYTES = 1 << 20  # text in one index
+SLICE = 4 << 20  # text of the rows that a task unpacks at once
 MANY = 500  # different stretches of an anchor that still share an index
 
 
@@ -140,13 +141,25 @@ def _index(length: int):
     return run
 
 
-def _count_windows(length: int):
+def _count_windows(parts: int):
+    """Repeated windows of one group of hashes, packed by the part that their stretch belongs to."""
     def run(table: pa.Table) -> pa.Table:
         hashes, keys, starts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64)
                                 for c in ("hashes", "keys", "starts"))
         _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = counts[which] > 1
-        return _ranges(keys[again], starts[again], length)
+        again = np.flatnonzero(counts[which] > 1)
+        again = again[np.argsort(keys[again] % parts, kind="stable")]
+        to, first = np.unique(keys[again] % parts, return_index=True)
+        cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(again)], strict=False))
+        packed = [pa.array([x[again[i:j]].tobytes() for i, j in cuts], pa.binary()) for x in (keys, starts)]
+        return pa.table([pa.array(to, pa.int64()), *packed], ["part", "keys", "starts"])
+    return run
+
+
+def _join_windows(length: int):
+    """The windows of whole stretches, joined where they touch."""
+    def run(table: pa.Table) -> pa.Table:
+        return _ranges(*(np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("keys", "starts")), length)
     return run
 
 
@@ -180,7 +193,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["index", "content", "bytes", "hashes", "keys", "starts"]
         kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text", SLICE)):
             single, many = [], []
             for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes() if wanted else b""
@@ -210,7 +223,8 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     partly = (pieces.where("bytes IS NOT NULL").select("index", "content", "bytes").groupBy("index")
               .applyInArrow(_index(length), ranges)
               .union(pieces.where("hashes IS NOT NULL").select("index", "hashes", "keys", "starts").groupBy("index")
-                     .applyInArrow(_count_windows(length), ranges)))
+                     .applyInArrow(_count_windows(indexes), "part long, keys binary, starts binary")
+                     .groupBy("part").applyInArrow(_join_windows(length), ranges)))
     whole = distinct.where("copies > 1").select("content", F.lit(0), F.col("one.windows") + length - 1)
     return (found.join(whole.union(partly).toDF("content", "from", "to"), "content")
             .groupBy("key").agg(F.collect_list(F.struct((F.col("start") + F.col("from")).alias("from"),
@@ -235,7 +249,7 @@ def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
                         *[F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] * keep_rows)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text", SLICE)):
             rows = []
             for text, ranges in zip(batch.column("text"), batch.column("ranges").to_pylist(), strict=True):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
