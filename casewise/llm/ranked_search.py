@@ -36,16 +36,18 @@ ITEMS = 512  # queries in a block
 PROBES = 4  # bit positions of an entry
 BLOCK_BITS = 1 << 25  # bits in a block of signatures, about
 ROWS = 2048  # documents scored at once
-SMALL = 1_000_000  # candidates that are sent to all tasks; more are joined by a shuffle
+SMALL = 500_000  # candidate pairs that are sent to all tasks; more are joined by a shuffle
 
 TERM = np.zeros(256, bool)  # digits, a-z, A-Z, and every byte of other characters
 TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def _levels() -> np.ndarray:
-    """Counts at which a term is entered once more: 1, 2, 3, 4, 6, 8, 12, ..."""
-    powers = [2**i for i in range(1, 40)]
-    return np.array([1, *sorted(powers + [3 * p // 2 for p in powers])], np.int64)
+    """Counts at which a term is entered once more: each up to 16, then in steps of an eighth."""
+    levels = [*range(1, 17)]
+    while levels[-1] < 2**40:
+        levels.append(levels[-1] * 9 // 8)
+    return np.array(levels, np.int64)
 
 
 LEVELS = _levels()
@@ -217,14 +219,21 @@ def _best_bounds(index: DataFrame, queries: Broadcast, k: int) -> DataFrame:
             .where(F.col("_at") <= k).groupBy("key").agg(F.collect_list("item").alias("items")))
 
 
-def _open(index: DataFrame, queries: Broadcast, least: np.ndarray) -> DataFrame:
-    """(key, items): the documents whose bound reaches the least score of some queries."""
+def _open(index: DataFrame, queries: Broadcast, least: np.ndarray, last: np.ndarray) -> DataFrame:
+    """(key, items): the documents whose bound reaches the ``least`` score of some queries.
+
+    With just that score, an id after ``last`` is too late.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = queries.value
         for batch in batches:
-            for keys, _, lengths, bits in _signatures(batch):
-                rows, items = np.nonzero((asked.bounds(bits, lengths) >= least[:, None]).T)
+            for keys, ids, lengths, bits in _signatures(batch):
+                bounds = asked.bounds(bits, lengths)
+                enough = bounds >= least[:, None]
+                if pa.types.is_integer(ids.type) and not ids.null_count:  # copies of one text tie by the thousand
+                    enough &= (bounds > least[:, None]) | (ids.to_numpy() <= last[:, None])
+                rows, items = np.nonzero(enough.T)
                 some, first = np.unique(rows, return_index=True)
                 ends = pa.array(np.append(first, len(rows)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.ListArray.from_arrays(ends, pa.array(items))],
@@ -237,7 +246,7 @@ def _open(index: DataFrame, queries: Broadcast, least: np.ndarray) -> DataFrame:
 def _score(docs: DataFrame, wanted: DataFrame, queries: Broadcast) -> DataFrame:
     """(item, id, score): exact scores above 0 of the documents for the queries named by ``wanted`` (key, items)."""
     wanted = stored(wanted, "search-candidates")
-    if wanted.count() <= SMALL:
+    if (wanted.agg(F.sum(F.size("items"))).first()[0] or 0) <= SMALL:
         wanted = F.broadcast(wanted)
     id_type = docs.schema["id"].dataType.simpleString()
 
@@ -301,11 +310,13 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50, id_col: str = "doc_id
         queries.weigh(_frequencies(docs, plain), documents, words)
         weighed = spark.sparkContext.broadcast(queries)
         first = _ranked(_score(docs, _best_bounds(index, weighed, k), weighed), k).where(F.col("rank") == k)
-        least = np.ones(len(block), np.int64)
-        for row in first.select("item", "score").collect():  # one row an item
+        least, last = np.ones(len(block), np.int64), np.full(len(block), 2**63 - 1)
+        for row in first.select("item", "score", "id").collect():  # one row an item
             least[row.item] = row.score
+            if isinstance(row.id, int):
+                last[row.item] = row.id
         names = spark.createDataFrame([(i, x[0]) for i, x in enumerate(block)], f"item long, _item {item_type}")
-        best = _ranked(_score(docs, _open(index, weighed, least), weighed), k).join(F.broadcast(names), "item")
+        best = _ranked(_score(docs, _open(index, weighed, least, last), weighed), k).join(F.broadcast(names), "item")
         out = out.union(stored(best.select("_item", "rank", "id", "score"), "search-results"))
         plain.destroy()
         weighed.destroy()

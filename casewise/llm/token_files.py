@@ -102,14 +102,14 @@ def train_dictionary(docs: DataFrame, tokenizer: bytes, text_col: str = "text",
                      piece: int = 8192) -> bytes:
     """A zstandard dictionary for id arrays, trained in one task.
 
-    It learns from a piece of at most ``piece`` characters of each of
-    ``samples`` texts, both chosen by hash. Only the size of the files depends
+    It learns from a piece of at most ``piece`` characters of each of about
+    ``samples`` rows, both chosen by hash. Only the size of the files depends
     on it. Too few texts to train on give an empty dictionary.
     """
-    text = F.col(text_col)
-    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - piece, F.lit(1))).cast("int")
-    chosen = (docs.where(F.length(text) > 0).select(text).orderBy(F.xxhash64(text)).limit(samples)
-              .select(F.substring(text, place + 1, F.lit(piece)).alias("piece")).coalesce(1))
+    text, chance = F.col(text_col), F.xxhash64(*(c for c, t in docs.dtypes if t != "variant" and not t.startswith("map")))
+    place = F.pmod(chance, F.greatest(F.length(text) - piece, F.lit(1))).cast("int")
+    chosen = (docs.where(F.pmod(chance, F.lit(max(1, docs.count() // samples))) == 0).where(F.length(text) > 0)
+              .select(F.substring(text, place + 1, F.lit(piece)).alias("piece")).limit(2 * samples))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # one vocabulary file: its size is fixed
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
