@@ -28,8 +28,8 @@ from casewise.llm.words import text_slices
 _SPACES = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _SPLIT = regex.compile(f"[{_SPACES}]+")
 _SEPARATORS = regex.compile("[\x1c-\x1f]")  # str.split takes these for white space
-_CACHED_WORDS = 200_000
-SLICE = 3 << 20  # bytes of text encoded together
+_CACHED_WORDS = 150_000
+SLICE = 2 << 20  # bytes of text encoded together
 
 
 def byte_letters() -> list[str]:

@@ -92,7 +92,7 @@ class SpanHasher:
     """Hashes of any spans of an array, from one prefix sum."""
 
     def __init__(self, values: np.ndarray):
-        size = 1 << max(21, int(len(values) + 1).bit_length())
+        size = 1 << max(20, int(len(values)).bit_length())
         power, self.inverse = _powers(size)
         self.sums = np.zeros(len(values) + 1, dtype=U64)
         np.cumsum(values * power[:len(values)], out=self.sums[1:])
