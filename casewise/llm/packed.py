@@ -16,7 +16,7 @@ def pack(keys: np.ndarray, sets: np.ndarray, items: dict[str, np.ndarray]) -> pa
     owner = np.repeat(np.arange(len(sets)), sets["count"])[order]
     used, begins = np.unique(keys[order], return_index=True)
     rows = []
-    for b, first, last in zip(used.tolist(), begins.tolist(), [*begins[1:].tolist(), len(keys)], strict=True):
+    for b, first, last in zip(used.tolist(), begins.tolist(), np.append(begins, len(keys))[1:].tolist(), strict=True):
         part = slice(first, last)
         own, counts = np.unique(owner[part], return_counts=True)
         head = sets[own]
