@@ -12,7 +12,7 @@ significant, and their evidence together gives the text's score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,24 +68,26 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first, end, score), disjoint, in text order.
 
     One pass over the positive scores. Each joins earlier segments as long as
-    that raises their sum; an entry remembers the sums before it and after it.
+    that raises their sum. An entry remembers the sums before it and after it,
+    and the nearest earlier entry that starts lower: those in between can't help
+    any later segment that the entry itself can't help, so no entry is passed
+    over twice and the time is linear.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    found: list[tuple[int, int, float, float]] = []
-    for i in np.flatnonzero(scores > 0).tolist():
-        first, end, low, high = i, i + 1, sums[i], sums[i + 1]
-        held: list[tuple[int, int, float, float]] = []
-        while found:
-            if found[-1][2] >= low:  # starts no lower: it can't help, nor can what it shields
-                held.append(found.pop())
-            elif found[-1][3] < high:
-                first, _, low, _ = found.pop()
-                held.clear()
-            else:
-                break
-        found.extend(reversed(held))
-        found.append((first, end, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+    places = np.flatnonzero(scores > 0)
+    found: list[tuple[int, int, float, float, int]] = []
+    for i, low, high in zip(places.tolist(), sums[places].tolist(), sums[places + 1].tolist(), strict=True):
+        first, keep, at = i, len(found), len(found) - 1
+        while at >= 0:
+            begin, _, before, after, lower = found[at]
+            if before < low:
+                if after >= high:
+                    break
+                first, low, keep = begin, before, at
+            at = lower
+        del found[keep:]
+        found.append((first, i + 1, low, high, at))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def _segments(column: pa.Array, scores: np.ndarray) -> Iterator[tuple[list[tuple[int, int, float]], int]]:
@@ -161,31 +163,47 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     model = ToxicityModel((np.log(toxic / clean) - CHARGE).astype(np.float32))
     shared = spark.sparkContext.broadcast(model.scores)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = texts.where("_calibrate")
+    best = _measure(held, model, lambda model, segments, tokens: segments.max(initial=0.0))
+    if _fit_chance(model, best):
+        _fit_cut(model, _measure(held, model, ToxicityModel.evidence))
+    return model
+
+
+def _measure(texts: DataFrame, model: ToxicityModel,
+             value: Callable[[ToxicityModel, np.ndarray, int], float]) -> list[tuple[int, int, float]]:
+    """Label, number of tokens and one value from all segments of each text, in a fixed order."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
-            found = list(_segments(batch.column(0), shared.value))
+            found = [(n, float(value(model, np.array([s for *_, s in x], np.float64), n)))
+                     for x, n in _segments(batch.column(0), model.scores)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array([n for _, n in found], pa.int64()),
-                 pa.array([sorted((s for *_, s in x), reverse=True)[:100] for x, _ in found], pa.list_(pa.float64()))],
-                ["label", "tokens", "segments"])
+                [batch.column(1), pa.array([n for n, _ in found], pa.int64()), pa.array([v for _, v in found], pa.float64())],
+                ["label", "tokens", "value"])
 
-    held = texts.where("_calibrate").mapInArrow(measure, "label int, tokens long, segments array<double>").collect()
-    _calibrate(model, [(r.label, r.tokens, np.array(r.segments, np.float64)) for r in sorted(held)])
-    return model
+    return sorted(tuple(r) for r in texts.mapInArrow(run, "label int, tokens long, value double").collect())
 
 
-def _calibrate(model: ToxicityModel, texts: list[tuple[int, int, np.ndarray]]) -> None:
-    """Fit the extreme-value distribution to harmless texts, then the cut that errs least."""
-    harmless = [(np.log(max(n, 1)), s.max(initial=0.0)) for y, n, s in texts if not y]
+def _fit_chance(model: ToxicityModel, texts: list[tuple[int, int, float]]) -> bool:
+    """Fit the extreme-value distribution to the best segments of harmless texts; False if there are too few."""
+    harmless = [(np.log(max(n, 1)), best) for y, n, best in texts if not y]
     if len(harmless) < 10 or len(harmless) == len(texts):
-        model.cut = np.log(1000.0)  # too few texts to fit: the theory's values, one error in a thousand texts
-        return
+        model.cut = np.log(1000.0)  # the theory's values: one error in a thousand texts
+        return False
     length, best = np.array(harmless).T
     model.slope = float(np.polyfit(length, best, 1)[0]) if np.ptp(length) > 0 else 0.0
     rest = best - model.slope * length
     model.spread = max(float(rest.std()) * np.sqrt(6) / np.pi, 0.1)
     model.base = float(rest.mean()) - np.euler_gamma * model.spread
-    evidence = np.array([model.evidence(s, n) for _, n, s in texts])
+    return True
+
+
+def _fit_cut(model: ToxicityModel, texts: list[tuple[int, int, float]]) -> None:
+    """Put the cut where it errs least on texts with known labels and evidence."""
+    evidence = np.array([x for *_, x in texts])
     label = np.array([y > 0 for y, *_ in texts])
     order = np.argsort(evidence)
     # Errors of a cut above each value: toxic texts up to it and harmless ones beyond it.
