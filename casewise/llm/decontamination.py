@@ -4,7 +4,10 @@ By the q-gram lemma a passage within k edits of an item of m bytes shares at
 least m + 1 - q * (k + 1) of its q-grams, all near one diagonal (place in the
 text minus place in the item). The shared q-grams are therefore counted in
 diagonal bands that overlap, so that no passage falls between two; bands that
-reach the bound are verified by an alignment within the band.
+reach the bound are joined with their neighbours and verified by an alignment
+within them. Only q-grams that an item holds once are counted that way. A
+periodic item has too few of those; as its q-grams recur on many diagonals at
+once, they are counted in windows of the item's length instead.
 """
 
 from __future__ import annotations
@@ -18,19 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.llm.words import LOWER, SPACE, SpanHasher, byte_values, slices, text_bytes
+from casewise.session import stored
 
 Q = 12
 EDITS = 0.05  # of an item's length
 ITEM_BYTES = 4 << 20  # of benchmark text searched for in one pass
 _FOLD = np.where(SPACE, 32, LOWER).astype(np.uint8)
 _FILTER_BITS = 22
+_SHIFT = 1 << 32  # keeps diagonals positive before the text's start
+PIECE = 1 << 16  # diagonals aligned at a time
 
 
 @dataclass
 class ItemIndex:
-    """The q-grams of some benchmark items: sorted hashes with item and place, and a filter before them."""
+    """The q-grams of some benchmark items: sorted hashes with item and place, and a filter before them.
+
+    A place is -1 in items that are too periodic to be found by diagonals.
+    """
 
     items: list[np.ndarray]
+    sizes: np.ndarray
+    budgets: np.ndarray
+    needed: np.ndarray
     grams: np.ndarray
     owner: np.ndarray
     place: np.ndarray
@@ -39,18 +51,26 @@ class ItemIndex:
     @classmethod
     def of(cls, texts: list[str]) -> ItemIndex:
         items = [_FOLD[np.frombuffer(x.strip().encode(), np.uint8)] for x in texts]
-        grams = [SpanHasher(byte_values()[x]).runs(Q) for x in items]
-        hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        owner = np.repeat(np.arange(len(items)), [len(x) for x in grams])
-        place = np.concatenate([*(np.arange(len(x)) for x in grams), np.zeros(0, np.int64)])
+        sizes = np.array([len(x) for x in items], np.int64)
+        # As many edits as leave at least one q-gram whole.
+        budgets = np.minimum((sizes * EDITS).astype(np.int64), np.maximum(sizes // Q - 1, 0))
+        needed = np.maximum(sizes + 1 - Q * (budgets + 1), 1)
+        grams, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for i, item in enumerate(items):
+            hashes, place, times = np.unique(SpanHasher(byte_values()[item]).runs(Q), return_index=True, return_counts=True)
+            once = times == 1
+            if once.sum() > Q * budgets[i]:
+                hashes, place, needed[i] = hashes[once], place[once], once.sum() - Q * budgets[i]
+            else:
+                place = np.full(len(hashes), -1)
+            grams.append(hashes)
+            places.append(place)
+        owner = np.repeat(np.arange(len(items)), [len(x) for x in grams[1:]])
+        hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[(hashes >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-        return cls(items, hashes[order], owner[order], place[order], seen)
-
-    def budget(self, sizes: np.ndarray) -> np.ndarray:
-        """Edits allowed for items of these sizes: as many as leave at least one q-gram whole."""
-        return np.minimum((sizes * EDITS).astype(np.int64), np.maximum(sizes // Q - 1, 0))
+        return cls(items, sizes, budgets, needed, hashes[order], owner[order], np.concatenate(places)[order], seen)
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(row, item, edits, place in the row's bytes) of every item found."""
@@ -64,29 +84,59 @@ class ItemIndex:
         row = np.searchsorted(offsets, at, side="right") - 1
         inside = at + Q <= offsets[row + 1]
         entry, at, row = entry[inside], at[inside], row[inside]
-        owner = self.owner[entry]
-        sizes = np.array([len(x) for x in self.items], np.int64)
-        budgets = self.budget(sizes)
-        width = budgets[owner] + 1
-        band = (at - self.place[entry] + (1 << 32)) // width  # the sum keeps bands positive before the text's start
+        owner, place = self.owner[entry], self.place[entry]
+        placed = place >= 0
+        regions = np.concatenate([self._bands(row[placed], owner[placed], at[placed], place[placed]),
+                                  self._windows(row[~placed], owner[~placed], at[~placed])], axis=1)
         found = {}
+        for r, i, first, end in _joined(regions):
+            for start in range(first, end, PIECE):
+                best = found.get((r, i), (self.budgets[i] + 1, 0))
+                if best[0] > 0:
+                    edits, place = _align(self.items[i], text, start, min(PIECE, end - start), self.budgets[i],
+                                          offsets[r], offsets[r + 1])
+                    if edits < best[0]:
+                        found[r, i] = edits, place
+        return [(r, i, edits, int(place - offsets[r])) for (r, i), (edits, place) in sorted(found.items())]
+
+    def _bands(self, row: np.ndarray, owner: np.ndarray, at: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Row, item, first diagonal and end of each band that shares enough q-grams with the item."""
+        band = (at - place + _SHIFT) // (self.budgets[owner] + 1)
         key = np.stack([np.tile(row, 2), np.tile(owner, 2), np.concatenate([band, band - 1])])
-        place = np.tile(self.place[entry], 2)
+        place = np.tile(place, 2)
         order = np.lexsort((place, *key[::-1]))
         key, place = key[:, order], place[order]
         new = np.append(True, (key[:, 1:] != key[:, :-1]).any(axis=0))[:key.shape[1]]
-        group = np.cumsum(new) - 1
         once = new | np.append(True, place[1:] != place[:-1])[:len(new)]  # a q-gram of the item counts once
-        counts = np.bincount(group[once], minlength=0)
-        heads = key[:, new]
-        needed = sizes[heads[1]] + 1 - Q * (budgets[heads[1]] + 1)
-        for k in np.flatnonzero(counts >= np.maximum(needed, 1)).tolist():
-            r, i, b = heads[:, k].tolist()
-            first = b * (budgets[i] + 1) - (1 << 32)
-            edits, place = _align(self.items[i], text, first, 2 * (budgets[i] + 1), budgets[i], offsets[r], offsets[r + 1])
-            if edits <= budgets[i] and edits < found.get((r, i), (len(text) + 1,))[0]:
-                found[r, i] = edits, place
-        return [(r, i, edits, int(place - offsets[r])) for (r, i), (edits, place) in sorted(found.items())]
+        counts = np.bincount((np.cumsum(new) - 1)[once], minlength=0)
+        row, owner, band = key[:, new][:, counts >= self.needed[key[1, new]]]
+        width = self.budgets[owner] + 1
+        return np.stack([row, owner, band * width - _SHIFT, (band + 2) * width - _SHIFT])
+
+    def _windows(self, row: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Row, item, and range of starts of each passage with enough q-grams of a periodic item."""
+        order = np.lexsort((at, owner, row))
+        row, owner, at = row[order], owner[order], at[order]
+        last = np.arange(len(at)) + self.needed[owner] - 1
+        first = np.flatnonzero(last < len(at))
+        last = last[first]
+        reach = self.sizes[owner[first]] + self.budgets[owner[first]] - Q
+        enough = (row[last] == row[first]) & (owner[last] == owner[first]) & (at[last] - at[first] <= reach)
+        first, last, reach = first[enough], last[enough], reach[enough]
+        return np.stack([row[first], owner[first], at[last] - reach, at[first] + 1])
+
+
+def _joined(regions: np.ndarray) -> list[list[int]]:
+    """Regions of the same row and item that touch, as one; ordered by row, item and start."""
+    row, owner, first, end = regions[:, np.lexsort((regions[2], regions[1], regions[0]))]
+    if not len(row):
+        return []
+    group = np.cumsum(np.append(False, (row[1:] != row[:-1]) | (owner[1:] != owner[:-1])))
+    apart = group * (_SHIFT * 4)  # no region reaches into the next group's range
+    reached = np.maximum.accumulate(end + apart)
+    begins = np.flatnonzero(np.append(True, (first + apart)[1:] > reached[:-1]))
+    ends = (reached - apart)[np.append(begins[1:], len(row)) - 1]
+    return np.stack([row[begins], owner[begins], first[begins], ends], axis=1).tolist()
 
 
 def _align(item: np.ndarray, text: np.ndarray, diagonal: int, width: int, budget: int, begin: int,
@@ -121,7 +171,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     space don't count. Items under 12 bytes, null ones and null or empty texts
     match nothing. Repeated rows give repeated results; other columns are not
     read. The items go to all tasks in parts of a fixed size, with one pass
-    over the texts for each part.
+    over the texts for each part; of several parts, each is searched and its
+    results stored before the next is sent.
     """
     spark = docs.sparkSession
     items = (benchmark.select(F.col(item_col).alias("item"), F.col(item_text).alias("text"))
@@ -149,6 +200,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                             [id_col, "item", "edits", "start_byte"])
 
         found = docs.select(id_col, text_col).mapInArrow(run, schema)
+        if parts > 1:
+            found = stored(found, "benchmark-items")
+            shared.destroy()
         out = found if out is None else out.union(found)
     return spark.createDataFrame([], schema) if out is None else out
 

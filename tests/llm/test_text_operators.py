@@ -141,6 +141,49 @@ def test_decontamination_finds_items_with_few_edits(spark):
     assert found == {(0, 7, 0, 7), (1, 7, 2, 0), (5, 7, 0, 0)}
 
 
+def _fewest_edits(item, text):
+    """Edit distance between the item and the passage of the text nearest to it."""
+    costs = [0] * (len(text) + 1)
+    for i, x in enumerate(item, 1):
+        diagonal, costs[0] = costs[0], i
+        for j, y in enumerate(text, 1):
+            diagonal, costs[j] = costs[j], min(diagonal + (x != y), costs[j] + 1, costs[j - 1] + 1)
+    return min(costs)
+
+
+def test_decontamination_equals_edit_distances():
+    draw = random.Random(8)
+    items = [_words(12, 1), _words(25, 2), "ab " * 20 + "x", "ab " * 30 + "cab", "a" * 30, _words(4, 3) + " " * 20 + _words(4, 4)]
+    texts = ["ab " * 60, "a" * 100, " " * 90, "ab " * 15 + "b " + "ab " * 15, "x" + "ab " * 25 + "x", "ba" * 40, ""]
+    for item in items * 6:
+        copy = list(item)
+        for _ in range(draw.randint(0, len(item) // 14)):
+            k = draw.randrange(len(copy))
+            copy[k:k + 1] = draw.choice(["", "q", copy[k] + "q"])
+        texts.append(_words(3, len(texts)) + " " + "".join(copy) + " " + _words(3, len(texts) + 100))
+    index = decontamination.ItemIndex.of(items)
+    data = [x.encode() for x in texts]
+    found = index.search(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    best = {(r, i): _fewest_edits(item.strip(), text) for r, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {(*pair, edits) for pair, edits in best.items() if edits <= index.budgets[pair[1]]}
+    assert {x[:3] for x in found} == expected and len(expected) > 30
+
+
+@pytest.mark.parametrize("item", ["ab " * 100, "if x:" + " " * 12 + "return", "if x:" + " " * 40 + "return y  # and so on"])
+def test_periodic_megabytes_are_searched(item):
+    for text in (b"ab " * 350_000, b" " * (1 << 20)):
+        found = decontamination.ItemIndex.of([item]).search(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        assert [x[:3] for x in found] == ([(0, 0, 0)] if item.encode()[:3] == text[:3] else [])
+
+
+def test_benchmarks_in_several_parts_give_the_same(spark, monkeypatch):
+    items = spark.createDataFrame([(i, _words(20, i)) for i in range(30)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, _words(20, i) + " and more", 5) for i in range(0, 60, 2)], "doc_id long, text string, item long")
+    whole = {tuple(r) for r in decontamination.find_items(docs, items).collect()}
+    monkeypatch.setattr(decontamination, "ITEM_BYTES", 700)
+    assert {tuple(r) for r in decontamination.find_items(docs, items).collect()} == whole == {(i, i, 0, 0) for i in range(0, 30, 2)}
+
+
 def test_likelihoods_are_probabilities_and_base_scores_exact(docs, rows):
     from pyspark.sql import functions as F
 
@@ -211,6 +254,11 @@ def test_maximal_segments_equal_their_definition():
         assert [s[:2] for s in found] == [s[:2] for s in defined(x)]
 
 
+def test_maximal_segments_of_a_million_alternating_scores():
+    assert len(toxicity.maximal_segments(np.tile([1.0, -2.0], 500_000))) == 500_000
+    assert toxicity.maximal_segments(np.tile([2.0, -1.0], 500_000)) == [(0, 999_999, 500_001.0)]
+
+
 def test_held_out_accuracy(spark, sf_small):
     root = os.path.join(os.path.dirname(sf_small), "sf0.1")
     docs = spark.read.parquet(f"{root}/documents.parquet")
