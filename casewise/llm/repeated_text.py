@@ -10,7 +10,8 @@ anywhere else is removed. The whole collection never meets in one index:
 2. Stretches that are equal as a whole are repeated as a whole; this settles
    copies by counting.
 3. Stretches around one anchor that differ, as at the edge of an edit, are
-   indexed together by a Burrows-Wheeler transform. Breadth-first backward
+   indexed together by a Burrows-Wheeler transform, but for those in which no
+   string of 200 bytes has the hash of another. Breadth-first backward
    extension finds the common prefixes of neighbouring suffixes by increasing
    length and stops at 200: what is then still open is repeated.
 
@@ -34,6 +35,7 @@ from casewise.session import stored
 ANCHOR = 32
 INDEX_BYTES = 1 << 20  # text in one index
 SLICE = 4 << 20  # text of the rows that a task unpacks at once
+TASK_INDEXES = 4  # indexes built by one task, about
 MANY = 500  # different stretches of an anchor that still share an index
 
 
@@ -126,8 +128,21 @@ def _ranges(keys: np.ndarray, starts: np.ndarray, length: int) -> pa.Table:
                      pa.array((starts[last] + length).astype(np.int32))], ["content", "from", "to"])
 
 
+def _with_twins(texts: list[bytes], length: int) -> np.ndarray:
+    """The texts that may hold a repeated string of ``length`` bytes: the hash of one of theirs occurs again."""
+    owner = np.repeat(np.arange(len(texts)), [len(x) + 1 for x in texts])
+    starts = np.flatnonzero(owner[length:] == owner[:-length])
+    hashes = SpanHasher(byte_values()[np.frombuffer(b"\xff".join([*texts, b""]), np.uint8)]).runs(length)[starts]
+    order = np.argsort(hashes)
+    again = np.flatnonzero(np.diff(hashes[order]) == 0)
+    return np.unique(owner[starts[order[np.concatenate([again, again + 1])]]])
+
+
 def _index(length: int):
     def run(table: pa.Table) -> pa.Table:
+        table = table.take(pa.array(_with_twins(table.column("bytes").to_pylist(), length)))
+        if not len(table):
+            return _ranges(np.zeros(0, np.int64), np.zeros(0, np.int64), length)
         texts = table.column("bytes").to_pylist()
         sizes = np.array([len(x) + 1 for x in texts])
         # The byte 255 isn't in UTF-8 and parts the stretches.
@@ -219,8 +234,10 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     pieces = (docs.join(wanted, "key", "left").mapInArrow(
         cut, "index int, content long, bytes binary, hashes binary, keys binary, starts binary"))
     pieces = stored(pieces, "repeated-pieces")
+    # Indexing costs about a second a MB: small tasks, however few bytes they read.
+    tasks = max(16, indexes // TASK_INDEXES)
     ranges = "content long, from int, to int"
-    partly = (pieces.where("bytes IS NOT NULL").select("index", "content", "bytes").groupBy("index")
+    partly = (pieces.where("bytes IS NOT NULL").select("index", "content", "bytes").repartition(tasks, "index").groupBy("index")
               .applyInArrow(_index(length), ranges)
               .union(pieces.where("hashes IS NOT NULL").select("index", "hashes", "keys", "starts").groupBy("index")
                      .applyInArrow(_count_windows(indexes), "part long, keys binary, starts binary")

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casewise.llm import (
@@ -132,6 +133,19 @@ def test_repeated_bytes_equal_a_count_of_all_windows(docs, rows, many, monkeypat
     assert {tuple(r) for r in repeated_text.remove_repeated(docs).collect()} == expected
 
 
+def test_only_stretches_that_may_repeat_are_indexed(monkeypatch):
+    shared = _words(80, 1).encode()[:210]
+    texts = [b"x" * 30 + shared, shared + b"yz" * 20, _words(90, 2).encode()[:300], shared[:199] + b"!" * 50]
+    indexed, whole = [], repeated_text.repeated_starts
+    monkeypatch.setattr(repeated_text, "repeated_starts", lambda text, n: indexed.append(len(text)) or whole(text, n))
+    index = repeated_text._index(200)
+    found = index(pa.table({"index": [0] * 4, "content": [10, 11, 12, 13], "bytes": texts}))
+    assert sorted(map(tuple, (r.values() for r in found.to_pylist()))) == [(10, 30, 240), (11, 0, 210)]
+    assert indexed == [len(texts[0]) + len(texts[1]) + 2]
+    assert len(index(pa.table({"index": [0, 0], "content": [12, 13], "bytes": texts[2:]}))) == 0
+    assert len(indexed) == 1
+
+
 def test_decontamination_finds_items_with_few_edits(spark):
     item = "The quick brown fox jumps over the lazy dog and then runs away from the angry farmer into the dark forest."
     texts = [f"before {item} after", item.replace("lazy", "lzy").replace("angry", "angrry"), item[:50], None, "", item.upper()]
