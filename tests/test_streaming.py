@@ -130,3 +130,13 @@ def test_result_independent_of_batching(spark):
     output = tempfile.mkdtemp(prefix="state-")
     run_case_state_job(spark, "latest_case_action", feed, output)
     assert _actual(spark, "latest_case_action", output) == _expected("latest_case_action", every)
+
+
+def test_many_small_files_share_a_micro_batch(spark):
+    every = [r for rows in FILES for r in rows]
+    feed, output = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
+    for i, row in enumerate(every):
+        _land(spark, feed, [row], i)
+    run_case_state_job(spark, "hourly_action_counts", feed, output, bytes_per_trigger=1 << 20)
+    assert [n for n in os.listdir(os.path.join(output, "table")) if n.startswith("batch_id=")] == ["batch_id=0"]
+    assert _actual(spark, "hourly_action_counts", output) == _expected("hourly_action_counts", every)
