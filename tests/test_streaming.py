@@ -140,3 +140,20 @@ def test_many_small_files_share_a_micro_batch(spark):
     run_case_state_job(spark, "hourly_action_counts", feed, output, bytes_per_trigger=1 << 20)
     assert [n for n in os.listdir(os.path.join(output, "table")) if n.startswith("batch_id=")] == ["batch_id=0"]
     assert _actual(spark, "hourly_action_counts", output) == _expected("hourly_action_counts", every)
+
+
+def test_state_lies_on_disk_whatever_the_session_uses(spark):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    feed, output = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
+    _land(spark, feed, FILES[0], 0)
+    spark.conf.set(name, in_memory)
+    try:
+        run_case_state_job(spark, "latest_case_action", feed, output)
+        assert spark.conf.get(name) == in_memory
+    finally:
+        spark.conf.set(name, before)
+    with open(os.path.join(output, "checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert _actual(spark, "latest_case_action", output) == _expected("latest_case_action", FILES[0])
