@@ -36,6 +36,8 @@ CATEGORICAL = ["speciality", "scheme", "scheme_speciality", "hosp_type", "hosp_s
 NUMERIC = ["log_package", "log_package_sq", "package_missing", "age_years", "age_missing"]
 DEFAULT_CUTOFF = "2025-04-01"
 MAX_AGE = 120
+TASK_ROWS = 20_000  # training rows of a task, at least
+TASKS_PER_CORE = 4  # at most: every task reports to the driver in each of some hundred passes
 
 
 def propensity_features(spark: SparkSession, source) -> DataFrame:
@@ -90,13 +92,20 @@ def propensity_pipeline(model: str = "trees", reg_param: float = 0.01) -> Pipeli
 
 def fit_propensity(features: DataFrame, cutoff: str = DEFAULT_CUTOFF, model: str = "trees") -> PipelineModel:
     """Fit on cases raised before ``cutoff`` (kept in memory and disk while
-    the optimiser makes its passes)."""
+    the optimiser makes its passes). The number of tasks in a pass is bounded by
+    the cores, so what they send to the driver doesn't grow with the rows."""
     train = features.filter(F.col("cs_preauth_dt") < as_timestamp(f"{cutoff[:10]} 00:00:00"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    most = TASKS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism
+    dealt = train.repartition(min(most, 1 + train.count() // TASK_ROWS), "case_id").sortWithinPartitions("case_id")
+    dealt = dealt.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return propensity_pipeline(model).fit(train)
+        dealt.count()
+        train.unpersist()
+        return propensity_pipeline(model).fit(dealt)
     finally:
         train.unpersist()
+        dealt.unpersist()
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

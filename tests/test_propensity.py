@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from casewise.plans import propensity
 from casewise.plans.propensity import approval_propensity_model, holdout_auc, propensity_features
 
 
@@ -26,3 +27,15 @@ def test_same_inputs_same_scores(spark, odd_dir):
 
 def test_logistic_alternative_also_learns(spark, sf_small):
     assert holdout_auc(spark, sf_small, "2025-04-01", model="logistic") >= 0.6
+
+
+def test_training_passes_have_no_more_tasks_than_their_rows_need(spark, sf_small, monkeypatch):
+    seen = []
+
+    class Recorder:
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(propensity, "propensity_pipeline", lambda model: Recorder())
+    propensity.fit_propensity(propensity_features(spark, sf_small).repartition(64))
+    assert seen == [1]
