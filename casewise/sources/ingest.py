@@ -17,7 +17,8 @@ joined by ``;`` and their raw values as text; the rest, cast, go to
 ``<target>/curated/<table>``. Both are versioned stores (``VersionedStore.read``). Every check is a column expression, a grouped
 count on the key or an anti-join on case_id, so nothing is collected and the
 work spreads over the cluster; exact repeats of keyed tables are folded with
-``dropDuplicates`` before the key check.
+``dropDuplicates`` before the key check. Keys and case ids are compared alone
+first, so whole rows are shuffled only where they may be at fault.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from casewise.sources.versions import VersionedStore
 CASE_TABLES = ["cases", "patients", "case_lines", "case_audit", "followups"]
 CHILDREN_OF_CASES = ("case_lines", "case_audit", "followups")
 REASONS = "_reasons"
+SMALL = 500_000  # ids that are sent to all tasks; more are joined by a shuffle
 
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -59,9 +61,13 @@ def typed_with_reasons(raw: DataFrame, table: str) -> DataFrame:
     return raw.select(*typed, *raw_text, reasons.alias(REASONS))
 
 
-def flag_duplicate_keys(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Fold rows that repeat exactly in ``columns`` (the raw values), then add ``duplicate_key`` to rows whose key is
-    shared with a different row."""
+def _few(ids: DataFrame, name: str) -> tuple[DataFrame, bool]:
+    """The ids, stored, and whether they are few enough to send to every task."""
+    ids = stored(ids, name)
+    return ids, ids.count() <= SMALL
+
+
+def _fold_and_flag(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     distinct = df.dropDuplicates([*columns])
     counts = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     flagged = distinct.join(counts, key, "left")
@@ -69,13 +75,26 @@ def flag_duplicate_keys(df: DataFrame, key: str, columns: Sequence[str]) -> Data
                               .otherwise(F.col(REASONS))).drop("_n")
 
 
+def flag_duplicate_keys(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Fold rows that repeat exactly in ``columns`` (the raw values), then add ``duplicate_key`` to rows whose key is
+    shared with a different row. Where few keys occur twice, only their rows and those without a key are shuffled."""
+    again, few = _few(df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                      .filter("_n > 1").select(F.col(key).alias("_again")), "ingest-keys")
+    if not few:
+        return _fold_and_flag(df, key, columns)
+    once = df.filter(F.col(key).isNotNull()).join(F.broadcast(again), F.col(key) == F.col("_again"), "left_anti")
+    more = df.join(F.broadcast(again), F.col(key) == F.col("_again"), "left_semi").union(df.filter(F.col(key).isNull()))
+    return once.unionByName(_fold_and_flag(more, key, columns))
+
+
 def flag_orphans(df: DataFrame, case_ids: DataFrame) -> DataFrame:
     """Add ``orphan_case`` to rows whose case_id is not among ``case_ids``."""
-    known = case_ids.select("case_id").distinct().withColumn("_known", F.lit(True))
-    joined = df.join(known, "case_id", "left")
-    return joined.withColumn(REASONS, F.when(F.col("_known").isNull() & F.col("case_id").isNotNull(),
-                                             F.array_append(REASONS, F.lit("orphan_case")))
-                             .otherwise(F.col(REASONS))).drop("_known")
+    unknown, few = _few(df.select("case_id").filter(F.col("case_id").isNotNull()).distinct()
+                        .join(case_ids.select("case_id"), "case_id", "left_anti").withColumn("_unknown", F.lit(True)),
+                        "ingest-orphans")
+    return (df.join(F.broadcast(unknown) if few else unknown, "case_id", "left")
+            .withColumn(REASONS, F.when(F.col("_unknown"), F.array_append(REASONS, F.lit("orphan_case")))
+                        .otherwise(F.col(REASONS))).drop("_unknown"))
 
 
 def ingest_case_extracts(spark: SparkSession, raw_root: str, target: str | None = None,
@@ -100,16 +119,18 @@ def ingest_case_extracts(spark: SparkSession, raw_root: str, target: str | None
             checked = flag_duplicate_keys(checked, PRIMARY_KEYS[table], [f"_raw_{c}" for c in columns])
         if table in CHILDREN_OF_CASES and "cases" in order:
             checked = flag_orphans(checked, VersionedStore(spark, path_join(target, "curated", "cases")).read())
-        checked = stored(checked, f"ingest-{table}")
         good = F.size(REASONS) == 0
+        # The raw values are only kept where they go to quarantine.
+        raw_text = [F.when(~good, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in columns]
+        checked = stored(checked.select(*columns, *raw_text, REASONS), f"ingest-{table}")
         bad = checked.filter(~good).select(*[F.col(f"_raw_{c}").alias(c) for c in columns],
                                            F.array_join(REASONS, ";").alias("reasons"))
         # A failed write leaves the tables of the run before in place.
         stores = [VersionedStore(spark, path_join(target, kind, table)) for kind in ("curated", "quarantine")]
-        for store, rows in zip(stores, (checked.filter(good).select(*columns), bad), strict=True):
-            store.replace(rows)
+        kept = sum(store.replace(rows)["rows"]
+                   for store, rows in zip(stores, (checked.filter(good).select(*columns), bad), strict=True))
         curated, quarantined = (store.read() for store in stores)
-        folded = raw.count() - checked.count()
+        folded = raw.count() - kept
         if folded:
             summaries.append(spark.createDataFrame([(table, "folded", "exact_repeat", folded)],
                                                    "table string, status string, reason string, rows bigint"))

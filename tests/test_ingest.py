@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from casewise.sources.ingest import ingest_case_extracts
+from casewise.sources.ingest import flag_duplicate_keys, flag_orphans, ingest_case_extracts, typed_with_reasons
 from casewise.sources.schemas import SCHEMAS
 from casewise.sources.versions import VersionedStore
 
@@ -70,3 +70,23 @@ def test_ingest_of_clean_tables_keeps_every_row(spark, sf_small):
     for table in ["cases", "patients", "case_lines", "case_audit", "followups"]:
         assert curated[table] == spark.read.parquet(os.path.join(sf_small, f"{table}.parquet")).count()
     assert [r for r in summary if r.status == "quarantined"] == []
+
+
+def test_log_rows_are_not_shuffled_to_find_orphans(spark):
+    log = typed_with_reasons(_audit_raw(spark), "case_audit")
+    checked = flag_orphans(log, spark.createDataFrame([("C1",), ("C1",), ("C2",)], "case_id string"))
+    assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().toString()
+    assert sorted((r.case_id, list(r._reasons)) for r in checked.select("case_id", "_reasons").collect()) == [
+        ("C1", []), ("C1", ["missing:act_id"]), ("C9", ["orphan_case"])]
+
+
+def test_many_repeated_keys_give_the_same_flags(spark, monkeypatch):
+    raw = typed_with_reasons(_cases_raw(spark), "cases")
+    nameless = _cases_raw(spark).filter("case_id IN ('C1', 'C4')").withColumn("case_id", F.lit(None).cast("string"))
+    raw = raw.union(typed_with_reasons(nameless, "cases"))
+    columns = [c for c in raw.columns if c.startswith("_raw_")]
+    found = []
+    for small in (500_000, 0):
+        monkeypatch.setattr("casewise.sources.ingest.SMALL", small)
+        found.append(sorted(map(str, flag_duplicate_keys(raw, "case_id", columns).collect())))
+    assert found[0] == found[1] and len(found[0]) == 8  # C4 and its nameless copy are folded
