@@ -7,7 +7,7 @@ to the day on which it leaves it, and the sums run over the calendar.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,10 +70,14 @@ FROM days d CROSS JOIN queues q JOIN moved m ON m.day = d.day GROUP BY ALL
 """
 
 
-def distinct_actions(log: DataFrame) -> DataFrame:
-    """The action log without rows that repeat another in all columns; remarks are compared by their MD5."""
-    same = [F.md5("remarks").alias("remarks") if c == "remarks" else F.col(c) for c in AUDIT_COLUMNS]
-    return log.select(*same).distinct()
+def distinct_actions(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the action log without rows that repeat another in all columns.
+
+    The other columns are compared by a hash of their values, so they don't travel through the shuffle.
+    """
+    rest = [c for c in AUDIT_COLUMNS if c not in columns]
+    same = F.xxhash64(*rest, *(F.col(c).isNull() for c in rest))  # a NULL alone leaves a hash as it is
+    return log.select(*columns, same.alias("_rest")).distinct().drop("_rest")
 
 
 def case_action_transitions(spark: SparkSession, source) -> DataFrame:
@@ -82,7 +86,7 @@ def case_action_transitions(spark: SparkSession, source) -> DataFrame:
     The last action of a case is followed by ``END``, without a time. Hours are
     times that occur: the smallest that half (nine tenths) of the steps don't exceed.
     """
-    log = distinct_actions(warehouse(spark, source).case_audit).select("case_id", "act_id", "act_order", "crt_dt")
+    log = distinct_actions(warehouse(spark, source).case_audit, ["case_id", "act_id", "act_order", "crt_dt"])
     paired = neighbour_in_sequence(log, "case_id", ["crt_dt", "act_order", "act_id"], ["crt_dt", "act_id"],
                                    F.to_date("crt_dt"), "next", "next_")
     steps = stored(paired.select("case_id", F.col("act_id").alias("from_act"),

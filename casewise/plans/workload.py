@@ -49,7 +49,7 @@ def add_new_actions(store: VersionedStore, log: DataFrame, until: str | None = N
     if latest is None:
         return store.read_folders([*now["counted"].values()], COUNTED)
     new = new.where(F.col("load_dt") <= as_timestamp(latest))  # what arrives while this run reads is for the next one
-    actions = distinct_actions(new).where(F.col("act_by").isNotNull()).groupBy(
+    actions = distinct_actions(new, ["act_by", "crt_dt", "case_id"]).where(F.col("act_by").isNotNull()).groupBy(
         "act_by", F.to_date("crt_dt").alias("action_day"), "case_id").agg(
         F.count(F.lit(1)).alias("actions"), F.max("crt_dt").alias("last_action"))
     added = store.write_parts(_by_month(actions), _MONTH)

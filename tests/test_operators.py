@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from casewise.operators.graph import ancestor_closure, connected_components
 from casewise.operators.latest import latest_action_per_case, latest_per_key
+from casewise.operators.quantiles import exact_quantiles
 from casewise.operators.screening import multi_distinct_usage, neighbour_in_sequence, repeat_usage
 from casewise.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from casewise.plans.movement import distinct_actions
 
 
 def _rows(df, cols=None):
@@ -56,6 +58,37 @@ def test_neighbour_in_sequence_matches_brute_force(spark):
     assert got_next == {k: rev.get(k) for k in expected}
 
 
+def test_neighbours_are_found_without_a_join(spark):
+    df = spark.createDataFrame(_seq_rows(20), "case_id string, card string, t timestamp_ntz, spec string")
+    out = neighbour_in_sequence(df, "card", ["t", "case_id"], ["spec"], F.to_date("t"))
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_actions_shuffle_only_what_is_asked(spark):
+    # Made-up log rows: the second repeats the first; in the third a value stands in another column.
+    base = ("c1", "f1", "CD1", "u1", 1, dt.datetime(2024, 1, 1), None, None, "seen", None)
+    moved = (*base[:7], "seen", None, None)
+    log = spark.createDataFrame([base, base, moved], "case_id string, case_fk string, act_id string, act_by string, act_order int, "
+                                "crt_dt timestamp_ntz, apprv_amt double, surgery_id string, remarks string, load_dt timestamp_ntz")
+    out = distinct_actions(log, ["case_id", "act_id"])
+    assert _rows(out) == [("c1", "CD1")] * 2
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert all("remarks" not in line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_exact_quantiles_at_all_sizes_of_values(spark):
+    rnd = random.Random(5)
+    rows = [(k, rnd.choice([-1, 1]) * rnd.randrange(2 ** rnd.choice([3, 20, 44, 59]))) for k in ("a", "b", None) for _ in range(101)]
+    rows += [("a", None), ("c", None), ("d", 7), *[("e", 5)] * 9, ("e", 6)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r.k: (r.half, r.most) for r in exact_quantiles(df, ["k"], "v", {"half": 50, "most": 90}).collect()}
+    want = {}
+    for k in ("a", "b", None, "d", "e"):
+        values = sorted(v for x, v in rows if x == k and v is not None)
+        want[k] = tuple(values[-(-len(values) * p // 100) - 1] for p in (50, 90))
+    assert got == want
+
+
 def test_repeat_and_multi_usage(spark):
     rows = _seq_rows(300, 3)
     df = spark.createDataFrame(rows, "case_id string, card string, t timestamp_ntz, spec string")
