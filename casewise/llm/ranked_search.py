@@ -10,8 +10,10 @@ documents that may hold it, and a few that don't.
 A search never misses a document, because signatures only overestimate:
 
 1. The sum of the weights that a document's signature admits bounds its score
-   from above. The documents with the highest bounds are scored exactly; the
-   k-th best of them is a score that the results reach at least.
+   from above. The 2 k documents with the highest bounds are scored exactly; the
+   k-th best of them is a score that the results reach at least. For this choice
+   a document's most valuable term counts little: among very many documents,
+   the highest bounds would be those of short ones that seem to hold a rare term.
 2. All documents whose bound doesn't rule out such a score are scored exactly.
 
 Queries go through in blocks of bounded size.
@@ -139,19 +141,28 @@ class Queries:
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         return np.where(self.terms[at] == hashes, at, -1)
 
-    def scores(self, terms: np.ndarray, rows: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Scores (queries x documents) from how often each term occurs in each row."""
+    def scores(self, terms: np.ndarray, rows: np.ndarray, counts: np.ndarray, lengths: np.ndarray,
+               wary: bool = False) -> np.ndarray:
+        """Scores (queries x documents) from how often each term occurs in each row.
+
+        ``wary`` counts only a sixteenth of the most valuable term of each.
+        """
         norm = 50 + 50 * lengths * self.documents // self.words
         value = self.weights[terms] * (1_000_000_000 * counts // (1000 * counts + 20 * norm[rows]))
         holders = self.first[terms + 1] - self.first[terms]
         place = np.arange(holders.sum()) + np.repeat(self.first[terms] - np.cumsum(holders) + holders, holders)
         cell = self.items[place] * len(lengths) + np.repeat(rows, holders)
         # Sums of whole numbers far below 2**53: exact in floating point.
-        total = np.bincount(cell, np.repeat(value, holders), minlength=self.size * len(lengths))
-        return total.astype(np.int64).reshape(self.size, len(lengths))
-
-    def bounds(self, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Scores that the documents of a block of signatures don't exceed."""
+        value = np.repeat(value, holders)
+        total = np.bincount(cell, value, minlength=self.size * len(lengths)).astype(np.int64)
+        if wary:
+            most = np.zeros_like(total)
+            np.maximum.at(most, cell, value)
+            total -= most - (most >> 4)
+        return total.reshape(self.size, len(lengths))
+
+    def bounds(self, bits: np.ndarray, lengths: np.ndarray, wary: bool = False) -> np.ndarray:
+        """Scores that the documents of a block of signatures don't exceed; ``wary`` as in :meth:`scores`."""
         width, wide = bits.shape
         probes = _places(self.terms, 0, width)
         held = bits[probes[0]]
@@ -165,7 +176,7 @@ class Queries:
             present = np.bitwise_and.reduce(bits[places, column >> 3]) & (128 >> (column & 7))
             still = still[(present > 0) & (level[still] < len(LEVELS) - 2)]
             level[still] += 1
-        return self.scores(terms, rows, LEVELS[level + 1] - 1, lengths)
+        return self.scores(terms, rows, LEVELS[level + 1] - 1, lengths, wary)
 
 
 def _signatures(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
@@ -195,7 +206,7 @@ def _frequencies(docs: DataFrame, queries: Broadcast) -> np.ndarray:
 
 
 def _best_bounds(index: DataFrame, queries: Broadcast, k: int) -> DataFrame:
-    """(item, key): the ``k`` documents with the highest bounds for each query."""
+    """(key, items): the ``k`` documents with the highest wary bounds for each query."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = queries.value
@@ -203,7 +214,7 @@ def _best_bounds(index: DataFrame, queries: Broadcast, k: int) -> DataFrame:
         best = np.zeros((3, 0), np.int64)  # item, bound, key
         for batch in batches:
             for keys, _, lengths, bits in _signatures(batch):
-                bounds = asked.bounds(bits, lengths)
+                bounds = asked.bounds(bits, lengths, wary=True)
                 items, rows = np.nonzero(bounds >= least[:, None])
                 best = np.hstack([best, [items, bounds[items, rows], keys[rows]]])
                 best = best[:, np.lexsort((best[2], -best[1], best[0]))]
@@ -215,8 +226,9 @@ def _best_bounds(index: DataFrame, queries: Broadcast, k: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["item", "bound", "key"])
 
     order = Window.partitionBy("item").orderBy(F.desc("bound"), "key")
+    # Rows that are equal as a whole share a key: each is scored once for an item.
     return (index.mapInArrow(run, "item long, bound long, key long").withColumn("_at", F.row_number().over(order))
-            .where(F.col("_at") <= k).groupBy("key").agg(F.collect_list("item").alias("items")))
+            .where(F.col("_at") <= k).groupBy("key").agg(F.collect_set("item").alias("items")))
 
 
 def _open(index: DataFrame, queries: Broadcast, least: np.ndarray, last: np.ndarray) -> DataFrame:
@@ -309,7 +321,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50, id_col: str = "doc_id
         plain = spark.sparkContext.broadcast(queries)  # the terms of at most ITEMS texts
         queries.weigh(_frequencies(docs, plain), documents, words)
         weighed = spark.sparkContext.broadcast(queries)
-        first = _ranked(_score(docs, _best_bounds(index, weighed, k), weighed), k).where(F.col("rank") == k)
+        first = _ranked(_score(docs, _best_bounds(index, weighed, 2 * k), weighed), k).where(F.col("rank") == k)
         least, last = np.ones(len(block), np.int64), np.full(len(block), 2**63 - 1)
         for row in first.select("item", "score", "id").collect():  # one row an item
             least[row.item] = row.score

@@ -51,6 +51,14 @@ def test_equals_scoring_every_document(spark, docs, k):
     assert sorted(map(tuple, found)) == _every_score(docs, items, k)
 
 
+def test_rows_that_all_occur_twice(spark, docs):
+    twice = docs[:120] * 2
+    items = [(i, docs[i][1]) for i in range(12)]
+    found = ranked_search.search(spark.createDataFrame(twice, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id int, text string"), 20).collect()
+    assert sorted(map(tuple, found)) == _every_score(twice, items, 20)
+
+
 def test_queries_in_several_blocks(spark, docs, monkeypatch):
     monkeypatch.setattr(ranked_search, "ITEMS", 2)
     items = [(i, docs[i][1]) for i in range(5)]
@@ -64,3 +72,16 @@ def test_empty_tables(spark, docs):
     some = spark.createDataFrame([(1, 1, "a b")], none.schema)
     for documents, items in ((none, some), (some, none), (none, none)):
         assert ranked_search.search(documents, items).count() == 0
+
+
+def test_seeming_rare_terms_do_not_open_the_search(spark, monkeypatch):
+    # Made-up texts: many short ones, whose signatures seem to hold some of the rare terms, and 60 long ones that share three words.
+    docs = [(i, f"{'the' if i % 2 else 'of'} a{i} b{i}") for i in range(20_000)]
+    docs += [(i, "x y z " + " ".join(f"w{n}" for n in range(40))) for i in range(20_000, 20_060)]
+    item = "the of x y z " + " ".join(f"rare{n}" for n in range(20))
+    scored, score = [], ranked_search._score
+    monkeypatch.setattr(ranked_search, "_score", lambda docs, wanted, queries: scored.append(wanted.count()) or score(docs, wanted, queries))
+    found = ranked_search.search(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame([(1, item)], "item_id int, text string")).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == [*range(20_000, 20_050)]
+    assert scored[1] < 2_000
