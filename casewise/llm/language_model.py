@@ -36,7 +36,9 @@ HIDDEN = 32
 WINDOW = 32
 LANES = 1024  # texts scored side by side
 TRAIN_LANES = 256
-SLICE = 4 << 20  # bytes of text that share the lanes
+BLOCK = 16384  # states whose outputs are computed together
+SLICE = 32 << 20  # bytes of text that share the lanes
+TRAIN_SLICE = 4 << 20
 ROUNDS = 4  # after each, the tasks' weights are averaged
 PARTS = 64  # pieces in which weights are averaged
 
@@ -66,14 +68,53 @@ class Vocabulary:
 
     def texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Units of all tokens with each row's end, first token of each row, and place among the frequent words."""
-        hashes, begin, before = tokens(data, offsets)
-        place = self.places(hashes)
-        unit = np.where(place >= 0, self.units[place] if len(self.units) else 0, FREQUENT + 1 + begin)
-        return np.insert(unit, before[1:], 0), before + np.arange(len(before)), np.insert(place, before[1:], -2)
+        found, first = [], [np.zeros(1, np.int64)]
+        for a, b in slices(offsets):
+            hashes, begin, before = tokens(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            place = self.places(hashes).astype(np.int16)
+            unit = (FREQUENT + 1 + begin).astype(np.int16)
+            if len(self.hashes):
+                unit = np.where(place >= 0, self.units.astype(np.int16)[place], unit)
+            found.append((np.insert(unit, before[1:], 0), np.insert(place, before[1:], -2)))
+            first.append(first[-1][-1] + before[1:] + np.arange(1, len(before)))
+        units, place = (np.concatenate(x) for x in zip(*found, strict=True)) if found else np.zeros((2, 0), np.int16)
+        return units, np.concatenate(first), place
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """The logistic function, computed in the place of ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+def _by_class(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+    """Places of the units by class without those of -1, their classes, places in these, and where each class lies."""
+    group = (units // CLASS).astype(np.uint8)  # -1 comes last
+    order = np.argsort(group, kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=UNITS // CLASS)[:UNITS // CLASS]).tolist()
+    order = order[:ends[-1]]
+    parts = [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if a < b]
+    return order, group[order], units[order] % CLASS, parts
+
+
+def _chosen(scores: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's log-probability of its ``member`` and divisor; ``scores`` become their exponentials."""
+    if len(scores) and max(scores.max(), -scores.min()) > 80:  # the exponentials may leave the range of floats
+        scores -= scores.max(axis=1, keepdims=True)
+    own = scores.ravel().take(np.arange(len(scores)) * scores.shape[1] + member)
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], np.float32)  # faster than a sum over short rows
+    return own - np.log(total), total
+
+
+def _errors(exponentials: np.ndarray, total: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """Gradient by the scores, in the place of their exponentials."""
+    exponentials *= (1 / total)[:, None]
+    exponentials.ravel()[np.arange(len(total)) * exponentials.shape[1] + member] -= 1
+    return exponentials
 
 
 class GatedModel:
@@ -89,44 +130,53 @@ class GatedModel:
                         "classes": new(HIDDEN, UNITS // CLASS), "class_bias": new(UNITS // CLASS),
                         "members": new(UNITS // CLASS, HIDDEN, CLASS), "member_bias": new(UNITS // CLASS, CLASS)}
 
-    def step(self, state: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
-        enter, carry = self.weights["enter"][last], state @ self.weights["carry"]
-        gates = _sigmoid(enter[:, :2 * HIDDEN] + carry[:, :2 * HIDDEN])
-        keep, use = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(enter[:, 2 * HIDDEN:] + use * carry[:, 2 * HIDDEN:])
-        return new + keep * (state - new), keep, use, new, carry[:, 2 * HIDDEN:]
+    def gates(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights into the state, one block each for what to keep, what to use and the proposed state."""
+        return tuple(np.ascontiguousarray(self.weights[k].reshape(-1, 3, HIDDEN).swapaxes(0, 1)) for k in ("enter", "carry"))
+
+    @staticmethod
+    def step(gates: tuple[np.ndarray, np.ndarray], state: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, what was kept and used, the proposed state and what the old one gave to it."""
+        enter, carry = gates[0].take(last, axis=1), state @ gates[1]
+        enter[:2] += carry[:2]
+        keep, use = _sigmoid(enter[:2])
+        new = enter[2]
+        new += use * carry[2]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, keep, use, new, carry[2]
 
     def output(self, states: np.ndarray, units: np.ndarray, learn: dict | None = None) -> np.ndarray:
-        """Log-probability of each unit after its state; with ``learn``, gradients go there and their sum to ``states``."""
+        """Log-probability of each unit after its state, 0 where the unit is -1.
+
+        With ``learn``, gradients go there, those by the states as ``states``.
+        """
         w = self.weights
-        group, member = np.divmod(units, CLASS)
-        order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(UNITS // CLASS + 1))
-        scores = states @ w["classes"] + w["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        total = np.exp(scores).sum(axis=1)
-        rows = np.arange(len(units))
-        out = scores[rows, group] - np.log(total)
+        order, group, member, parts = _by_class(units)
+        own = states.take(order, axis=0)
+        classes = own @ w["classes"]
+        classes += w["class_bias"]
+        members = np.empty((len(own), CLASS), np.float32)
+        for g, at in parts:
+            np.matmul(own[at], w["members"][g], out=members[at])
+            members[at] += w["member_bias"][g]
+        of_class, class_total = _chosen(classes, group)
+        of_member, member_total = _chosen(members, member)
+        out = np.zeros(len(units), np.float32)
+        out[order] = of_class + of_member
         if learn is not None:
-            error = np.exp(scores) / total[:, None]
-            error[rows, group] -= 1
-            learn["classes"], learn["class_bias"] = states.T @ error, error.sum(axis=0)
+            error, errors = _errors(classes, class_total, group), _errors(members, member_total, member)
+            ones = np.ones(len(own), np.float32)
+            learn["classes"], learn["class_bias"] = own.T @ error, ones @ error
             learn["members"], learn["member_bias"] = np.zeros_like(w["members"]), np.zeros_like(w["member_bias"])
             back = error @ w["classes"].T
-        for g in np.flatnonzero(np.diff(bounds)).tolist():
-            at = order[bounds[g]:bounds[g + 1]]
-            scores = states[at] @ w["members"][g] + w["member_bias"][g]
-            scores -= scores.max(axis=1, keepdims=True)
-            total = np.exp(scores).sum(axis=1)
-            rows = np.arange(len(at))
-            out[at] += scores[rows, member[at]] - np.log(total)
-            if learn is not None:
-                error = np.exp(scores) / total[:, None]
-                error[rows, member[at]] -= 1
-                learn["members"][g], learn["member_bias"][g] = states[at].T @ error, error.sum(axis=0)
-                back[at] += error @ w["members"][g].T
-        if learn is not None:
-            learn["states"] = back
+            for g, at in parts:
+                learn["members"][g], learn["member_bias"][g] = own[at].T @ errors[at], ones[at] @ errors[at]
+                back[at] += errors[at] @ w["members"][g].T
+            learn["states"] = np.zeros_like(states)
+            learn["states"][order] = back
         return out
 
     def train(self, units: np.ndarray, moments: dict[str, tuple[np.ndarray, np.ndarray]], count: int = 0,
@@ -145,37 +195,47 @@ class GatedModel:
         given = np.concatenate([[0], stream[:-1]]).reshape(lanes, steps).T
         stream = stream.reshape(lanes, steps).T
         state = np.zeros((lanes, HIDDEN), np.float32)
+        all_entered = np.empty((WINDOW, lanes, 3 * HIDDEN), np.float32)  # large arrays are slow to get anew for each window
+        all_sorted, all_chosen = np.empty((WINDOW * lanes, 3 * HIDDEN), np.float32), np.empty((WINDOW * lanes, CLASS), np.float32)
         for first in range(0, steps, WINDOW):
-            wanted, seen, after = stream[first:first + WINDOW].ravel(), [], []
-            for last in given[first:first + WINDOW]:
-                before = np.where((last == 0)[:, None], np.float32(0), state)
-                state, *gates = self.step(before, last)
-                seen.append((before, last, *gates))
-                after.append(state)
-            states = np.concatenate(after)
-            real = np.flatnonzero(wanted >= 0)  # the last lane may be short
+            wanted, lasts, seen, gates = stream[first:first + WINDOW].ravel(), given[first:first + WINDOW], [], self.gates()
+            for last in lasts:
+                before = state.copy()
+                before[last == 0] = 0
+                state, *rest = self.step(gates, before, last)
+                seen.append((before, state, *rest))
             grads: dict[str, np.ndarray] = {}
-            self.output(states[real], wanted[real], grads)
-            direct = np.zeros_like(states)
-            direct[real] = grads.pop("states")
-            carry, back, entered = np.zeros_like(w["carry"]), np.zeros_like(state), []
+            self.output(np.concatenate([x[1] for x in seen]), wanted, grads)
+            direct = grads.pop("states").reshape(-1, lanes, HIDDEN)
+            carry, back, to_state = np.zeros_like(w["carry"]), np.zeros_like(state), np.ascontiguousarray(w["carry"].T)
+            entered = all_entered[:len(lasts)]
             for k in range(len(seen) - 1, -1, -1):
-                before, last, keep, use, new, inner = seen[k]
-                back = back + direct[k * lanes:(k + 1) * lanes]
-                to_new = back * (1 - keep) * (1 - new**2)
-                to_gates = np.concatenate([back * (before - new) * keep * (1 - keep), to_new * inner * use * (1 - use)], 1)
-                entered.append(np.concatenate([to_gates, to_new], 1))
-                through = np.concatenate([to_gates, to_new * use], 1)
+                before, _, keep, use, new, inner = seen[k]
+                back += direct[k]
+                given_up = back * (1 - keep)
+                to_new = given_up * (1 - new * new)
+                through = entered[k]
+                np.multiply(given_up, (before - new) * keep, out=through[:, :HIDDEN])
+                used = to_new * use
+                np.multiply(used, inner * (1 - use), out=through[:, HIDDEN:2 * HIDDEN])
+                through[:, 2 * HIDDEN:] = used
                 carry += before.T @ through
-                back = np.where((last == 0)[:, None], np.float32(0), back * keep + through @ w["carry"].T)
-            last = np.concatenate([x[1] for x in seen[::-1]])
-            order = np.argsort(last, kind="stable")
-            begins = np.flatnonzero(np.diff(last[order], prepend=-2))
+                back *= keep
+                back += through @ to_state
+                back[lasts[k] == 0] = 0
+                through[:, 2 * HIDDEN:] = to_new
+            order, _, member, parts = _by_class(lasts.ravel())
+            entered = entered.reshape(-1, 3 * HIDDEN).take(order, axis=0, out=all_sorted[:len(order)], mode="clip")
+            chosen = all_chosen[:len(order)]  # adds up the rows of each unit as a product
+            chosen.fill(0)
+            chosen.ravel()[np.arange(len(order)) * CLASS + member] = 1
             grads |= {"enter": np.zeros_like(w["enter"]), "carry": carry}
-            grads["enter"][last[order[begins]]] = np.add.reduceat(np.concatenate(entered)[order], begins)
+            for g, at in parts:
+                np.matmul(chosen[at].T, entered[at], out=grads["enter"][g * CLASS:(g + 1) * CLASS])
+            real = np.count_nonzero(wanted >= 0)  # the last lane may be short
             count += 1
             for k, g in grads.items():
-                g = np.clip(g / len(real) * 64, -1, 1)
+                g = np.clip(g * np.float32(64 / real), -1, 1)
                 m, v = moments.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
                 m += 0.1 * (g - m)
                 v += 0.01 * (g**2 - v)
@@ -191,26 +251,28 @@ class GatedModel:
             length, lane = lanes[0]
             held[lane].append(text)
             heapq.heapreplace(lanes, (length + int(sizes[text]), lane))
-        steps = max((n for n, _ in lanes), default=0)
-        place = np.full((steps, len(held)), -1, np.int64)
         held.sort(key=lambda texts: -int(sizes[texts].sum()))  # lanes that are done drop off at the end
-        for lane, texts in enumerate(held):
-            own = np.concatenate([np.arange(first[t], first[t + 1]) for t in texts])
-            place[:len(own), lane] = own
-        active = (place >= 0).sum(axis=1).tolist()
-        given = np.concatenate([[0], units[:-1]])
+        order = np.concatenate([np.arange(first[t], first[t + 1], dtype=np.int32) for texts in held for t in texts])
+        lengths = np.array([sizes[texts].sum() for texts in held])
+        begins = np.cumsum(lengths) - lengths
+        active = len(held) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
+        given = np.concatenate([units[:1] * 0, units[:-1]])
         given[first[:-1]] = 0
-        out = np.zeros(len(units), np.float64)
-        state = np.zeros((len(held), HIDDEN), np.float32)
-        for begin in range(0, steps, WINDOW):
-            states = []
-            places = [at[:n] for at, n in zip(place[begin:begin + WINDOW], active[begin:begin + WINDOW], strict=True)]
-            for at in places:
-                last = given[at]
-                state = self.step(np.where((last == 0)[:, None], np.float32(0), state[:len(at)]), last)[0]
-                states.append(state)
-            at = np.concatenate(places)
-            out[at] = self.output(np.concatenate(states), units[at])
+        given = given[order]
+        out = np.zeros(len(units), np.float32)
+        state, gates = np.zeros((len(held), HIDDEN), np.float32), self.gates()
+        states, places, held_back = [], [], 0
+        for k, n in enumerate(active, 1):
+            at = begins[:n] + (k - 1)
+            last = given[at]
+            state = self.step(gates, state[:n] * (last != 0).astype(np.float32)[:, None], last)[0]
+            states.append(state)
+            places.append(at)
+            held_back += n
+            if held_back >= BLOCK or k == len(active):
+                at = order[np.concatenate(places)]
+                out[at] = self.output(np.concatenate(states), units[at])
+                states, places, held_back = [], [], 0
         return out
 
 
@@ -254,7 +316,7 @@ def _train_round(texts: DataFrame, vocabulary: Vocabulary, model: GatedModel, ra
         updates = seen = 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
-            for a, b in slices(offsets, SLICE):
+            for a, b in slices(offsets, TRAIN_SLICE):
                 units = vocabulary.texts(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])[0]
                 updates = own.train(units, moments, updates, rate)
                 seen += len(units)

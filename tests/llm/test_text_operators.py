@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +227,62 @@ def test_language_model_learns_from_every_training_text(spark):
     assert entered.any(axis=1)[vocabulary.units[place]].all()  # only units met in training change
 
 
+def _token_logs(model, texts):
+    """Log-probability of every token, one at a time in double precision."""
+    w = {k: v.astype(float) for k, v in model.weights.items()}
+    size, out = language_model.HIDDEN, []
+    for text in texts:
+        state, last = np.zeros(size), 0
+        for unit in text:
+            enter, carry = w["enter"][last], state @ w["carry"]
+            keep, use = np.split(1 / (1 + np.exp(-(enter + carry)[:2 * size])), 2)
+            new = np.tanh(enter[2 * size:] + use * carry[2 * size:])
+            state = new + keep * (state - new)
+            group, member = divmod(unit, language_model.CLASS)
+            classes = state @ w["classes"] + w["class_bias"]
+            members = state @ w["members"][group] + w["member_bias"][group]
+            out.append(classes[group] - np.logaddexp.reduce(classes) + members[member] - np.logaddexp.reduce(members))
+            last = unit
+    return np.array(out)
+
+
+def test_language_model_scores_follow_its_formula_also_for_large_weights():
+    draw = np.random.default_rng(3)
+    texts = [[*draw.integers(1, language_model.UNITS, n).tolist(), 0] for n in (0, 70, 3, 0, 35, 1)]
+    units, first = np.concatenate(texts).astype(np.int16), np.cumsum([0, *map(len, texts)])
+    for scale in (1, 400):  # the exponentials of the larger scores exceed a float
+        model = language_model.GatedModel(1)
+        model.weights["members"] *= scale
+        assert model.score(units, first) == pytest.approx(_token_logs(model, texts), rel=1e-3, abs=1e-3)
+
+
+def test_language_model_learns_along_its_gradient():
+    texts = [[5, 700, 5, 0], [40, 5, 0], [0]] * 4
+    units, flat = np.concatenate(texts), language_model.GatedModel(2)
+    loss = -_token_logs(flat, texts).mean()
+    moments: dict = {}
+    flat.train(units, moments, rate=0.0)  # one update from which only the first moments, a tenth of the gradients, are of use
+    for name, place in (("enter", (5, 3)), ("enter", (700, 40)), ("enter", (5, 70)), ("carry", (2, 5)), ("carry", (2, 40)),
+                        ("carry", (2, 70)), ("classes", (1, 0)), ("members", (0, 4, 5)), ("member_bias", (1, 8))):
+        moved = language_model.GatedModel(2)
+        moved.weights[name] = moved.weights[name].astype(float)
+        moved.weights[name][place] += 1e-4
+        slope = (-_token_logs(moved, texts).mean() - loss) / 1e-4
+        assert moments[name][0][place] == pytest.approx(0.1 * np.clip(64 * slope, -1, 1), rel=0.02, abs=1e-4)
+
+
+def test_scoring_a_long_text_needs_no_room_for_every_lane():
+    long = 50_000
+    units = np.ones(long + 2 * language_model.LANES, np.int16)
+    first = np.concatenate([[0], long + np.arange(0, 2 * language_model.LANES + 1, 2)])
+    units[first[1:] - 1] = 0
+    tracemalloc.start()
+    language_model.GatedModel().score(units, first)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 400 * len(units)
+
+
 def test_highest_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).round(1)
