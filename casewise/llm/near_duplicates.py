@@ -143,16 +143,41 @@ def tile_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], label
     return links
 
 
+def shared_keys(links: list[tuple[int, int]], centre: int) -> list[tuple[int, int]]:
+    """Each linked node with a key, one of the nodes, that all have in common which the links connect.
+
+    It is ``centre`` for those connected with it, so groups of several tiles that have the same centre share the key.
+    """
+    key = {node: node for link in links for node in link}
+
+    def find(node: int) -> int:
+        while key[node] != node:
+            key[node] = node = key[key[node]]
+        return node
+
+    for a, b in links:
+        a, b = find(a), find(b)
+        if b == centre:
+            a, b = b, a
+        key[b] = a
+    return [(node, find(node)) for node in key]
+
+
 def _compare(members: DataFrame, percent: int) -> DataFrame:
-    """Links among the ``members`` of each ``group`` and ``tile``, as far as their ``side`` allows."""
+    """Labels that links connect among the ``members`` of each ``group`` and ``tile``, as far as their ``side`` allows.
+
+    Connected labels share a key.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, "<u8") for x in table.column("items").to_pylist()]
-        links = tile_links(table.column("id").to_numpy(), table.column("size").to_numpy(), sets,
-                           table.column("label").to_numpy(), table.column("side").to_numpy(), percent)
-        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["node", "key"])
+        ids, labels = table.column("id").to_numpy(), table.column("label").to_numpy()
+        links = tile_links(ids, table.column("size").to_numpy(), sets, labels, table.column("side").to_numpy(), percent)
+        label = dict(zip(ids.tolist(), labels.tolist(), strict=True))
+        found = shared_keys([(label[a], label[b]) for a, b in links], table.column("centre")[0].as_py())
+        return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["node", "key"])
 
-    return (members.select("group", "tile", "id", "size", "items", "label", "side").groupBy("group", "tile")
+    return (members.select("group", "tile", "id", "size", "items", "label", "side", "centre").groupBy("group", "tile")
             .applyInArrow(compare, "node long, key long"))
 
 
@@ -164,22 +189,22 @@ def _pair_tiles(members: DataFrame, percent: int) -> DataFrame:
     # Linked sets lie in the same or in neighbouring bands; the small excess makes up for rounding.
     width = max(math.log(100 / percent), 0.01) * (1 + 1e-9)
     band, apart = F.floor(F.log("size") / width), (F.col("label") != F.col("main")).cast("long")
-    members = members.select("group", "id", "size", "items", "label", (2 * band + apart).alias("block"))
+    members = members.select("group", "id", "size", "items", "label", F.col("main").alias("centre"),
+                             (2 * band + apart).alias("block"))
     blocks = members.groupBy("group", "block").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     meets = blocks.join(blocks.toDF("group", "_block", "_tiles"), "group").where(
         "abs(block div 2 - _block div 2) <= 1 AND (block % 2 = 1 OR _block % 2 = 1)")
     own = F.shiftleft("block", 32) + F.pmod(F.xxhash64("id"), F.col("tiles"))
     others = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1), lambda t: F.shiftleft("_block", 32) + t)
     met = members.join(meets, ["group", "block"]).select(
-        "group", "id", "size", "items", "label", own.alias("own"), F.explode(others).alias("other"))
+        "group", "id", "size", "items", "label", "centre", own.alias("own"), F.explode(others).alias("other"))
     return met.withColumn("tile", F.struct(F.least("own", "other"), F.greatest("own", "other"))).withColumn(
         "side", F.signum(F.col("own") - F.col("other")).cast("int"))
 
 
 def _connect(links: DataFrame) -> DataFrame:
-    """(id, label) of all linked sets."""
-    both = links.union(links.select("key", "key"))  # a link's key is a set too
-    return connected_components(both).toDF("id", "label")
+    """(id, label) of all linked sets; ``links`` has the keys that they share."""
+    return connected_components(links).toDF("id", "label")
 
 
 def link_sets(candidates: DataFrame, percent: int = 75) -> DataFrame:
@@ -196,6 +221,7 @@ def link_sets(candidates: DataFrame, percent: int = 75) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
     spread = F.when(F.col("id") == F.col("typical"), every).otherwise(F.array("own"))
     tiles = members.withColumn("label", F.col("id")).withColumn("tile", F.explode(spread)).withColumn("side", F.lit(0))
+    tiles = tiles.withColumn("centre", F.col("typical"))
     links = stored(_compare(tiles, percent), "near-duplicate-links")
     labels = _connect(links)
     large = members.where("tiles > 1")

@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     one. Then every round links all larger neighbours of a node to its smallest
     neighbour, and after that each node's smaller neighbours to the smallest of
     them, so long chains shrink by a factor in each round. The rounds end when
-    the links no longer change: each node then points at its component.
+    every node is either linked to one smaller node or to larger ones only:
+    each then points at its component. Keys that already settle this take no round.
     All grouping is by partially aggregated minimum and all pairing by joins,
     which adaptive execution splits where one node has very many links.
     """
@@ -67,9 +68,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     least = e.where("_k IS NOT NULL").groupBy("_k").agg(F.min("_n").alias("_m"))
     links = (e.join(least, "_k").where(F.col("_n") != F.col("_m"))
              .select(F.col("_n").alias("a"), F.col("_m").alias("b")).distinct().checkpoint())
-    state = None
-    while state != (now := _fingerprint(links)):
-        state = now
+    while not _settled(links):
         both = links.union(links.select("b", "a"))
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         links = (both.where(F.col("b") > F.col("a")).join(nearest, "a")
@@ -81,8 +80,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
             .select(F.col("a").alias(node), F.coalesce("b", "a").alias("component")))
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Count and hash sums of a set of links: equal for equal sets."""
-    spread = F.xxhash64("a", "b")
-    return tuple(links.agg(F.count("*"), F.sum(spread.bitwiseAND(0xFFFFFFFF)),
-                           F.sum(F.shiftrightunsigned(spread, 32))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour or only larger ones."""
+    ends = links.select("a", F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("a").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return nodes.where("smaller > 0 AND smaller + larger > 1").count() == 0

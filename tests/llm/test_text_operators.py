@@ -15,6 +15,7 @@ from casewise.llm import (
     bpe, decontamination, language, language_model, near_duplicates, nearest, repeated_text, token_counts, toxicity, warc,
 )
 from casewise.llm.tokenizers import tokenizer_bytes
+from casewise.operators import graph
 
 SCHEMA = "doc_id long, text string, lang string, score int, key string"
 
@@ -92,6 +93,25 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch):
         assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_connected_sets_share_one_key():
+    assert sorted(near_duplicates.shared_keys([(1, 2), (4, 5), (2, 3), (9, 8), (3, 5)], 5)) == [
+        (1, 5), (2, 5), (3, 5), (4, 5), (5, 5), (8, 9), (9, 9)]
+    assert near_duplicates.shared_keys([], 5) == []
+
+
+def test_copies_in_many_tiles_are_connected_in_few_rounds(spark, monkeypatch):
+    # 200 sets that differ in one shingle each, so all of them link.
+    sets = [np.array([*range(50), 1000 + i], "<u8") for i in range(200)]
+    rows = [(i, 51, bytearray(x.tobytes()), float(i == 120), [1]) for i, x in enumerate(sets)]
+    checks, settled = [], graph._settled
+    monkeypatch.setattr(near_duplicates, "TILE", 10)
+    monkeypatch.setattr(graph, "_settled", lambda links: checks.append(settled(links)) or checks[-1])
+    found = near_duplicates.link_sets(spark.createDataFrame(
+        rows, "id long, size int, items binary, weight double, first array<long>")).collect()
+    assert {r.id: r.label for r in found} == dict.fromkeys(range(200), 0)
+    assert checks == [True] * 3  # no round for the candidate groups, the tiles, or the pairs of tiles
+
+
 def test_sets_that_stay_apart_meet_once_in_small_tasks(spark, monkeypatch):
     # 240 sets of one group that share half of their shingles; only the first two link.
     sets = [np.array([*range(50), *range(1000 * max(i, 1), 1000 * max(i, 1) + 50)], "<u8") for i in range(240)]
